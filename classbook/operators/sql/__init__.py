@@ -1,0 +1,10 @@
+"""DuckDB statements that state what a query returns, used to test the Spark plans."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The text of ``<name>.sql`` in this folder."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
