@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from classbook.functions.text import JS_SPACE, js_trim
 
 
+def try_cast(value: Column, to: str) -> Column:
+    """Cast that gives NULL instead of failing on bad input."""
+    return value.try_cast(to)
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT; NULL when it is not valid JSON."""
     return F.try_parse_json(body)
@@ -79,7 +84,7 @@ def as_id(v: Column, name: str) -> Column:
     integral = F.try_variant_get(f, "$", "decimal(38,0)") == F.try_variant_get(f, "$", "decimal(38,10)")
     return (F.when(k == "BIGINT", F.try_variant_get(f, "$", "bigint"))
             .when(k.startswith("DECIMAL") & integral, F.try_variant_get(f, "$", "bigint"))
-            .when((k == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), F.try_cast(text, "bigint")))
+            .when((k == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, "bigint")))
 
 
 def as_int(v: Column, name: str) -> Column:
@@ -123,8 +128,8 @@ def leading_int(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")
     lead = _leading(text, INT_PREFIX)
-    return (F.when(k == "STRING", F.when(text == "", F.lit(0)).when(lead != "", F.try_cast(lead, "int")))
-            .when(_is_number_kind(k), F.try_cast(F.try_variant_get(f, "$", "decimal(38,10)"), "int")))
+    return (F.when(k == "STRING", F.when(text == "", F.lit(0)).when(lead != "", try_cast(lead, "int")))
+            .when(_is_number_kind(k), try_cast(F.try_variant_get(f, "$", "decimal(38,10)"), "int")))
 
 
 def leading_money(v: Column, name: str) -> Column:
@@ -134,9 +139,9 @@ def leading_money(v: Column, name: str) -> Column:
     text = F.try_variant_get(f, "$", "string")
     lead = _leading(text, NUMBER_PREFIX)
     number = (F.when(k == "STRING", F.when(text == "", F.lit(0).cast("decimal(38,10)"))
-                     .when(lead != "", F.try_cast(F.try_cast(lead, "double").cast("string"), "decimal(38,10)")))
+                     .when(lead != "", try_cast(try_cast(lead, "double").cast("string"), "decimal(38,10)")))
               .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
-    return F.try_cast(F.round(number, 2), "decimal(10,2)")
+    return try_cast(F.round(number, 2), "decimal(10,2)")
 
 
 def decimal_money(v: Column, name: str) -> Column:
@@ -145,9 +150,9 @@ def decimal_money(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.trim(F.try_variant_get(f, "$", "string"))
     number = (F.when((k == "STRING") & text.rlike(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"),
-                     F.try_cast(text, "decimal(38,10)"))
+                     try_cast(text, "decimal(38,10)"))
               .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
-    return F.try_cast(F.round(number, 2), "decimal(10,2)")
+    return try_cast(F.round(number, 2), "decimal(10,2)")
 
 
 def id_list(v: Column, name: str) -> tuple[Column, Column]:
@@ -164,7 +169,7 @@ def id_list(v: Column, name: str) -> tuple[Column, Column]:
     parts = F.transform(F.split(text, ","), lambda p: js_trim(p))
     parts_ok = F.forall(parts, lambda p: p.rlike(r"^[+-]?[0-9]+$"))
     from_text = (F.when(text == "", F.array().cast("array<bigint>"))
-                 .when(parts_ok, F.transform(parts, lambda p: F.try_cast(p, "bigint"))))
+                 .when(parts_ok, F.transform(parts, lambda p: try_cast(p, "bigint"))))
     ids = F.when(k.startswith("ARRAY"), from_array).when(k == "STRING", from_text)
     ids = F.when(~F.coalesce(F.exists(ids, lambda x: x.isNull()), F.lit(False)), ids)
     return ids, ids.isNotNull()
