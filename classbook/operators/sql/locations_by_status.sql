@@ -1,0 +1,2 @@
+-- Active studios of all tenants.
+SELECT * FROM locations WHERE isActive = true
