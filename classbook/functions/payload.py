@@ -200,3 +200,29 @@ def null_keys(body: Column, v: Column, is_obj: Column) -> Column:
         path = F.concat(F.lit('$["'), F.replace(F.replace(k, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"]'))
         return F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False))
     return F.when(is_obj, F.filter(F.json_object_keys(body), is_null))
+
+
+def duration_minutes(v) -> Column:
+    """The class length in minutes: 60 when absent, 0 for JSON null, else an integer reading."""
+    f = field(v, "duration")
+    return (F.when(f.isNull(), F.lit(60))
+            .when(F.is_variant_null(f), F.lit(0))
+            .otherwise(as_int(v, "duration")))
+
+
+def skill_names(v) -> tuple:
+    """(skills, new_skills) of a profile update: names joined by ', ' and the names to create."""
+    f = field(v, "profileSkills")
+    arr = F.when(kind_of(f).startswith("ARRAY"), F.try_variant_get(f, "$", "array<variant>"))
+
+    def name(e):
+        return F.try_variant_get(e, "$.skillName", "string")
+
+    def is_new(e):
+        sid = F.variant_get(e, "$.skillId", "variant")
+        return F.coalesce((kind_of(sid) == "STRING") & F.try_variant_get(sid, "$", "string").startswith("new-"),
+                          F.lit(False))
+
+    skills = F.array_join(F.transform(arr, lambda e: F.coalesce(name(e), F.lit(""))), ", ")
+    new = F.transform(F.filter(arr, is_new), name)
+    return skills, new
