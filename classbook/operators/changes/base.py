@@ -93,9 +93,32 @@ def with_new_ids(ok_requests: DataFrame, table: DataFrame, key: str, floor: int
     return allocate_ids(ok_requests, max_id(table, key, floor))
 
 
+def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str, str]], flag: str = "_known"
+                  ) -> DataFrame:
+    """Requests with ``flag`` true when ``table`` has a row whose keys equal the request's.
+
+    ``pairs`` maps request columns to table columns. Only the keys the batch
+    names are looked up: the table's key columns are semi-joined to the small
+    set of requested keys (which adaptive execution broadcasts), so the large
+    table is filtered where it is read instead of being shuffled whole.
+    """
+    req_cols = [r for r, _ in pairs]
+    wanted = requests.select(*[F.col(r).alias(f"_w{i}") for i, r in enumerate(req_cols)]).dropna().distinct()
+    found = (table.select(*[F.col(t).alias(f"_w{i}") for i, (_, t) in enumerate(pairs)])
+             .join(wanted, [f"_w{i}" for i in range(len(pairs))], "left_semi").distinct()
+             .withColumn(flag, F.lit(True)))
+    cond = None
+    for i, r in enumerate(req_cols):
+        term = requests[r] == found[f"_w{i}"]
+        cond = term if cond is None else cond & term
+    joined = requests.join(found, cond, "left")
+    return joined.drop(*[f"_w{i}" for i in range(len(pairs))]).withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def empty_like(spark, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
 __all__ = ["ChangeResult", "status_of", "judged", "outcomes", "accepted", "latest_per_key", "first_per_key",
-           "overwrite", "insert", "with_new_ids", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]
+           "overwrite", "insert", "with_new_ids", "mark_existing", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
-                                              latest_per_key, outcomes, overwrite, with_new_ids)
+                                              latest_per_key, mark_existing, outcomes, overwrite,
+                                              with_new_ids)
 
 
 def add_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
@@ -59,15 +60,13 @@ def update_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
     when its flag is off.
     """
     v = F.col("v")
-    known = class_types.select(F.col("eventId").alias("_known")).distinct()
-    r = requests.withColumn("_eid", P.as_id(v, "eventId"))
-    r = r.join(known, r["_eid"] == known["_known"], "left")
+    r = mark_existing(requests.withColumn("_eid", P.as_id(v, "eventId")), class_types, [("_eid", "eventId")])
     count_present = P.field(v, "reservationCount").isNotNull()
     cost_present = P.field(v, "costToAttend").isNotNull()
     r = (r.withColumn("_count", F.when(count_present, P.leading_int(v, "reservationCount")).otherwise(F.lit(0)))
          .withColumn("_cost", F.when(cost_present, P.leading_money(v, "costToAttend"))
                      .otherwise(F.lit(0).cast("decimal(10,2)"))))
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND),
+    j = judged(r, (~F.col("_known"), NOT_FOUND),
                (F.col("_count").isNull() | F.col("_cost").isNull(), INVALID))
     ok = accepted(j)
     is_res = P.truthy(v, "isReservation")
@@ -91,10 +90,9 @@ def update_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
 def deactivate_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
     """Soft-delete class types matched on account and id; they vanish from every schedule."""
     v = F.col("v")
-    known = class_types.select(F.col("accountId").alias("_ka"), F.col("eventId").alias("_ke")).distinct()
     r = requests.withColumn("_aid", P.as_id(v, "accountId")).withColumn("_eid", P.as_id(v, "eventId"))
-    r = r.join(known, (r["_aid"] == known["_ka"]) & (r["_eid"] == known["_ke"]), "left")
-    j = judged(r, (F.col("_ke").isNull(), NOT_FOUND))
+    r = mark_existing(r, class_types, [("_aid", "accountId"), ("_eid", "eventId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND))
     ok = accepted(j).select("request_id", F.col("_eid").alias("eventId"),
                             F.lit(False).alias("isActive"), F.lit("API event Delete").alias("updatedBy"),
                             F.col("receivedAt").alias("updatedOn"))

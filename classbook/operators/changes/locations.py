@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.functions.text import js_trim
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
-                                              latest_per_key, outcomes, overwrite, with_new_ids)
+                                              latest_per_key, mark_existing, outcomes, overwrite,
+                                              with_new_ids)
 
 LOCATION_TEXT = ["locationName", "locationAddress", "locationCity", "locationState", "locationZip",
                  "locationPhone", "locationEmail"]
@@ -35,10 +36,8 @@ EDIT_COLUMNS = LOCATION_TEXT + ["isActive", "updatedBy"]
 def update_locations(locations: DataFrame, requests: DataFrame) -> ChangeResult:
     """Overwrite studio text and status as sent (untrimmed); absent or null values become NULL."""
     v = F.col("v")
-    known = locations.select(F.col("locationId").alias("_known")).distinct()
-    r = requests.withColumn("_lid", P.as_id(v, "locationId"))
-    r = r.join(known, r["_lid"] == known["_known"], "left")
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND))
+    r = mark_existing(requests.withColumn("_lid", P.as_id(v, "locationId")), locations, [("_lid", "locationId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND))
     edits = accepted(j).select("request_id", F.col("_lid").alias("locationId"),
                                *[P.as_js_string(v, c).alias(c) for c in LOCATION_TEXT],
                                P.as_bool(v, "isActive").alias("isActive"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.functions.calendar import utc_instant
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
-                                              latest_per_key, outcomes, overwrite, with_new_ids)
+                                              latest_per_key, mark_existing, outcomes, overwrite,
+                                              with_new_ids)
 
 DATE_FIELDS = ["birthday", "signupDate", "renewalDate"]
 MEMBER_FIELDS = ["memberPlanId", "homeLocationId", "firstName", "lastName", "phone", "email", "birthday",
@@ -45,10 +46,8 @@ def member_values(v):
 def update_members(members: DataFrame, requests: DataFrame) -> ChangeResult:
     """Overwrite every editable member column as sent; absent or null values become NULL."""
     v = F.col("v")
-    known = members.select(F.col("memberId").alias("_known")).distinct()
-    r = requests.withColumn("_mid", P.as_id(v, "memberId"))
-    r = r.join(known, r["_mid"] == known["_known"], "left")
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND), (bad_dates(v), INVALID))
+    r = mark_existing(requests.withColumn("_mid", P.as_id(v, "memberId")), members, [("_mid", "memberId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND), (bad_dates(v), INVALID))
     cols = MEMBER_FIELDS + ["isActive"]
     edits = accepted(j).select("request_id", F.col("_mid").alias("memberId"), *member_values(v),
                                F.when(P.kind_of(P.field(v, "isActive")) == "BOOLEAN",

@@ -9,7 +9,8 @@ from classbook.functions import payload as P
 from classbook.functions.calendar import utc_date
 from classbook.functions.clock import end_time, parse_clock, parse_stored_clock
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, first_per_key, insert,
-                                              judged, latest_per_key, outcomes, overwrite, with_new_ids)
+                                              judged, latest_per_key, mark_existing, outcomes,
+                                              overwrite, with_new_ids)
 from classbook.operators.ordering import allocate_ids, max_id, with_position
 from classbook.operators.schedule import expand_schedule_locations
 
@@ -100,9 +101,8 @@ def update_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, loc
          .withColumn("_start", parse_stored_clock(P.as_text(v, "startTime")))
          .withColumn("_end", parse_stored_clock(P.as_text(v, "endTime")))
          .withColumn("_date", utc_date(P.as_text(v, "selectedDate"))))
-    known = entries.select(F.col("scheduleMainId").alias("_known")).distinct()
-    r = r.join(known, r["_mid"] == known["_known"], "left")
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND),
+    r = mark_existing(r, entries, [("_mid", "scheduleMainId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND),
                (F.col("_start").isNull() | F.col("_end").isNull() | F.col("_date").isNull(), INVALID))
     edits = accepted(j).select(
         "request_id", F.col("_mid").alias("scheduleMainId"), F.col("_start").alias("startTime"),

@@ -9,7 +9,8 @@ from classbook.functions import payload as P
 from classbook.functions.payload import skill_names
 from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
-                                              judged, latest_per_key, outcomes, overwrite, with_new_ids)
+                                              judged, latest_per_key, mark_existing, outcomes, overwrite,
+                                              with_new_ids)
 from classbook.operators.ordering import allocate_ids, max_id, with_position
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
                                        reset_link, resolve_accounts, validate_user_accounts)
@@ -20,17 +21,11 @@ ACCOUNT_FIELDS = ["accountName", "accountPhone", "accountEmail", "accountAddress
                   "accountZip"]
 
 
-def _known(table: DataFrame, key: str, alias: str) -> DataFrame:
-    return table.select(F.col(key).alias(alias)).distinct()
-
-
 def deactivate_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     """Soft-delete: each named user gets isActive -1; roles and profiles stay."""
     v = F.col("v")
-    r = requests.withColumn("_uid", P.as_id(v, "userId"))
-    known = _known(users, "userId", "_known")
-    r = r.join(known, r["_uid"] == known["_known"], "left")
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND))
+    r = mark_existing(requests.withColumn("_uid", P.as_id(v, "userId")), users, [("_uid", "userId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND))
     hits = accepted(j).select(F.col("_uid").alias("userId"), F.lit(-1).alias("isActive"),
                               F.lit("API User Delete").alias("updatedBy"), "request_id")
     last = latest_per_key(hits, "userId", ["isActive", "updatedBy"])
@@ -173,9 +168,8 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
     v = F.col("v")
     roles, roles_ok = P.id_list(v, "roleId")
     r = requests.withColumn("_uid", P.as_id(v, "userId")).withColumn("_roles", roles).withColumn("_rok", roles_ok)
-    known = _known(users, "userId", "_known")
-    r = r.join(known, r["_uid"] == known["_known"], "left")
-    j = judged(r, (F.col("_known").isNull(), NOT_FOUND), (~F.col("_rok"), INVALID))
+    r = mark_existing(r, users, [("_uid", "userId")])
+    j = judged(r, (~F.col("_known"), NOT_FOUND), (~F.col("_rok"), INVALID))
     upload = P.as_text(v, "uploadedFile")
     photo = F.when(upload.isNotNull(), F.concat(F.lit("/uploads/"), upload)).otherwise(P.as_js_string(v, "photoURL"))
     edits = accepted(j).select(
