@@ -81,7 +81,7 @@ def as_id(v: Column, name: str) -> Column:
     f = field(v, name)
     k = kind_of(f)
     text = F.trim(F.try_variant_get(f, "$", "string"))
-    integral = F.try_variant_get(f, "$", "decimal(38,0)") == F.try_variant_get(f, "$", "decimal(38,10)")
+    integral = (F.try_variant_get(f, "$", "decimal(38,10)") % 1) == 0
     return (F.when(k == "BIGINT", F.try_variant_get(f, "$", "bigint"))
             .when(k.startswith("DECIMAL") & integral, F.try_variant_get(f, "$", "bigint"))
             .when((k == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, "bigint")))
