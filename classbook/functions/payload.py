@@ -139,7 +139,7 @@ def leading_money(v: Column, name: str) -> Column:
     text = F.try_variant_get(f, "$", "string")
     lead = _leading(text, NUMBER_PREFIX)
     number = (F.when(k == "STRING", F.when(text == "", F.lit(0).cast("decimal(38,10)"))
-                     .when(lead != "", try_cast(try_cast(lead, "double").cast("string"), "decimal(38,10)")))
+                     .when(lead != "", try_cast(lead, "decimal(38,10)")))
               .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
     return try_cast(F.round(number, 2), "decimal(10,2)")
 
@@ -190,8 +190,8 @@ def first_truthy(*cols: Column) -> Column:
 
 
 def object_keys(body: Column, is_obj: Column) -> Column:
-    """Top-level keys of a JSON object in body order; NULL when it is not an object."""
-    return F.when(is_obj, F.json_object_keys(body))
+    """Top-level keys of a JSON object in body order, a repeated key once; NULL when it is not an object."""
+    return F.when(is_obj, F.array_distinct(F.json_object_keys(body)))
 
 
 def null_keys(body: Column, v: Column, is_obj: Column) -> Column:
@@ -199,7 +199,7 @@ def null_keys(body: Column, v: Column, is_obj: Column) -> Column:
     def is_null(k):
         path = F.concat(F.lit('$["'), F.replace(F.replace(k, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"]'))
         return F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False))
-    return F.when(is_obj, F.filter(F.json_object_keys(body), is_null))
+    return F.when(is_obj, F.filter(F.array_distinct(F.json_object_keys(body)), is_null))
 
 
 def duration_minutes(v) -> Column:

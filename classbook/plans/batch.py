@@ -19,7 +19,7 @@ from classbook.functions import payload as P
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.plans.change_jobs import ROUTES
 from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK
-from classbook.session import use_utc, work_dir
+from classbook.session import prepare_session, work_dir
 from classbook.sources.logs import LEVELS, LOGGER_ROUTE, log_lines
 from classbook.sources.requests import quarantine_bodies, requests_for
 from classbook.sources.tables import read_tables
@@ -47,7 +47,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
 
     Returns the outcomes (request_id, route, status, new_id) read back from the written files.
     """
-    use_utc(spark)
+    prepare_session(spark)
     t = read_tables(spark, tables_dir)
     api = t.pop("api_requests")
     day = dt.date.fromisoformat(str(day)) if day is not None else busiest_day(api)

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.operators import catalog
-from classbook.session import use_utc
+from classbook.session import prepare_session
 from classbook.sources.requests import requests_for
 from classbook.sources.tables import read_table
 
 
 def account_events_job(spark: SparkSession, tables_dir: str, account_id=1) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.account_events(read_table(spark, tables_dir, "class_types"), account_id)
 
 
 def active_events_job(spark: SparkSession, tables_dir: str, account_id=None) -> DataFrame:
+    prepare_session(spark)
     return catalog.active_events(read_table(spark, tables_dir, "class_types"), account_id)
 
 
 def lookup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class types named by the (account, class type) keys of deactivation requests."""
-    use_utc(spark)
+    prepare_session(spark)
     r = requests_for(read_table(spark, tables_dir, "api_requests"), "/event/deactivate-event")
     keys = r.where(F.col("is_object")).select(P.as_id(F.col("v"), "accountId").alias("accountId"),
                                               P.as_id(F.col("v"), "eventId").alias("eventId"))
@@ -31,18 +32,20 @@ def lookup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def locations_by_status_job(spark: SparkSession, tables_dir: str, active=True, account_id=None) -> DataFrame:
+    prepare_session(spark)
     return catalog.locations_by_status(read_table(spark, tables_dir, "locations"), active, account_id)
 
 
 def members_by_last_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
     return catalog.members_by_last_name(read_table(spark, tables_dir, "members"))
 
 
 def attendance_by_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.attendance_by_location(read_table(spark, tables_dir, "check_ins"))
 
 
 def first_attendance_job(spark: SparkSession, tables_dir: str, member_id=None) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.first_attendance(read_table(spark, tables_dir, "check_ins"), member_id)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.operators.changes.base import ChangeResult
 from classbook.schemas import MEMBER_ACCOUNT_DDL
-from classbook.session import output_dir, use_utc, work_dir
+from classbook.session import output_dir, prepare_session, work_dir
 from classbook.sources.requests import requests_for
 from classbook.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def write_result(spark: SparkSession, job: str, result: ChangeResult) -> DataFra
 
 
 def _setup(spark, tables_dir, job, *names):
-    use_utc(spark)
+    prepare_session(spark)
     reqs = requests_for(read_table(spark, tables_dir, "api_requests"), ROUTES[job])
     return reqs, [read_table(spark, tables_dir, n) for n in names]
 

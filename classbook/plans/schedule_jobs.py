@@ -9,29 +9,30 @@ from classbook.functions.calendar import week_of_year
 from classbook.functions.clock import format_clock
 from classbook.operators import schedule as sched
 from classbook.plans.weekly import publish_weekly_schedule
-from classbook.session import output_dir, use_utc
+from classbook.session import output_dir, prepare_session
 from classbook.sources.tables import read_table
 
 
 def _t(spark, d, name):
+    prepare_session(spark)
     return read_table(spark, d, name)
 
 
 def main_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return sched.main_schedule(_t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
                                _t(spark, tables_dir, "schedule_locations"), as_of)
 
 
 def publish_weekly_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return publish_weekly_schedule(
         _t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
         _t(spark, tables_dir, "schedule_locations"), output_dir(spark, "weekly_schedule"), as_of)
 
 
 def current_week_entries_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     e = _t(spark, tables_dir, "schedule_entries")
     return sched.current_week_entries(e, as_of).select(
         "scheduleMainId", "accountId", "eventId", "day", "startTime", "endTime", "selectedDate",
@@ -40,7 +41,7 @@ def current_week_entries_job(spark: SparkSession, tables_dir: str, as_of=sched.D
 
 def location_assignment_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF,
                                      location_id=None) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return sched.location_assignment_schedule(
         _t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
         _t(spark, tables_dir, "schedule_locations"), _t(spark, tables_dir, "schedule_staff"),
@@ -49,7 +50,7 @@ def location_assignment_schedule_job(spark: SparkSession, tables_dir: str, as_of
 
 def location_class_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF,
                                 location_id=1, account_id=1) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return sched.location_class_schedule(
         _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "class_types"),
         _t(spark, tables_dir, "schedule_entries"), _t(spark, tables_dir, "schedule_locations"),
@@ -57,7 +58,7 @@ def location_class_schedule_job(spark: SparkSession, tables_dir: str, as_of=sche
 
 
 def next_class_job(spark: SparkSession, tables_dir: str, as_of="2025-06-18 12:00:00") -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return sched.next_class(_t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
                             _t(spark, tables_dir, "schedule_locations"), as_of)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.operators import staff
-from classbook.session import output_dir
+from classbook.session import output_dir, prepare_session
 from classbook.sources.requests import requests_for
 from classbook.sources.tables import read_table
 
 
 def _t(spark, d, *names):
+    prepare_session(spark)
     return [read_table(spark, d, n) for n in names]
 
 

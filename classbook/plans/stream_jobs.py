@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classbook.session import output_dir, use_utc
+from classbook.session import output_dir, prepare_session
 from classbook.streaming.attendance import read_attendance, stream_attendance
 from classbook.streaming.logs import read_streamed_lines, stream_logs
 
@@ -19,7 +19,7 @@ def _place(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     place = _place(spark, "attendance_stream", tables_dir)
     q = stream_attendance(spark, tables_dir, os.path.join(place, "table"), os.path.join(place, "checkpoint"),
                           file_glob="check_ins*.parquet")
@@ -28,7 +28,7 @@ def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     place = _place(spark, "log_stream", tables_dir)
     q = stream_logs(spark, tables_dir, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
                     file_glob="api_requests*.parquet")

@@ -26,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "classbook",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -37,6 +38,16 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC, and JSON objects with a repeated key read as the last value.
+
+    A body such as {"a": 1, "a": 2} is valid JSON; clients read it as a = 2,
+    so bodies are parsed the same way instead of being rejected.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -96,7 +96,7 @@ def leading_money(x):
     if isinstance(x, str):
         m = re.match(r"[" + JS_SPACE + r"]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)", x)
         if m:
-            return Decimal(repr(float(m.group(1)))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return Decimal(m.group(1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     return None
 
 

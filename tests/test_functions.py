@@ -92,12 +92,13 @@ def test_ids_and_null_tokens(spark):
 
 
 def test_payload_keys_in_body_order(spark):
-    df = bodies(spark, ['{"b": 1, "a": null, "c": {"x": null}}', "[1, 2]", "", '{"a": 1', "{'a': 1}"])
+    df = bodies(spark, ['{"b": 1, "a": null, "c": {"x": null}}', "[1, 2]", "", '{"a": 1', "{'a': 1}",
+                        '{"a": 1, "b": 2, "a": null}'])
     df = df.withColumn("o", P.is_object(F.col("v")))
     got = [(r[0], r[1], r[2]) for r in df.select(
         "o", P.object_keys(F.col("body"), F.col("o")), P.null_keys(F.col("body"), F.col("v"), F.col("o"))).collect()]
     assert got == [(True, ["b", "a", "c"], ["a"]), (False, None, None), (False, None, None), (False, None, None),
-                   (False, None, None)]
+                   (False, None, None), (True, ["a", "b"], ["a"])]
 
 
 def test_first_truthy(spark):
