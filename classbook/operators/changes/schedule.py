@@ -11,7 +11,7 @@ from classbook.functions.clock import end_time, parse_clock, parse_stored_clock
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, first_per_key, insert,
                                               judged, latest_per_key, mark_existing, outcomes,
                                               overwrite, with_new_ids)
-from classbook.operators.ordering import allocate_ids, max_id, with_position
+from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.schedule import expand_schedule_locations
 
 
@@ -44,10 +44,9 @@ def _new_slots(rows: DataFrame, locations: DataFrame, floor: int) -> DataFrame:
     """Location rows for (request_id, scheduleMainId, accountId, locationValues) with fresh ids above ``floor``."""
     expanded = expand_schedule_locations(rows.select("request_id", "accountId", "locationValues"), locations)
     expanded = expanded.join(rows.select("request_id", "scheduleMainId"), "request_id")
-    numbered = with_position(expanded, [F.col("request_id").asc(), F.col("locationId").asc_nulls_first()],
-                             name="_rank")
-    return numbered.select((F.lit(floor) + F.col("_rank")).alias("scheduleLocationId"), "scheduleMainId",
-                           "locationId", "isActive")
+    numbered = allocate_ids(expanded, floor, name="scheduleLocationId",
+                            then=[F.col("locationId").asc_nulls_first()])
+    return numbered.select("scheduleLocationId", "scheduleMainId", "locationId", "isActive")
 
 
 def _default(v, name, value, reader):
@@ -70,7 +69,7 @@ def add_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, locati
     r = (requests.withColumn("_event", event).withColumn("_start", start)
          .withColumn("_date", utc_date(P.as_text(v, "selectedDate"))))
     j = judged(r, (F.col("_event").isNull() | F.col("_start").isNull() | F.col("_date").isNull(), INVALID))
-    ok = with_new_ids(accepted(j), entries, "scheduleMainId").checkpoint(eager=True)
+    ok = with_new_ids(accepted(j), entries, "scheduleMainId")
     rows = ok.select(
         F.col("new_id").alias("scheduleMainId"), P.as_id(v, "accountId").alias("accountId"),
         F.col("_event").alias("eventId"), P.as_int(v, "day").alias("day"), F.col("_start").alias("startTime"),
@@ -110,7 +109,7 @@ def update_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, loc
         F.lit("API Update-Schedule").alias("updatedBy"), P.as_id(v, "accountId").alias("accountId"),
         P.as_id(v, "locationValues").alias("locationValues"))
     last = latest_per_key(edits, "scheduleMainId",
-                          RESCHEDULE_COLUMNS + ["request_id", "accountId", "locationValues"]).checkpoint(eager=True)
+                          RESCHEDULE_COLUMNS + ["request_id", "accountId", "locationValues"])
     new_entries = overwrite(entries, "scheduleMainId", last, RESCHEDULE_COLUMNS)
     kept = slots.join(last.select("scheduleMainId"), "scheduleMainId", "left_anti").select(*slots.columns)
     new_slots = _new_slots(last, locations, _slot_id_floor(slots, staff))

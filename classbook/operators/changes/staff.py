@@ -11,7 +11,7 @@ from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
                                               judged, latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
-from classbook.operators.ordering import allocate_ids, max_id, with_position
+from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
                                        reset_link, resolve_accounts, validate_user_accounts)
 from classbook.schemas import Role
@@ -56,9 +56,10 @@ def blank_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _outbox(rows: DataFrame, base_url: str) -> DataFrame:
+    """One welcome message per new user (the recipient may be NULL when no email was sent)."""
     link = reset_link(base_url, F.col("accountId"), F.col("userId"), F.col("accountCode"))
     subject, body = outbox_message(F.col("email"), link, F.col("name"))
-    return rows.where(F.col("email").isNotNull()).select(
+    return rows.select(
         "userId", F.col("email").alias("recipient"), link.alias("link"), subject.alias("subject"),
         body.alias("body"))
 
@@ -142,7 +143,7 @@ def add_users(accounts: DataFrame, users: DataFrame, user_roles: DataFrame, prof
                (~F.coalesce(F.col("_roles_ok"), F.lit(False)) | (F.coalesce(F.col("_hash"), F.lit("")) == ""),
                 INVALID),
                (F.col("_dup_old") | F.col("_later").isNotNull(), DUPLICATE))
-    ok = with_new_ids(accepted(j), users, "userId").checkpoint(eager=True)
+    ok = with_new_ids(accepted(j), users, "userId")
     user_rows = ok.select(F.col("new_id").alias("userId"), F.col("_acc").alias("accountId"),
                           *[P.as_js_string(v, c).alias(c) for c in USER_FIELDS],
                           F.col("_hash").alias("password"), P.as_js_string(v, "photoURL").alias("photoURL"),
@@ -178,7 +179,7 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
         F.when(P.kind_of(P.field(v, "resetPassword")) == "BOOLEAN", P.as_bool(v, "resetPassword")).alias(
             "resetPassword"),
         photo.alias("photoURL"), F.lit("API User Update").alias("updatedBy"), F.col("_roles").alias("_roles"))
-    last = latest_per_key(edits, "userId", UPDATE_COLUMNS + ["_roles"]).checkpoint(eager=True)
+    last = latest_per_key(edits, "userId", UPDATE_COLUMNS + ["_roles"])
     new_users = overwrite(users, "userId", last, UPDATE_COLUMNS)
     kept_roles = user_roles.join(last.select("userId"), "userId", "left_anti")
     new_roles = kept_roles.unionByName(last.select("userId", F.explode("_roles").alias("roleId")))
@@ -209,7 +210,7 @@ def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame)
             F.array(F.struct(P.as_id(v, "primaryStudio").alias("locationId"), F.lit(True).alias("isHome"))),
             F.transform(F.try_variant_get(P.field(v, "altStudio"), "$", "array<bigint>"),
                         lambda x: F.struct(x.alias("locationId"), F.lit(False).alias("isHome")))))
-        .alias("_studios")).checkpoint(eager=True)
+        .alias("_studios"))
     text = latest_per_key(ok, "userId", ["description", "skills", "url"])
     new_profiles = (profiles.join(text.withColumn("_hit", F.lit(True)).select(
         "userId", F.col("description").alias("_d"), F.col("skills").alias("_s"), F.col("url").alias("_u"), "_hit"),
@@ -223,8 +224,6 @@ def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame)
                                 .otherwise(F.col("locations"))))
     new_profiles = new_profiles.select(*profiles.columns)
     wanted = ok.select("request_id", F.posexplode("_new_skills").alias("_pos", "skillName"))
-    numbered = with_position(wanted, [F.col("request_id").asc(), F.col("_pos").asc()], name="_rank")
-    base = max_id(skills, "skillId")
-    skill_rows = numbered.select((F.lit(base) + F.col("_rank")).alias("skillId"), "skillName",
-                                 F.lit("").alias("skillDescription"))
+    numbered = allocate_ids(wanted, max_id(skills, "skillId"), name="skillId", then=[F.col("_pos").asc()])
+    skill_rows = numbered.select("skillId", "skillName", F.lit("").alias("skillDescription"))
     return ChangeResult({"profiles": new_profiles, "skills": insert(skills, skill_rows)}, outcomes(j))

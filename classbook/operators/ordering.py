@@ -8,7 +8,8 @@ per-partition counts (one row per partition, so its size is bounded by the
 partition count) supplies running offsets. The tagged rows are checkpointed
 once so both passes see the same partitioning, even after a lost executor.
 
-``allocate_ids`` uses the same numbering for new surrogate keys.
+``allocate_ids`` numbers new surrogate keys by an integer request id without
+any materialisation, using fixed-width id buckets instead of range bounds.
 """
 
 from __future__ import annotations
@@ -45,7 +46,23 @@ def max_id(table: DataFrame, key: str, floor: int = 0) -> int:
     return max(int(value) if value is not None else 0, floor)
 
 
-def allocate_ids(requests: DataFrame, base: int, name: str = "new_id", by: str = "request_id") -> DataFrame:
-    """New keys ``base + rank`` for requests ranked 1, 2, ... by ``by`` (unique)."""
-    ranked = with_position(requests, [F.col(by).asc()], name="_rank")
-    return ranked.withColumn(name, (F.lit(base) + F.col("_rank")).cast("long")).drop("_rank")
+def allocate_ids(requests: DataFrame, base: int, name: str = "new_id", by: str = "request_id",
+                 then: list[Column] | None = None, width: int = 1 << 20) -> DataFrame:
+    """New keys ``base + rank`` for rows ranked 1, 2, ... by the integer ``by`` (then by ``then``).
+
+    Rows are bucketed by ``by // width``; a window ranks rows inside each bucket
+    and a table of per-bucket counts (one row per bucket) gives running
+    offsets. With a unique ``by`` a bucket holds at most ``width`` keys, so no
+    window partition grows with the data, and the ranks are the same however
+    the input is partitioned. Everything stays lazy: no job runs until the
+    result is used.
+    """
+    order = [F.col(by).asc()] + list(then or [])
+    bucketed = requests.withColumn("_bucket", F.floor(F.col(by) / F.lit(width)))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = bucketed.withColumn("_in", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    out = ranked.join(offsets, "_bucket")
+    return out.withColumn(name, (F.lit(base) + F.col("_offset") + F.col("_in")).cast("long")).drop(
+        "_bucket", "_offset", "_in")

@@ -5,6 +5,8 @@ left, in an order that puts creations before edits and edits before
 deletions; within a route requests apply in request order (latest wins per
 key). The run writes the new tables, the outcomes of all requests with their
 route, the day's log lines and a quarantine of bodies that are not JSON objects.
+Only tables that some request changed are written; a manifest names the
+current location of every table, so unchanged tables are never copied.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.plans.change_jobs import ROUTES
-from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK
+from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
 from classbook.session import prepare_session, work_dir
 from classbook.sources.logs import LEVELS, LOGGER_ROUTE, log_lines
 from classbook.sources.requests import quarantine_bodies, requests_for
@@ -60,9 +62,13 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     t["roles"] = catalogue.starting_roles(spark)
     t["member_accounts"] = spark.createDataFrame([], MEMBER_ACCOUNT_DDL)
     appended = None
+    changed = set()
     outboxes = []
     results = []
+    present = {r.route for r in todays.groupBy("route").count().collect()}
     for job in ORDER:
+        if ROUTES[job] not in present:
+            continue
         reqs = requests_for(todays, ROUTES[job])
         if job == "register_accounts":
             res = staff.register_accounts(t["accounts"], t["users"], t["user_roles"], reqs)
@@ -112,6 +118,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
             if name == "check_ins_appended":
                 appended = df
             else:
+                changed.add(name)
                 # Cut the lineage so later routes build on materialised tables.
                 t[name] = df.checkpoint(eager=True)
         outboxes.extend(d for k, d in res.extras.items() if k == "outbox")
@@ -122,7 +129,9 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
                              (P.kind_of(P.field(v, "roleOrderId")) == "BIGINT")).select(
         P.as_id(v, "roleId").alias("roleId"), P.as_id(v, "roleOrderId").alias("new_rank"),
         F.col("request_id").alias("seq"))
-    t["roles"] = catalogue.move_rank_sequence(t["roles"], moves)
+    if ROUTES["move_rank_sequence"] in present:
+        t["roles"] = catalogue.move_rank_sequence(t["roles"], moves)
+        changed.add("roles")
     results.append(moves_reqs.select(
         "request_id", F.when(F.col("is_object"), F.lit(OK)).otherwise(F.lit(INVALID)).alias("status"),
         F.lit(None).cast("bigint").alias("new_id"), F.lit(ROUTES["move_rank_sequence"]).alias("route")))
@@ -131,8 +140,17 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     results.append(logs.select(
         "request_id", F.when(F.col("is_object") & level.isin(*LEVELS), F.lit(OK)).otherwise(F.lit(INVALID))
         .alias("status"), F.lit(None).cast("bigint").alias("new_id"), F.lit(LOGGER_ROUTE).alias("route")))
+    # Only changed tables are written; a manifest says where each table's current version lives.
+    locations_now = []
     for name, df in t.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", name))
+        if name in changed:
+            path = os.path.join(out_dir, "tables", name)
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            path = os.path.join(tables_dir, f"{name}.parquet") if name in TABLE_DDL else None
+        locations_now.append((name, path, name in changed))
+    spark.createDataFrame(locations_now, "table_name STRING, path STRING, changed BOOLEAN").coalesce(1).write.mode(
+        "errorifexists").json(os.path.join(out_dir, "manifest"))
     if appended is not None:
         appended.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", "check_ins_appended"))
     for i, box in enumerate(outboxes):
