@@ -20,8 +20,16 @@ def try_cast(value: Column, to: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL when it is not valid JSON.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the body is parsed inside a two-element array: only a body that is
+    exactly one JSON value leaves the sentinel as the second and last element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = ((F.try_variant_get(wrapped, "$[1]", "int") == 0) &
+             F.variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def kind_of(value: Column) -> Column:

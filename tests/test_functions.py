@@ -55,7 +55,7 @@ def test_js_trim_every_kind_of_space(spark):
 
 
 def bodies(spark, objs):
-    texts = [o if isinstance(o, str) else json.dumps(o) for o in objs]
+    texts = [o if isinstance(o, str) or o is None else json.dumps(o) for o in objs]
     return one_col(spark, texts, "body STRING").withColumn("v", P.parse_body(F.col("body")))
 
 
@@ -93,12 +93,14 @@ def test_ids_and_null_tokens(spark):
 
 def test_payload_keys_in_body_order(spark):
     df = bodies(spark, ['{"b": 1, "a": null, "c": {"x": null}}', "[1, 2]", "", '{"a": 1', "{'a': 1}",
-                        '{"a": 1, "b": 2, "a": null}'])
+                        '{"a": 1, "b": 2, "a": null}', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},0',
+                        ' {"a": 1}\n', '{"a": NaN}', None])
     df = df.withColumn("o", P.is_object(F.col("v")))
     got = [(r[0], r[1], r[2]) for r in df.select(
         "o", P.object_keys(F.col("body"), F.col("o")), P.null_keys(F.col("body"), F.col("v"), F.col("o"))).collect()]
     assert got == [(True, ["b", "a", "c"], ["a"]), (False, None, None), (False, None, None), (False, None, None),
-                   (False, None, None), (True, ["a", "b"], ["a"])]
+                   (False, None, None), (True, ["a", "b"], ["a"]), (False, None, None), (False, None, None),
+                   (False, None, None), (True, ["a"], []), (False, None, None), (False, None, None)]
 
 
 def test_first_truthy(spark):
