@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.operators.changes.base import (ChangeResult, INVALID, accepted, insert, judged, outcomes,
                                               with_new_ids)
-from classbook.operators.ordering import allocate_ids, max_id
-from classbook.schemas import PLAN_DDL, ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_DDL
+from classbook.operators.ordering import max_id
+from classbook.schemas import ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_DDL
 
 
 def empty_skills(spark: SparkSession) -> DataFrame:
@@ -90,7 +90,7 @@ def move_rank(ranked: DataFrame, moves: DataFrame, key: str = "roleId", rank: st
                       for c in ranked.columns if c != "_list" or partition_by])
 
 
-def _replay_moves(key: str, rank: str):
+def _replay_moves():
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         items = pdf[pdf["_kind"] == "item"]
         ranks = dict(zip(items["_id"].tolist(), items["_rank"].tolist()))
@@ -130,7 +130,7 @@ def move_rank_sequence(ranked: DataFrame, moves: DataFrame, key: str = "roleId",
                       F.col(key).cast("bigint").alias("_id"), F.col("new_rank").cast("bigint").alias("_rank"),
                       F.col("seq").cast("bigint").alias("_seq"))
     final = items.unionByName(mv).groupBy("_list").applyInPandas(
-        _replay_moves(key, rank), "_list BIGINT, _id BIGINT, _rank BIGINT")
+        _replay_moves(), "_list BIGINT, _id BIGINT, _rank BIGINT")
     out = ranked.withColumn("_list", lk.cast("bigint")).join(
         final.withColumnRenamed("_id", key).withColumnRenamed("_rank", "_final"), ["_list", key])
     return out.select(*[F.col("_final").cast(ranked.schema[rank].dataType).alias(c) if c == rank else F.col(c)

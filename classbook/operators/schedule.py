@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbook.functions.calendar import as_date, as_timestamp, in_week
+from classbook.functions.calendar import as_timestamp, in_week
 from classbook.functions.clock import format_clock
 from classbook.schemas import ALL_LOCATIONS, DAY_NAMES
 

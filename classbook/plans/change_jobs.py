@@ -189,6 +189,6 @@ def move_rank_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         P.as_id(v, "roleId").alias("roleId"), P.as_id(v, "roleOrderId").alias("new_rank"),
         F.col("request_id").alias("seq"))
     final = catalogue.move_rank_sequence(catalogue.starting_roles(spark), moves)
-    out = output_dir(spark, "role_order")
-    final.write.mode("overwrite").parquet(out)
+    out = work_dir(spark, "role_order")
+    final.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("roleId", "roleOrderId")

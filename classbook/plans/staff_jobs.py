@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.operators import staff
-from classbook.session import output_dir, prepare_session
+from classbook.session import prepare_session, work_dir
 from classbook.sources.requests import requests_for
 from classbook.sources.tables import read_table
 
@@ -90,8 +90,8 @@ def resolve_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def welcome_outbox_job(spark: SparkSession, tables_dir: str, base_url=staff.DEFAULT_BASE_URL) -> DataFrame:
     """Build the reset messages and write them as the outbox table; nothing is sent."""
     accounts, users = _t(spark, tables_dir, "accounts", "users")
-    out = output_dir(spark, "welcome_outbox")
-    staff.welcome_outbox(accounts, users, base_url).write.mode("overwrite").parquet(out)
+    out = work_dir(spark, "welcome_outbox")
+    staff.welcome_outbox(accounts, users, base_url).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

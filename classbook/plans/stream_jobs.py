@@ -30,7 +30,7 @@ def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     place = _place(spark, "log_stream", tables_dir)
-    q = stream_logs(spark, tables_dir, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
-                    file_glob="api_requests*.parquet")
-    q.awaitTermination()
+    for q in stream_logs(spark, tables_dir, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
+                         file_glob="api_requests*.parquet"):
+        q.awaitTermination()
     return read_streamed_lines(spark, os.path.join(place, "sink"))

@@ -12,8 +12,8 @@ def row_json(df: DataFrame, key: str) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write rows as JSON lines that keep NULL fields; dates as yyyy-MM-dd. Replaces ``path``."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd")
+    """Write rows as JSON lines that keep NULL fields; dates as yyyy-MM-dd. ``path`` must not exist yet."""
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -51,8 +51,8 @@ def log_lines(requests: DataFrame) -> DataFrame:
 
 
 def write_log_lines(lines: DataFrame, path: str) -> None:
-    """Write lines as text files, one folder per sink (``sink=combined``, ``sink=error``)."""
-    lines.select("sink", F.col("line").alias("value")).write.mode("overwrite").partitionBy("sink").text(path)
+    """Write lines as text files, one folder per sink (``sink=combined``, ``sink=error``); ``path`` is new."""
+    lines.select("sink", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("sink").text(path)
 
 
 def parse_log_lines(text: DataFrame, column: str = "value") -> DataFrame:

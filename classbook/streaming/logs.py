@@ -20,33 +20,37 @@ def read_request_stream(spark: SparkSession, source_dir: str, file_glob: str = "
     return reader.parquet(source_dir)
 
 
-def _batch_writer(sink_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch owns its folders and overwrites them, so a batch replayed
-        # after a restart replaces its own output instead of adding to it.
-        batch.persist()
-        (batch.select("sink", F.col("line").alias("value")).write.mode("overwrite").partitionBy("sink")
-         .text(os.path.join(sink_dir, "text", f"batch_id={batch_id}")))
-        batch.write.mode("overwrite").parquet(os.path.join(sink_dir, "rows", f"batch_id={batch_id}"))
-        batch.unpersist()
-    return write
-
-
 def stream_logs(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                 file_glob: str = "*.parquet", available_now: bool = True,
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start turning streamed client log requests into log lines, written as text by sink.
+                max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start turning streamed client log requests into log lines; returns the two running queries.
 
     Lines depend only on their own request, so micro-batch boundaries never
-    change them. Text goes to ``<sink_dir>/text/batch_id=N/sink=...`` and the
-    (request_id, sink, line) rows to ``<sink_dir>/rows``.
+    change them. One query writes the lines as text, one folder per sink
+    (``<sink_dir>/text/sink=...``); the other keeps (request_id, sink, line) as
+    Parquet (``<sink_dir>/rows``). Both use the file sink, whose commit log
+    makes every micro-batch land exactly once across restarts.
     """
-    reqs = read_request_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    lines = log_lines(reqs.where(F.col("route") == F.lit(LOGGER_ROUTE)))
-    writer = lines.writeStream.foreachBatch(_batch_writer(sink_dir)).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    def lines():
+        reqs = read_request_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        return log_lines(reqs.where(F.col("route") == F.lit(LOGGER_ROUTE)))
+
+    def start(df, fmt, path, name):
+        w = (df.writeStream.format(fmt).outputMode("append").partitionBy("sink")
+             .option("checkpointLocation", os.path.join(checkpoint_dir, name)))
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+        return w.start(path)
+
+    text = start(lines().select("sink", F.col("line").alias("value")), "text", os.path.join(sink_dir, "text"),
+                 "text")
+    rows = start(lines(), "parquet", os.path.join(sink_dir, "rows"), "rows")
+    return [text, rows]
 
 
 def read_streamed_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(sink_dir, "rows")).select("request_id", "sink", "line")
+
+
+def read_streamed_text(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The text log lines with their sink (committed files only)."""
+    return spark.read.text(os.path.join(sink_dir, "text"))

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
 

@@ -1,6 +1,5 @@
 """New tables written by the change operators against plain-Python replays of the requests."""
 
-import datetime as dt
 from collections import Counter
 from decimal import Decimal
 

@@ -113,6 +113,6 @@ def test_publish_replaces_the_week_and_reads_back(spark, sf001):
     direct = schedule_jobs.main_schedule_job(spark, sf001)
     assert first == spark_rows(direct) == spark_rows(again)
     files = [f for f in again.inputFiles()]
-    assert any("tenant=" in f for f in files)
+    assert any("tenant=" in f for f in files) and len({f.split("version=")[1].split("/")[0] for f in files}) == 1
     line = spark.read.text(files[0]).first().value
     assert set(json.loads(line)) == set(direct.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classbook.sources.logs import log_lines
 from classbook.sources.tables import read_table
 from classbook.streaming.attendance import read_attendance, stream_attendance, with_month
-from classbook.streaming.logs import read_streamed_lines, stream_logs
+from classbook.streaming.logs import read_streamed_lines, read_streamed_text, stream_logs
 from tests.oracle import spark_rows
 
 
@@ -57,9 +57,12 @@ def test_log_stream_matches_batch(spark, data_root):
     groups = _split(api, work, 2, "request_id")
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
     _arrive(groups[0], source, "a")
-    stream_logs(spark, source, sink, ckpt).awaitTermination()
+    for q in stream_logs(spark, source, sink, ckpt):
+        q.awaitTermination()
     _arrive(groups[1], source, "b")
-    stream_logs(spark, source, sink, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert spark_rows(read_streamed_lines(spark, sink)) == spark_rows(log_lines(api))
-    text = spark.read.option("recursiveFileLookup", "true").text(os.path.join(sink, "text"))
-    assert text.count() == log_lines(api).count()
+    for q in stream_logs(spark, source, sink, ckpt, max_files_per_trigger=1):
+        q.awaitTermination()
+    want = log_lines(api)
+    assert spark_rows(read_streamed_lines(spark, sink)) == spark_rows(want)
+    text = read_streamed_text(spark, sink)
+    assert spark_rows(text.select("value", "sink")) == spark_rows(want.select("line", "sink"))
