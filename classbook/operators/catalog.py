@@ -25,10 +25,28 @@ def active_events(class_types: DataFrame, account_id=None) -> DataFrame:
     return df.select(*PICKER_COLUMNS)
 
 
+def rows_for_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``table`` whose ``on`` columns equal some row of ``keys``; each row once, columns unchanged.
+
+    The by-id lookups of the back end (studio, class type, member, plan, role,
+    skill) done for a whole DataFrame of keys at once: a semi join, so many
+    matching keys never repeat a row, and a missing key gives no row.
+    """
+    cond = None
+    for c in on:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return table.join(keys.select(*on).where(cond), on, "left_semi").select(*table.columns)
+
+
 def lookup_by_key(class_types: DataFrame, keys: DataFrame) -> DataFrame:
-    """Class types whose (accountId, eventId) is among ``keys``; each row once however many keys match."""
-    k = keys.select("accountId", "eventId").where(F.col("accountId").isNotNull() & F.col("eventId").isNotNull())
-    return class_types.join(k, ["accountId", "eventId"], "left_semi").select(*class_types.columns)
+    """Class types whose (accountId, eventId) is among ``keys``; an id of another tenant does not match."""
+    return rows_for_keys(class_types, keys, ["accountId", "eventId"])
+
+
+def sorted_listing(table: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """A whole table with a 1-based position column following ``order`` (make it a total order)."""
+    return with_position(table, order, name)
 
 
 def locations_by_status(locations: DataFrame, active: bool = True, account_id=None) -> DataFrame:
@@ -42,14 +60,14 @@ def locations_by_status(locations: DataFrame, active: bool = True, account_id=No
 def members_by_last_name(members: DataFrame) -> DataFrame:
     """Every member with a 1-based position by last name (case- and accent-blind, NULL first), then id."""
     order = [fold(F.col("lastName")).asc_nulls_first(), F.col("memberId").asc_nulls_first()]
-    listed = with_position(members.select("memberId", "lastName", "firstName"), order)
+    listed = sorted_listing(members.select("memberId", "lastName", "firstName"), order)
     return listed.select("position", "memberId", "lastName", "firstName")
 
 
 def attendance_by_location(check_ins: DataFrame) -> DataFrame:
     """Every check-in, repeats included, with a 1-based position by studio (NULL first), then id."""
     order = [F.col("locationId").asc_nulls_first(), F.col("attendanceId").asc_nulls_first()]
-    listed = with_position(check_ins, order)
+    listed = sorted_listing(check_ins, order)
     return listed.select("position", "attendanceId", "memberId", "locationId", "eventId", "attendanceDate")
 
 

@@ -116,3 +116,23 @@ def test_publish_replaces_the_week_and_reads_back(spark, sf001):
     assert any("tenant=" in f for f in files) and len({f.split("version=")[1].split("/")[0] for f in files}) == 1
     line = spark.read.text(files[0]).first().value
     assert set(json.loads(line)) == set(direct.columns)
+
+
+def test_upload_manifest_names_and_urls(spark, tmp_path):
+    import time
+
+    from classbook.sources.uploads import upload_manifest
+
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # Made-up upload files for the test.
+    (folder / "IMG 1.jpg").write_bytes(b"x" * 10)
+    (folder / "notes.txt").write_bytes(b"abc")
+    stamp = 1_700_000_000
+    os.utime(folder / "IMG 1.jpg", (stamp, stamp))
+    rows = {r.original_name: r for r in upload_manifest(spark, str(folder)).collect()}
+    assert set(rows) == {"IMG 1.jpg", "notes.txt"}
+    img = rows["IMG 1.jpg"]
+    assert (img.stored_name, img.url, img.size) == ("1700000000000-IMG 1.jpg", "/uploads/1700000000000-IMG 1.jpg", 10)
+    assert rows["notes.txt"].size == 3 and rows["notes.txt"].stored_name.endswith("-notes.txt")
+    assert abs(int(rows["notes.txt"].stored_name.split("-")[0]) / 1000 - time.time()) < 3600
