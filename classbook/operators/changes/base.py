@@ -28,21 +28,21 @@ def status_of(*checks: tuple[Column, str]) -> Column:
     return out.otherwise(F.lit(OK))
 
 
-def judged(requests: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
-    """Requests with a ``status`` column, materialised once so every output sees the same verdicts."""
+def with_status(requests: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
+    """Requests with a ``status`` column, materialised once so every output sees the same statuses."""
     return requests.withColumn("status", status_of(*checks)).checkpoint(eager=True)
 
 
-def outcomes(judged_requests: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
+def outcomes(checked: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
     """(request_id, status, new_id) for every request; ``new_ids`` holds (request_id, new_id) of inserts."""
-    base = judged_requests.select("request_id", "status")
+    base = checked.select("request_id", "status")
     if new_ids is None:
         return base.withColumn("new_id", F.lit(None).cast("bigint"))
     return base.join(new_ids.select("request_id", "new_id"), "request_id", "left")
 
 
-def accepted(judged_requests: DataFrame) -> DataFrame:
-    return judged_requests.where(F.col("status") == F.lit(OK))
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") == F.lit(OK))
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], cols: list[str], by: str = "request_id") -> DataFrame:
@@ -120,5 +120,5 @@ def empty_like(spark, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-__all__ = ["ChangeResult", "status_of", "judged", "outcomes", "accepted", "latest_per_key", "first_per_key",
+__all__ = ["ChangeResult", "status_of", "with_status", "outcomes", "accepted", "latest_per_key", "first_per_key",
            "overwrite", "insert", "with_new_ids", "mark_existing", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]

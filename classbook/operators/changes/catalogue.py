@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
-from classbook.operators.changes.base import (ChangeResult, INVALID, accepted, insert, judged, outcomes,
+from classbook.operators.changes.base import (ChangeResult, INVALID, accepted, insert, with_status, outcomes,
                                               with_new_ids)
 from classbook.operators.ordering import max_id
 from classbook.schemas import ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_DDL
@@ -31,7 +31,7 @@ def starting_roles(spark: SparkSession) -> DataFrame:
 
 def add_skills(skills: DataFrame, requests: DataFrame) -> ChangeResult:
     """Append requested skills with new ids; every JSON-object body is accepted, no duplicate check."""
-    j = judged(requests)
+    j = with_status(requests)
     ok = with_new_ids(accepted(j), skills, "skillId")
     v = F.col("v")
     rows = ok.select(F.col("new_id").alias("skillId"), P.as_js_string(v, "skillName").alias("skillName"),
@@ -42,7 +42,7 @@ def add_skills(skills: DataFrame, requests: DataFrame) -> ChangeResult:
 def add_plans(plans: DataFrame, requests: DataFrame) -> ChangeResult:
     """Append plans; the price must be a JSON number or decimal text and is rounded to cents."""
     v = F.col("v")
-    j = judged(requests.withColumn("_cost", P.decimal_money(v, "planCost")),
+    j = with_status(requests.withColumn("_cost", P.decimal_money(v, "planCost")),
                (F.col("_cost").isNull(), INVALID))
     ok = with_new_ids(accepted(j), plans, "planId")
     rows = ok.select(F.col("new_id").alias("planId"), P.as_js_string(v, "planDescription").alias("planDescription"),
@@ -52,7 +52,7 @@ def add_plans(plans: DataFrame, requests: DataFrame) -> ChangeResult:
 
 def append_roles(roles: DataFrame, requests: DataFrame) -> ChangeResult:
     """New roles go last: new ids and ranks continue from the largest existing ones (rank 1 when empty)."""
-    j = judged(requests)
+    j = with_status(requests)
     ok = with_new_ids(accepted(j), roles, "roleId")
     top_rank = max_id(roles, "roleOrderId")
     top_id = max_id(roles, "roleId")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
+from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -20,7 +20,7 @@ def add_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
     v = F.col("v")
     r = (requests.withColumn("_count", P.leading_int(v, "reservationCount"))
          .withColumn("_cost", P.leading_money(v, "costToAttend")))
-    j = judged(r, (F.col("_count").isNull() | F.col("_cost").isNull(), INVALID))
+    j = with_status(r, (F.col("_count").isNull() | F.col("_cost").isNull(), INVALID))
     ok = with_new_ids(accepted(j), class_types, "eventId")
     rows = ok.select(
         F.col("new_id").alias("eventId"), P.as_id(v, "accountId").alias("accountId"),
@@ -66,7 +66,7 @@ def update_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
     r = (r.withColumn("_count", F.when(count_present, P.leading_int(v, "reservationCount")).otherwise(F.lit(0)))
          .withColumn("_cost", F.when(cost_present, P.leading_money(v, "costToAttend"))
                      .otherwise(F.lit(0).cast("decimal(10,2)"))))
-    j = judged(r, (~F.col("_known"), NOT_FOUND),
+    j = with_status(r, (~F.col("_known"), NOT_FOUND),
                (F.col("_count").isNull() | F.col("_cost").isNull(), INVALID))
     ok = accepted(j)
     is_res = P.truthy(v, "isReservation")
@@ -92,7 +92,7 @@ def deactivate_events(class_types: DataFrame, requests: DataFrame) -> ChangeResu
     v = F.col("v")
     r = requests.withColumn("_aid", P.as_id(v, "accountId")).withColumn("_eid", P.as_id(v, "eventId"))
     r = mark_existing(r, class_types, [("_aid", "accountId"), ("_eid", "eventId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND))
+    j = with_status(r, (~F.col("_known"), NOT_FOUND))
     ok = accepted(j).select("request_id", F.col("_eid").alias("eventId"),
                             F.lit(False).alias("isActive"), F.lit("API event Delete").alias("updatedBy"),
                             F.col("receivedAt").alias("updatedOn"))

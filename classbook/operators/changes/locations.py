@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.functions.text import js_trim
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
+from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -22,7 +22,7 @@ def add_locations(locations: DataFrame, requests: DataFrame) -> ChangeResult:
     for c in LOCATION_TEXT:
         term = P.as_text(v, c).isNull()
         missing = term if missing is None else missing | term
-    j = judged(requests, (missing, INVALID))
+    j = with_status(requests, (missing, INVALID))
     ok = with_new_ids(accepted(j), locations, "locationId")
     rows = ok.select(F.col("new_id").alias("locationId"), P.as_id(v, "accountId").alias("accountId"),
                      *[js_trim(P.as_text(v, c)).alias(c) for c in LOCATION_TEXT],
@@ -37,7 +37,7 @@ def update_locations(locations: DataFrame, requests: DataFrame) -> ChangeResult:
     """Overwrite studio text and status as sent (untrimmed); absent or null values become NULL."""
     v = F.col("v")
     r = mark_existing(requests.withColumn("_lid", P.as_id(v, "locationId")), locations, [("_lid", "locationId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND))
+    j = with_status(r, (~F.col("_known"), NOT_FOUND))
     edits = accepted(j).select("request_id", F.col("_lid").alias("locationId"),
                                *[P.as_js_string(v, c).alias(c) for c in LOCATION_TEXT],
                                P.as_bool(v, "isActive").alias("isActive"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.functions.calendar import utc_instant
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, judged,
+from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -47,7 +47,7 @@ def update_members(members: DataFrame, requests: DataFrame) -> ChangeResult:
     """Overwrite every editable member column as sent; absent or null values become NULL."""
     v = F.col("v")
     r = mark_existing(requests.withColumn("_mid", P.as_id(v, "memberId")), members, [("_mid", "memberId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND), (bad_dates(v), INVALID))
+    j = with_status(r, (~F.col("_known"), NOT_FOUND), (bad_dates(v), INVALID))
     cols = MEMBER_FIELDS + ["isActive"]
     edits = accepted(j).select("request_id", F.col("_mid").alias("memberId"), *member_values(v),
                                F.when(P.kind_of(P.field(v, "isActive")) == "BOOLEAN",
@@ -59,7 +59,7 @@ def update_members(members: DataFrame, requests: DataFrame) -> ChangeResult:
 def enroll_members(members: DataFrame, member_accounts: DataFrame, requests: DataFrame) -> ChangeResult:
     """Enrol members, always active whatever the request says, each linked to the body's tenant."""
     v = F.col("v")
-    j = judged(requests, (bad_dates(v), INVALID))
+    j = with_status(requests, (bad_dates(v), INVALID))
     ok = with_new_ids(accepted(j), members, "memberId")
     rows = ok.select(F.col("new_id").alias("memberId"), *member_values(v), F.lit(True).alias("isActive"))
     links = ok.select(F.col("new_id").alias("memberId"), P.as_id(v, "accountId").alias("accountId"))
@@ -68,14 +68,14 @@ def enroll_members(members: DataFrame, member_accounts: DataFrame, requests: Dat
 
 
 def record_attendance(check_ins: DataFrame, requests: DataFrame) -> ChangeResult:
-    """Check-ins to append, with no duplicate or reference checks; the result table holds only new rows.
+    """Check-ins to append, with no duplicate or referential checks; the result table holds only new rows.
 
     Appending never rewrites the existing rows: callers add the returned rows to
     the attendance table in append mode.
     """
     v = F.col("v")
     r = requests.withColumn("_at", utc_instant(P.as_text(v, "attendanceDate")))
-    j = judged(r, (F.col("_at").isNull(), INVALID))
+    j = with_status(r, (F.col("_at").isNull(), INVALID))
     ok = with_new_ids(accepted(j), check_ins, "attendanceId")
     rows = ok.select(F.col("new_id").alias("attendanceId"), P.as_id(v, "memberId").alias("memberId"),
                      P.as_id(v, "locationId").alias("locationId"), P.as_id(v, "eventId").alias("eventId"),

@@ -9,7 +9,7 @@ from classbook.functions import payload as P
 from classbook.functions.calendar import utc_date
 from classbook.functions.clock import end_time, parse_clock, parse_stored_clock
 from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, first_per_key, insert,
-                                              judged, latest_per_key, mark_existing, outcomes,
+                                              with_status, latest_per_key, mark_existing, outcomes,
                                               overwrite, with_new_ids)
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.schedule import expand_schedule_locations
@@ -26,7 +26,7 @@ def upsert_assignments(staff: DataFrame, requests: DataFrame) -> ChangeResult:
     r = (requests.withColumn("_slot", P.as_id(v, "scheduleLocationId"))
          .withColumn("_primary", P.as_id(v, "primaryProfileId"))
          .withColumn("_alt", P.as_id(v, "altProfileId")))
-    j = judged(r, (F.col("_slot").isNull() | F.col("_primary").isNull(), INVALID))
+    j = with_status(r, (F.col("_slot").isNull() | F.col("_primary").isNull(), INVALID))
     edits = accepted(j).select("request_id", F.col("_slot").alias("scheduleLocationId"),
                                F.col("_primary").alias("profileId"), F.col("_alt").alias("altProfileId"))
     last = latest_per_key(edits, "scheduleLocationId", ["profileId", "altProfileId"])
@@ -68,7 +68,7 @@ def add_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, locati
     start = parse_clock(P.as_text(v, "selectedTime"))
     r = (requests.withColumn("_event", event).withColumn("_start", start)
          .withColumn("_date", utc_date(P.as_text(v, "selectedDate"))))
-    j = judged(r, (F.col("_event").isNull() | F.col("_start").isNull() | F.col("_date").isNull(), INVALID))
+    j = with_status(r, (F.col("_event").isNull() | F.col("_start").isNull() | F.col("_date").isNull(), INVALID))
     ok = with_new_ids(accepted(j), entries, "scheduleMainId")
     rows = ok.select(
         F.col("new_id").alias("scheduleMainId"), P.as_id(v, "accountId").alias("accountId"),
@@ -101,7 +101,7 @@ def update_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, loc
          .withColumn("_end", parse_stored_clock(P.as_text(v, "endTime")))
          .withColumn("_date", utc_date(P.as_text(v, "selectedDate"))))
     r = mark_existing(r, entries, [("_mid", "scheduleMainId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND),
+    j = with_status(r, (~F.col("_known"), NOT_FOUND),
                (F.col("_start").isNull() | F.col("_end").isNull() | F.col("_date").isNull(), INVALID))
     edits = accepted(j).select(
         "request_id", F.col("_mid").alias("scheduleMainId"), F.col("_start").alias("startTime"),
@@ -129,7 +129,7 @@ def delete_schedules(entries: DataFrame, slots: DataFrame, requests: DataFrame)
     firsts = first_per_key(r.where(F.col("is_object") & F.col("_mid").isNotNull()), "_mid")
     r = (r.join(deletable, r["_mid"] == deletable["_del"], "left")
          .join(firsts.withColumnRenamed("_mid", "_fm"), (F.col("_mid") == F.col("_fm")), "left"))
-    j = judged(r, (F.col("_del").isNull() | (F.col("request_id") != F.col("_first")), NOT_FOUND))
+    j = with_status(r, (F.col("_del").isNull() | (F.col("request_id") != F.col("_first")), NOT_FOUND))
     gone = accepted(j).select(F.col("_mid").alias("scheduleMainId"))
     return ChangeResult({"schedule_entries": entries.join(gone, "scheduleMainId", "left_anti").select(*entries.columns),
                          "schedule_locations": slots.join(gone, "scheduleMainId", "left_anti").select(*slots.columns)},

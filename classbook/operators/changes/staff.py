@@ -9,7 +9,7 @@ from classbook.functions import payload as P
 from classbook.functions.payload import skill_names
 from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
-                                              judged, latest_per_key, mark_existing, outcomes, overwrite,
+                                              with_status, latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
@@ -25,7 +25,7 @@ def deactivate_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     """Soft-delete: each named user gets isActive -1; roles and profiles stay."""
     v = F.col("v")
     r = mark_existing(requests.withColumn("_uid", P.as_id(v, "userId")), users, [("_uid", "userId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND))
+    j = with_status(r, (~F.col("_known"), NOT_FOUND))
     hits = accepted(j).select(F.col("_uid").alias("userId"), F.lit(-1).alias("isActive"),
                               F.lit("API User Delete").alias("updatedBy"), "request_id")
     last = latest_per_key(hits, "userId", ["isActive", "updatedBy"])
@@ -38,7 +38,7 @@ def set_password_hashes(accounts: DataFrame, users: DataFrame, requests: DataFra
     r = requests.withColumn("_hash", P.as_text(v, "passwordHash"))
     checked = validate_user_accounts(accounts, users, r).withColumnRenamed("request_id", "_rid")
     r = r.join(checked, r["request_id"] == checked["_rid"], "left")
-    j = judged(r, (F.coalesce(F.col("_hash"), F.lit("")) == "", INVALID), (~F.col("valid"), NOT_FOUND))
+    j = with_status(r, (F.coalesce(F.col("_hash"), F.lit("")) == "", INVALID), (~F.col("valid"), NOT_FOUND))
     edits = accepted(j).select("request_id", "userId", F.col("_hash").alias("password"),
                                F.lit("API Password Update").alias("updatedBy"))
     last = latest_per_key(edits, "userId", ["password", "updatedBy"])
@@ -76,7 +76,7 @@ def register_accounts(accounts: DataFrame, users: DataFrame, user_roles: DataFra
     roles, roles_ok = P.id_list(v, "role")
     r = requests.withColumn("_roles", roles).withColumn("_hash", P.as_text(v, "passwordHash"))
     role_bad = P.field(v, "role").isNotNull() & ~(P.kind_of(P.field(v, "role")).startswith("ARRAY") & roles_ok)
-    j = judged(r, (role_bad, INVALID), (F.coalesce(F.col("_hash"), F.lit("")) == "", INVALID))
+    j = with_status(r, (role_bad, INVALID), (F.coalesce(F.col("_hash"), F.lit("")) == "", INVALID))
     ok = with_new_ids(accepted(j), accounts, "accountId")
     first_user = max_id(users, "userId")
     ok = (ok.withColumn("accountCode", F.expr("uuid()") if new_code is None else new_code)
@@ -139,7 +139,7 @@ def add_users(accounts: DataFrame, users: DataFrame, user_roles: DataFrame, prof
     later = (cand.where(complete).join(firsts, [f"_k_{c}" for c in PERSON_FIELDS])
              .where(F.col("request_id") != F.col("_first")).select(F.col("request_id").alias("_later")))
     r = r.join(later, r["request_id"] == later["_later"], "left")
-    j = judged(r, (F.col("_acc").isNull(), NOT_FOUND),
+    j = with_status(r, (F.col("_acc").isNull(), NOT_FOUND),
                (~F.coalesce(F.col("_roles_ok"), F.lit(False)) | (F.coalesce(F.col("_hash"), F.lit("")) == ""),
                 INVALID),
                (F.col("_dup_old") | F.col("_later").isNotNull(), DUPLICATE))
@@ -170,7 +170,7 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
     roles, roles_ok = P.id_list(v, "roleId")
     r = requests.withColumn("_uid", P.as_id(v, "userId")).withColumn("_roles", roles).withColumn("_rok", roles_ok)
     r = mark_existing(r, users, [("_uid", "userId")])
-    j = judged(r, (~F.col("_known"), NOT_FOUND), (~F.col("_rok"), INVALID))
+    j = with_status(r, (~F.col("_known"), NOT_FOUND), (~F.col("_rok"), INVALID))
     upload = P.as_text(v, "uploadedFile")
     photo = F.when(upload.isNotNull(), F.concat(F.lit("/uploads/"), upload)).otherwise(P.as_js_string(v, "photoURL"))
     edits = accepted(j).select(
@@ -200,7 +200,7 @@ def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame)
     first = profiles.groupBy("userId").agg(F.min("profileId").alias("_first"))
     r = r.join(first, r["_uid"] == first["userId"], "left").drop("userId")
     skills_not_array = ~F.coalesce(P.kind_of(P.field(v, "profileSkills")).startswith("ARRAY"), F.lit(False))
-    j = judged(r, (skills_not_array | (prim_is_number & ~alt_is_array), INVALID),
+    j = with_status(r, (skills_not_array | (prim_is_number & ~alt_is_array), INVALID),
                (F.col("_first").isNull(), NOT_FOUND))
     ok = accepted(j).select(
         "request_id", F.col("_uid").alias("userId"), "_first",

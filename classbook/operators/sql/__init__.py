@@ -5,6 +5,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The text of ``<name>.sql`` in this folder."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.calendar import in_week, week_bounds, week_of_year
 from classbook.operators import schedule as sched
-from classbook.operators.sql import reference_sql
+from classbook.operators.sql import expected_sql
 from classbook.plans import schedule_jobs
 from tests.oracle import assert_same
 
@@ -64,7 +64,7 @@ def test_main_schedule_location_summary(spark):
 
 def test_main_schedule_matches_oracle(spark, sf001):
     df = schedule_jobs.main_schedule_job(spark, sf001)
-    assert_same(df, sf001, reference_sql("main_schedule"))
+    assert_same(df, sf001, expected_sql("main_schedule"))
 
 
 def test_week_filter_reaches_scan(spark, sf001):
