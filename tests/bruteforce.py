@@ -55,7 +55,7 @@ def as_id(x):
 def parse_clock(text):
     if not isinstance(text, str):
         return None
-    parts = text.split(" ")
+    parts = text.split(" ", 1)
     clock = parts[0]
     suffix = parts[1] if len(parts) > 1 else None
     fields = clock.split(":")

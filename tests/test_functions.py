@@ -17,9 +17,9 @@ def one_col(spark, values, ddl="x STRING"):
 
 def test_parse_clock_examples(spark):
     texts = ["12:00 AM", "12:30 PM", "1:05 PM", "13:30 PM", "18:30", "1:05 pm", "6:30PM", None, "", "ab:cd PM",
-             "7:15:59 AM", "9"]
+             "7:15:59 AM", "9", "6:30 PM ", "6:30  PM"]
     got = [r[0] for r in one_col(spark, texts).select(parse_clock(F.col("x"))).collect()]
-    assert got == [0, 45000, 47100, 48600, 66600, 3900, None, None, None, None, 26100, None]
+    assert got == [0, 45000, 47100, 48600, 66600, 3900, None, None, None, None, 26100, None, 23400, 23400]
 
 
 def test_end_time_wraps_without_day_carry(spark):
