@@ -122,22 +122,23 @@ def _leading(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, rf"^{JS_SPACE}*({pattern})", 1)
 
 
-INT_PREFIX = r"[+-]?[0-9]+"
 NUMBER_PREFIX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def leading_int(v: Column, name: str) -> Column:
-    """Count as the back end reads it: '' is 0, else the leading integer; NULL when none.
+    """A count read loosely: '' is 0, else the leading number truncated toward zero; NULL when none.
 
-    JSON numbers are truncated toward zero; null, booleans, arrays, objects and
-    absent fields give NULL.
+    A JSON number or text starting (after white space) with a number counts;
+    null, booleans, arrays, objects and absent fields give NULL.
     """
     f = field(v, name)
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")
-    lead = _leading(text, INT_PREFIX)
-    return (F.when(k == "STRING", F.when(text == "", F.lit(0)).when(lead != "", try_cast(lead, "int")))
-            .when(_is_number_kind(k), try_cast(F.try_variant_get(f, "$", "decimal(38,10)"), "int")))
+    lead = _leading(text, NUMBER_PREFIX)
+    number = (F.when(k == "STRING", F.when(text == "", F.lit(0).cast("decimal(38,10)"))
+                     .when(lead != "", try_cast(lead, "decimal(38,10)")))
+              .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
+    return try_cast(number, "int")
 
 
 def leading_money(v: Column, name: str) -> Column:

@@ -76,14 +76,17 @@ def js_trim(s):
     return None if s is None else s.strip(JS_SPACE)
 
 
+NUMBER = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+
+
 def leading_int(x):
     if x == "":
         return 0
     if is_number(x):
         return int(x)
     if isinstance(x, str):
-        m = re.match(r"[" + JS_SPACE + r"]*([+-]?[0-9]+)", x)
-        return int(m.group(1)) if m else None
+        m = re.match(r"[" + JS_SPACE + r"]*" + NUMBER, x)
+        return int(Decimal(m.group(1))) if m else None
     return None
 
 

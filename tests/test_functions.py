@@ -68,11 +68,11 @@ def test_truthiness_of_flags(spark):
 
 def test_leading_numbers(spark):
     df = bodies(spark, [{"n": ""}, {"n": "12.9abc"}, {"n": "abc"}, {"n": 7.5}, {"n": None}, {},
-                        {"n": " -3.7"}, {"n": True}, {"n": "0.125"}])
+                        {"n": " -3.7"}, {"n": True}, {"n": "0.125"}, {"n": "1e3x"}, {"n": ".5"}, {"n": [1]}])
     got = [(r[0], None if r[1] is None else str(r[1])) for r in df.select(
         P.leading_int(F.col("v"), "n"), P.leading_money(F.col("v"), "n")).collect()]
     assert got == [(0, "0.00"), (12, "12.90"), (None, None), (7, "7.50"), (None, None), (None, None),
-                   (-3, "-3.70"), (None, None), (0, "0.13")]
+                   (-3, "-3.70"), (None, None), (0, "0.13"), (1000, "1000.00"), (0, "0.50"), (None, None)]
 
 
 def test_id_lists(spark):
