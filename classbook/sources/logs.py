@@ -29,8 +29,12 @@ def _printed(body: Column, v: Column, name: str, quote_text: bool) -> Column:
     k = P.kind_of(f)
     nested = F.get_json_object(body, f"$.{name}")
     text = F.variant_get(f, "$", "string")
+    number = F.try_variant_get(f, "$", "double")
+    # The client language prints a whole double such as 1e2 as 100.
+    whole = (k == "DOUBLE") & (F.abs(number) < F.lit(1e21)) & (number == F.floor(number))
     return (F.when(f.isNull(), F.lit("undefined"))
             .when(k == "VOID", F.lit("null"))
+            .when(whole, number.cast("bigint").cast("string"))
             .when(k == "STRING", F.to_json(f) if quote_text else text)
             .when(k.startswith("OBJECT") | k.startswith("ARRAY"), nested)
             .otherwise(F.to_json(f)))

@@ -33,6 +33,7 @@ def test_log_levels_and_line_format(spark):
         '{"level": "INFO", "message": "x"}',
         '{"message": "x"}',
         '{"level": "info", "message": {"b": 1, "a": [1, 2]}, "error": "boom"}',
+        '{"level": "warn", "message": "n", "error": 1e2}',
         "not json",
     ]
     got = sorted((r.request_id, r.sink, r.line) for r in log_lines(log_requests(spark, bodies)).collect())
@@ -43,6 +44,7 @@ def test_log_levels_and_line_format(spark):
         (2, "combined", f"{stamp} [warn]: null: undefined"),
         (3, "combined", f"{stamp} [info]: 42: null"),
         (8, "combined", f'{stamp} [info]: {{"b":1,"a":[1,2]}}: "boom"'),
+        (9, "combined", f"{stamp} [warn]: n: 100"),
     ]
 
 
