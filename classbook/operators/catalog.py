@@ -83,3 +83,13 @@ def first_attendance(check_ins: DataFrame, member_id=None) -> DataFrame:
     first = df.groupBy("memberId").agg(
         F.min(F.struct("attendanceId", "locationId", "eventId", "attendanceDate")).alias("f"))
     return first.select("memberId", "f.attendanceId", "f.locationId", "f.eventId", "f.attendanceDate")
+
+
+def lookup_values(table: DataFrame, value: str, text: str) -> DataFrame:
+    """A two-column pick list (such as class durations or reservation counts) from its table."""
+    return table.select(value, text)
+
+
+def assignable_roles(roles: DataFrame) -> DataFrame:
+    """Roles a tenant may hand out: every role except SuperAdmin, in display order."""
+    return roles.where(F.col("roleId") != F.lit(1)).orderBy(F.col("roleOrderId").asc_nulls_first(), "roleId")

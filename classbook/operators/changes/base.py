@@ -116,9 +116,20 @@ def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str,
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def delete_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Hard delete: ``table`` without the rows whose ``key`` is in ``keys``; no cascade, no rank compaction."""
+    return table.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(*table.columns)
+
+
+def replace_children(bridge: DataFrame, parents: DataFrame, rows: DataFrame, parent_key: str) -> DataFrame:
+    """Drop every bridge row of the given parents and add their new rows (possibly none)."""
+    kept = bridge.join(parents.select(parent_key).distinct(), parent_key, "left_anti").select(*bridge.columns)
+    return insert(kept, rows)
+
+
 def empty_like(spark, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
 __all__ = ["ChangeResult", "status_of", "with_status", "outcomes", "accepted", "latest_per_key", "first_per_key",
-           "overwrite", "insert", "with_new_ids", "mark_existing", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]
+           "overwrite", "insert", "with_new_ids", "mark_existing", "delete_rows", "replace_children", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]

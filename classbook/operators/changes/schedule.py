@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.functions.calendar import utc_date
 from classbook.functions.clock import end_time, parse_clock, parse_stored_clock
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, first_per_key, insert,
-                                              with_status, latest_per_key, mark_existing, outcomes,
-                                              overwrite, with_new_ids)
+from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, delete_rows,
+                                              first_per_key, insert, latest_per_key, mark_existing, outcomes,
+                                              overwrite, replace_children, with_new_ids, with_status)
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.schedule import expand_schedule_locations
 
@@ -111,9 +111,9 @@ def update_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, loc
     last = latest_per_key(edits, "scheduleMainId",
                           RESCHEDULE_COLUMNS + ["request_id", "accountId", "locationValues"])
     new_entries = overwrite(entries, "scheduleMainId", last, RESCHEDULE_COLUMNS)
-    kept = slots.join(last.select("scheduleMainId"), "scheduleMainId", "left_anti").select(*slots.columns)
     new_slots = _new_slots(last, locations, _slot_id_floor(slots, staff))
-    return ChangeResult({"schedule_entries": new_entries, "schedule_locations": insert(kept, new_slots)},
+    return ChangeResult({"schedule_entries": new_entries,
+                         "schedule_locations": replace_children(slots, last, new_slots, "scheduleMainId")},
                         outcomes(j))
 
 
@@ -131,6 +131,6 @@ def delete_schedules(entries: DataFrame, slots: DataFrame, requests: DataFrame)
          .join(firsts.withColumnRenamed("_mid", "_fm"), (F.col("_mid") == F.col("_fm")), "left"))
     j = with_status(r, (F.col("_del").isNull() | (F.col("request_id") != F.col("_first")), NOT_FOUND))
     gone = accepted(j).select(F.col("_mid").alias("scheduleMainId"))
-    return ChangeResult({"schedule_entries": entries.join(gone, "scheduleMainId", "left_anti").select(*entries.columns),
-                         "schedule_locations": slots.join(gone, "scheduleMainId", "left_anti").select(*slots.columns)},
+    return ChangeResult({"schedule_entries": delete_rows(entries, gone, "scheduleMainId"),
+                         "schedule_locations": delete_rows(slots, gone, "scheduleMainId")},
                         outcomes(j))

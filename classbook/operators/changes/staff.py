@@ -9,8 +9,8 @@ from classbook.functions import payload as P
 from classbook.functions.payload import skill_names
 from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
-                                              with_status, latest_per_key, mark_existing, outcomes, overwrite,
-                                              with_new_ids)
+                                              latest_per_key, mark_existing, outcomes, overwrite, replace_children,
+                                              with_new_ids, with_status)
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
                                        reset_link, resolve_accounts, validate_user_accounts)
@@ -181,8 +181,8 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
         photo.alias("photoURL"), F.lit("API User Update").alias("updatedBy"), F.col("_roles").alias("_roles"))
     last = latest_per_key(edits, "userId", UPDATE_COLUMNS + ["_roles"])
     new_users = overwrite(users, "userId", last, UPDATE_COLUMNS)
-    kept_roles = user_roles.join(last.select("userId"), "userId", "left_anti")
-    new_roles = kept_roles.unionByName(last.select("userId", F.explode("_roles").alias("roleId")))
+    new_roles = replace_children(user_roles, last, last.select("userId", F.explode("_roles").alias("roleId")),
+                                 "userId")
     instructors = edits.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("userId")
     new_profiles = insert(profiles, blank_profiles(instructors, profiles))
     return ChangeResult({"users": new_users, "user_roles": new_roles, "profiles": new_profiles}, outcomes(j))

@@ -124,3 +124,24 @@ def test_append_roles_ranks(spark):
     res = catalogue.append_roles(ranked, with_body(reqs))
     new = sorted((r.roleId, r.roleOrderId) for r in res.tables["roles"].collect() if r.roleId > 3)
     assert new == [(4, 8), (5, 9)]
+
+
+def test_assignable_roles_and_pick_lists(spark):
+    from classbook.operators.catalog import assignable_roles, lookup_values
+
+    roles = catalogue.starting_roles(spark)
+    got = [(r.roleId, r.roleOrderId) for r in assignable_roles(roles).collect()]
+    assert got == [(3, 2), (2, 3), (4, 4), (6, 5), (5, 7)]
+    durations = spark.createDataFrame([(30, "30 min", "x"), (60, "1 hour", "y")], "v INT, t STRING, other STRING")
+    assert lookup_values(durations, "v", "t").columns == ["v", "t"]
+
+
+def test_delete_and_replace_children(spark):
+    from classbook.operators.changes.base import delete_rows, replace_children
+
+    bridge = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (3, 2)], "userId BIGINT, roleId BIGINT")
+    parents = spark.createDataFrame([(1,), (3,)], "userId BIGINT")
+    new = spark.createDataFrame([(1, 2)], "userId BIGINT, roleId BIGINT")
+    assert sorted(tuple(r) for r in replace_children(bridge, parents, new, "userId").collect()) == [(1, 2), (2, 5)]
+    keys = spark.createDataFrame([(2,), (None,)], "userId BIGINT")
+    assert sorted(tuple(r) for r in delete_rows(bridge, keys, "userId").collect()) == [(1, 5), (1, 6), (3, 2)]
