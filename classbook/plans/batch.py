@@ -149,8 +149,9 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
         else:
             path = os.path.join(tables_dir, f"{name}.parquet") if name in TABLE_DDL else None
         locations_now.append((name, path, name in changed))
+    # One row per table; a catalogue built by the job and left unchanged has no path.
     spark.createDataFrame(locations_now, "table_name STRING, path STRING, changed BOOLEAN").coalesce(1).write.mode(
-        "errorifexists").json(os.path.join(out_dir, "manifest"))
+        "errorifexists").option("ignoreNullFields", "false").json(os.path.join(out_dir, "manifest"))
     if appended is not None:
         appended.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", "check_ins_appended"))
     for i, box in enumerate(outboxes):
