@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
@@ -63,6 +63,20 @@ def append_roles(roles: DataFrame, requests: DataFrame) -> ChangeResult:
     return ChangeResult({"roles": insert(roles, rows)}, outcomes(j, ok))
 
 
+def is_role_move(v) -> Column:
+    """True for a reorder body with integer roleId and roleOrderId."""
+    integers = (P.kind_of(P.field(v, "roleId")) == "BIGINT") & (P.kind_of(P.field(v, "roleOrderId")) == "BIGINT")
+    return F.coalesce(integers, F.lit(False))
+
+
+def role_moves(requests: DataFrame) -> DataFrame:
+    """Reorder requests as moves (roleId, new_rank, seq); bodies without integer roleId and roleOrderId are skipped."""
+    v = F.col("v")
+    return requests.where(F.col("is_object") & is_role_move(v)).select(
+        P.as_id(v, "roleId").alias("roleId"), P.as_id(v, "roleOrderId").alias("new_rank"),
+        F.col("request_id").alias("seq"))
+
+
 def move_rank(ranked: DataFrame, moves: DataFrame, key: str = "roleId", rank: str = "roleOrderId",
               partition_by: list[str] | None = None) -> DataFrame:
     """Apply one move per list: the row ``key`` goes from its rank ``old`` to ``new``.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classbook.functions import payload as P
 from classbook.functions.text import fold
 from classbook.schemas import ROLE_NAMES, Role
 
@@ -143,6 +144,13 @@ def users_by_status(users: DataFrame, user_roles: DataFrame, account_id=1, statu
                        F.array_join(F.transform("roles", lambda r: r["roleId"].cast("string")), ",").alias("roleId"))
 
 
+def password_fields(requests: DataFrame) -> DataFrame:
+    """Password-change requests (with parsed bodies) with userId, accountId and accountCode read out."""
+    v = F.col("v")
+    return requests.withColumns({"userId": P.as_id(v, "userId"), "accountId": P.as_id(v, "accountId"),
+                                 "accountCode": P.as_text(v, "accountCode")})
+
+
 def validate_user_accounts(accounts: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, valid): the user belongs to accountId and accountCode names that same account.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
+from classbook.operators import staff as read_staff
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.plans.change_jobs import ROUTES
 from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
@@ -32,12 +33,6 @@ ORDER = ["register_accounts", "add_locations", "update_locations", "add_users",
          "update_members", "record_attendance", "add_skills", "add_plans", "append_roles"]
 
 
-def _password_requests(r: DataFrame) -> DataFrame:
-    v = F.col("v")
-    return r.select("request_id", "receivedAt", "is_object", "v", P.as_id(v, "userId").alias("userId"),
-                    P.as_id(v, "accountId").alias("accountId"), P.as_text(v, "accountCode").alias("accountCode"))
-
-
 def busiest_day(api_requests: DataFrame) -> dt.date:
     """The UTC date with the most requests (the earliest such date on a tie); one small aggregate."""
     per_day = api_requests.groupBy(F.to_date("receivedAt").alias("d")).agg(F.count(F.lit(1)).alias("n"))
@@ -83,7 +78,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
         elif job == "update_profiles":
             res = staff.update_profiles(t["profiles"], t["skills"], reqs)
         elif job == "set_password_hashes":
-            res = staff.set_password_hashes(t["accounts"], t["users"], _password_requests(reqs))
+            res = staff.set_password_hashes(t["accounts"], t["users"], read_staff.password_fields(reqs))
         elif job == "deactivate_users":
             res = staff.deactivate_users(t["users"], reqs)
         elif job == "add_events":
@@ -124,16 +119,13 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
         outboxes.extend(d for k, d in res.extras.items() if k == "outbox")
         results.append(res.outcomes.withColumn("route", F.lit(ROUTES[job])))
     moves_reqs = requests_for(todays, ROUTES["move_rank_sequence"])
-    v = F.col("v")
-    moves = moves_reqs.where(F.col("is_object") & (P.kind_of(P.field(v, "roleId")) == "BIGINT") &
-                             (P.kind_of(P.field(v, "roleOrderId")) == "BIGINT")).select(
-        P.as_id(v, "roleId").alias("roleId"), P.as_id(v, "roleOrderId").alias("new_rank"),
-        F.col("request_id").alias("seq"))
     if ROUTES["move_rank_sequence"] in present:
-        t["roles"] = catalogue.move_rank_sequence(t["roles"], moves)
+        t["roles"] = catalogue.move_rank_sequence(t["roles"], catalogue.role_moves(moves_reqs))
         changed.add("roles")
+    v = F.col("v")
+    move_ok = F.col("is_object") & catalogue.is_role_move(v)
     results.append(moves_reqs.select(
-        "request_id", F.when(F.col("is_object"), F.lit(OK)).otherwise(F.lit(INVALID)).alias("status"),
+        "request_id", F.when(move_ok, F.lit(OK)).otherwise(F.lit(INVALID)).alias("status"),
         F.lit(None).cast("bigint").alias("new_id"), F.lit(ROUTES["move_rank_sequence"]).alias("route")))
     logs = requests_for(todays, LOGGER_ROUTE)
     level = P.as_text(v, "level")

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classbook.operators import staff as read_staff
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.operators.changes.base import ChangeResult
 from classbook.schemas import MEMBER_ACCOUNT_DDL
@@ -109,14 +110,9 @@ def deactivate_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def set_password_hashes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from classbook.functions import payload as P
-    from pyspark.sql import functions as F
-
     reqs, (acc, users) = _setup(spark, tables_dir, "set_password_hashes", "accounts", "users")
-    v = F.col("v")
-    reqs = reqs.select("request_id", "receivedAt", "is_object", "v", P.as_id(v, "userId").alias("userId"),
-                       P.as_id(v, "accountId").alias("accountId"), P.as_text(v, "accountCode").alias("accountCode"))
-    return write_result(spark, "set_password_hashes", staff.set_password_hashes(acc, users, reqs))
+    return write_result(spark, "set_password_hashes",
+                        staff.set_password_hashes(acc, users, read_staff.password_fields(reqs)))
 
 
 def register_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,16 +175,8 @@ def delete_schedules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def move_rank_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every role reorder request in request order; returns (roleId, roleOrderId) at the end."""
-    from classbook.functions import payload as P
-    from pyspark.sql import functions as F
-
     reqs, _ = _setup(spark, tables_dir, "move_rank_sequence")
-    v = F.col("v")
-    kind_ok = (P.kind_of(P.field(v, "roleId")) == "BIGINT") & (P.kind_of(P.field(v, "roleOrderId")) == "BIGINT")
-    moves = reqs.where(F.col("is_object") & kind_ok).select(
-        P.as_id(v, "roleId").alias("roleId"), P.as_id(v, "roleOrderId").alias("new_rank"),
-        F.col("request_id").alias("seq"))
-    final = catalogue.move_rank_sequence(catalogue.starting_roles(spark), moves)
+    final = catalogue.move_rank_sequence(catalogue.starting_roles(spark), catalogue.role_moves(reqs))
     out = work_dir(spark, "role_order")
     final.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("roleId", "roleOrderId")

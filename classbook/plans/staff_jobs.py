@@ -48,10 +48,7 @@ def users_by_status_job(spark: SparkSession, tables_dir: str, account_id=1, stat
 
 
 def password_requests(api_requests: DataFrame) -> DataFrame:
-    r = requests_for(api_requests, "/user/update-user-password")
-    v = F.col("v")
-    return r.select("request_id", "receivedAt", "is_object", "v", P.as_id(v, "userId").alias("userId"),
-                    P.as_id(v, "accountId").alias("accountId"), P.as_text(v, "accountCode").alias("accountCode"))
+    return staff.password_fields(requests_for(api_requests, "/user/update-user-password"))
 
 
 def validate_user_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
