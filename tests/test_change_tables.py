@@ -217,3 +217,11 @@ def test_register_accounts_share_one_code(spark, data_root, scale):
         u = new_users.where(F.col("userId") == m.userId).first()
         assert m.link.endswith("&accountCode=" + codes[u.accountId]) and m.link in m.body
     assert {r.createdBy for r in new_users.collect()} <= {"API Register Insert of OWNER"}
+
+
+def test_upsert_assignments_is_idempotent(spark, sf001):
+    staff_rows = read_table(spark, sf001, "schedule_staff")
+    batch = reqs(spark, sf001, "/user/upsert-profile-assignment")
+    once = schedule.upsert_assignments(staff_rows, batch).tables["schedule_staff"].checkpoint(eager=True)
+    twice = schedule.upsert_assignments(once, batch).tables["schedule_staff"]
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())

@@ -107,3 +107,10 @@ def test_first_truthy(spark):
     df = spark.createDataFrame([(0, 5), (None, 6), (3, 9), (None, None), (0, 0)], "a BIGINT, b BIGINT")
     got = [r[0] for r in df.select(P.first_truthy(F.col("a"), F.col("b"))).collect()]
     assert got == [5, 6, 3, None, None]
+
+
+def test_parse_clock_reads_back_every_display_time(spark):
+    minutes = spark.range(0, 24 * 60).select((F.col("id") * 60).cast("int").alias("t"))
+    back = minutes.select("t", parse_clock(format_clock(F.col("t"))).alias("back"))
+    assert back.where(F.col("t") != F.col("back")).count() == 0
+    assert back.where(F.col("back").isNull()).count() == 0
