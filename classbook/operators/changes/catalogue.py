@@ -10,7 +10,7 @@ from classbook.functions import payload as P
 from classbook.operators.changes.base import (ChangeResult, INVALID, accepted, insert, with_status, outcomes,
                                               with_new_ids)
 from classbook.operators.ordering import max_id
-from classbook.schemas import ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_DDL
+from classbook.schemas import PLAN_DDL, ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_DDL
 
 
 def empty_skills(spark: SparkSession) -> DataFrame:
@@ -19,8 +19,7 @@ def empty_skills(spark: SparkSession) -> DataFrame:
 
 def starting_plans(spark: SparkSession, count: int = 12) -> DataFrame:
     """The plan catalogue with plans 1..count (descriptions and prices unknown)."""
-    return spark.range(1, count + 1).select(F.col("id").alias("planId"), F.lit(None).cast("string").alias(
-        "planDescription"), F.lit(None).cast("decimal(10,2)").alias("planCost"))
+    return spark.createDataFrame([(i, None, None) for i in range(1, count + 1)], PLAN_DDL)
 
 
 def starting_roles(spark: SparkSession) -> DataFrame:

@@ -60,7 +60,6 @@ SKILL_DDL = "skillId BIGINT, skillName STRING, skillDescription STRING"
 PLAN_DDL = "planId BIGINT, planDescription STRING, planCost DECIMAL(10,2)"
 ROLE_DDL = "roleId BIGINT, roleName STRING, roleDescription STRING, roleOrderId INT"
 MEMBER_ACCOUNT_DDL = "memberId BIGINT, accountId BIGINT"
-OUTCOME_DDL = "request_id BIGINT, status STRING, new_id BIGINT"
 
 
 def schema_of(table: str) -> T.StructType:

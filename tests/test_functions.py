@@ -114,3 +114,9 @@ def test_parse_clock_reads_back_every_display_time(spark):
     back = minutes.select("t", parse_clock(format_clock(F.col("t"))).alias("back"))
     assert back.where(F.col("t") != F.col("back")).count() == 0
     assert back.where(F.col("back").isNull()).count() == 0
+
+
+def test_null_tokens(spark):
+    got = [r[0] for r in one_col(spark, ["null", "NULL", "", "Null", "77", None]).select(P.null_token(F.col("x")))
+           .collect()]
+    assert got == [None, None, None, "Null", "77", None]
