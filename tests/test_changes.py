@@ -311,3 +311,29 @@ def test_move_rank_sequence(spark, data_root, scale):
         ranks[rid_] = new
     got = {r.roleId: r.roleOrderId for r in change_jobs.move_rank_sequence_job(spark, d).collect()}
     assert got == ranks
+
+
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_add_plans_and_skills_at_larger_scale(spark, data_root, scale):
+    from decimal import Decimal, ROUND_HALF_UP
+
+    d = f"{data_root}/{scale}"
+
+    def plan(rid, o):
+        c = o.get("planCost")
+        if B.is_number(c) or (isinstance(c, str) and re.fullmatch(r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*", c)):
+            return "ok"
+        return "invalid"
+
+    assert outcome_rows(change_jobs.add_plans_job(spark, d)) == simulate(
+        all_requests(d, "/membership-plan/add-plan"), plan, 12)
+    assert outcome_rows(change_jobs.add_skills_job(spark, d)) == simulate(
+        all_requests(d, "/skill/add-skill"), lambda rid, o: "ok", 0)
+    out = change_jobs.add_plans_job(spark, d)
+    written = os.path.join(os.path.dirname(out.inputFiles()[0]), "..", "plans")
+    costs = {r.planId: r.planCost for r in spark.read.parquet(written).collect() if r.planId > 12}
+    n = 12
+    for rid, at, body, o in sorted(all_requests(d, "/membership-plan/add-plan"), key=lambda r: r[0]):
+        if isinstance(o, dict) and plan(rid, o) == "ok":
+            n += 1
+            assert costs[n] == Decimal(str(o["planCost"]).strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
