@@ -11,13 +11,27 @@ from classbook.operators.ordering import allocate_ids, max_id
 from classbook.schemas import DUPLICATE, INVALID, NOT_FOUND, OK
 
 
+@dataclass
+class Edits:
+    """Accepted column edits of one table: ``rows`` holds ``key``, request_id and the edited ``columns``."""
+
+    key: str
+    rows: DataFrame
+    columns: list[str]
+
+
 @dataclass
 class ChangeResult:
-    """New tables by name and the outcome of every request."""
+    """New tables by name, the outcome of every request, side outputs, and the edits behind overwritten tables.
+
+    ``edits`` lets a caller that applies several routes merge their edits of
+    one table by request order (see ``merge_edits``) instead of chaining them.
+    """
 
     tables: dict[str, DataFrame]
     outcomes: DataFrame
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    edits: dict[str, Edits] = field(default_factory=dict)
 
 
 def status_of(*checks: tuple[Column, str]) -> Column:
@@ -80,6 +94,45 @@ def overwrite(table: DataFrame, key: str, changes: DataFrame, cols: list[str]) -
     return j.select(*out)
 
 
+def merge_edits(table: DataFrame, edits: list[Edits]) -> DataFrame:
+    """Apply edits of several routes to ``table``: per row and column the latest request wins.
+
+    The edits are stacked with a "set" flag per column and reduced per key with
+    ``max_by`` ordered by request_id, which aggregates partially before the
+    shuffle; the result replaces exactly the columns some request set.
+    """
+    key = edits[0].key
+    columns = []
+    for e in edits:
+        columns += [c for c in e.columns if c not in columns]
+    parts = []
+    for e in edits:
+        sel = [F.col(key), F.col("request_id")]
+        for c in columns:
+            dtype = table.schema[c].dataType
+            if c in e.columns:
+                sel += [F.col(c).cast(dtype).alias(c), F.lit(True).alias(f"_set_{c}")]
+            else:
+                sel += [F.lit(None).cast(dtype).alias(c), F.lit(False).alias(f"_set_{c}")]
+        parts.append(e.rows.select(*sel))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    merged = stacked.groupBy(key).agg(
+        *[F.max_by(F.col(c), F.when(F.col(f"_set_{c}"), F.col("request_id"))).alias(f"_new_{c}") for c in columns],
+        *[F.max(F.col(f"_set_{c}")).alias(f"_set_{c}") for c in columns])
+    merged = merged.withColumnRenamed(key, "_ck").withColumn("_hit", F.lit(True))
+    j = table.join(merged, table[key] == merged["_ck"], "left")
+    out = []
+    for c in table.columns:
+        if c in columns:
+            out.append(F.when(F.coalesce(F.col(f"_set_{c}"), F.lit(False)), F.col(f"_new_{c}"))
+                       .otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out)
+
+
 def insert(table: DataFrame, rows: DataFrame) -> DataFrame:
     """``table`` plus ``rows`` cast to the table's schema (missing columns NULL)."""
     aligned = rows.select(*[
@@ -131,5 +184,5 @@ def empty_like(spark, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-__all__ = ["ChangeResult", "status_of", "with_status", "outcomes", "accepted", "latest_per_key", "first_per_key",
+__all__ = ["ChangeResult", "Edits", "merge_edits", "status_of", "with_status", "outcomes", "accepted", "latest_per_key", "first_per_key",
            "overwrite", "insert", "with_new_ids", "mark_existing", "delete_rows", "replace_children", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
+from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -84,7 +84,8 @@ def update_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
         F.lit("API Event Update").alias("updatedBy"),
         F.col("receivedAt").alias("updatedOn"))
     last = latest_per_key(edits, "eventId", EDIT_COLUMNS)
-    return ChangeResult({"class_types": overwrite(class_types, "eventId", last, EDIT_COLUMNS)}, outcomes(j))
+    return ChangeResult({"class_types": overwrite(class_types, "eventId", last, EDIT_COLUMNS)}, outcomes(j),
+                        edits={"class_types": Edits("eventId", edits, EDIT_COLUMNS)})
 
 
 def deactivate_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
@@ -98,4 +99,5 @@ def deactivate_events(class_types: DataFrame, requests: DataFrame) -> ChangeResu
                             F.col("receivedAt").alias("updatedOn"))
     cols = ["isActive", "updatedBy", "updatedOn"]
     last = latest_per_key(ok, "eventId", cols)
-    return ChangeResult({"class_types": overwrite(class_types, "eventId", last, cols)}, outcomes(j))
+    return ChangeResult({"class_types": overwrite(class_types, "eventId", last, cols)}, outcomes(j),
+                        edits={"class_types": Edits("eventId", ok, cols)})

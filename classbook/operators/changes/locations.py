@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.functions.text import js_trim
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
+from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -43,4 +43,5 @@ def update_locations(locations: DataFrame, requests: DataFrame) -> ChangeResult:
                                P.as_bool(v, "isActive").alias("isActive"),
                                F.lit("API Location Update").alias("updatedBy"))
     last = latest_per_key(edits, "locationId", EDIT_COLUMNS)
-    return ChangeResult({"locations": overwrite(locations, "locationId", last, EDIT_COLUMNS)}, outcomes(j))
+    return ChangeResult({"locations": overwrite(locations, "locationId", last, EDIT_COLUMNS)}, outcomes(j),
+                        edits={"locations": Edits("locationId", edits, EDIT_COLUMNS)})

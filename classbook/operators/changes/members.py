@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.functions.calendar import utc_instant
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, insert, with_status,
+from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_FOUND, accepted, insert, with_status,
                                               latest_per_key, mark_existing, outcomes, overwrite,
                                               with_new_ids)
 
@@ -53,7 +53,8 @@ def update_members(members: DataFrame, requests: DataFrame) -> ChangeResult:
                                F.when(P.kind_of(P.field(v, "isActive")) == "BOOLEAN",
                                       P.as_bool(v, "isActive")).alias("isActive"))
     last = latest_per_key(edits, "memberId", cols)
-    return ChangeResult({"members": overwrite(members, "memberId", last, cols)}, outcomes(j))
+    return ChangeResult({"members": overwrite(members, "memberId", last, cols)}, outcomes(j),
+                        edits={"members": Edits("memberId", edits, cols)})
 
 
 def enroll_members(members: DataFrame, member_accounts: DataFrame, requests: DataFrame) -> ChangeResult:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.functions.calendar import utc_date
 from classbook.functions.clock import end_time, parse_clock, parse_stored_clock
-from classbook.operators.changes.base import (ChangeResult, INVALID, NOT_FOUND, accepted, delete_rows,
+from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_FOUND, accepted, delete_rows,
                                               first_per_key, insert, latest_per_key, mark_existing, outcomes,
                                               overwrite, replace_children, with_new_ids, with_status)
 from classbook.operators.ordering import allocate_ids, max_id
@@ -114,7 +114,7 @@ def update_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, loc
     new_slots = _new_slots(last, locations, _slot_id_floor(slots, staff))
     return ChangeResult({"schedule_entries": new_entries,
                          "schedule_locations": replace_children(slots, last, new_slots, "scheduleMainId")},
-                        outcomes(j))
+                        outcomes(j), edits={"schedule_entries": Edits("scheduleMainId", edits, RESCHEDULE_COLUMNS)})
 
 
 def delete_schedules(entries: DataFrame, slots: DataFrame, requests: DataFrame) -> ChangeResult:

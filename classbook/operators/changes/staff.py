@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.functions.payload import skill_names
 from classbook.functions.text import fold
-from classbook.operators.changes.base import (ChangeResult, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
+from classbook.operators.changes.base import (ChangeResult, Edits, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
                                               latest_per_key, mark_existing, outcomes, overwrite, replace_children,
                                               with_new_ids, with_status)
 from classbook.operators.ordering import allocate_ids, max_id
@@ -29,7 +29,8 @@ def deactivate_users(users: DataFrame, requests: DataFrame) -> ChangeResult:
     hits = accepted(j).select(F.col("_uid").alias("userId"), F.lit(-1).alias("isActive"),
                               F.lit("API User Delete").alias("updatedBy"), "request_id")
     last = latest_per_key(hits, "userId", ["isActive", "updatedBy"])
-    return ChangeResult({"users": overwrite(users, "userId", last, ["isActive", "updatedBy"])}, outcomes(j))
+    return ChangeResult({"users": overwrite(users, "userId", last, ["isActive", "updatedBy"])}, outcomes(j),
+                        edits={"users": Edits("userId", hits, ["isActive", "updatedBy"])})
 
 
 def set_password_hashes(accounts: DataFrame, users: DataFrame, requests: DataFrame) -> ChangeResult:
@@ -42,7 +43,8 @@ def set_password_hashes(accounts: DataFrame, users: DataFrame, requests: DataFra
     edits = accepted(j).select("request_id", "userId", F.col("_hash").alias("password"),
                                F.lit("API Password Update").alias("updatedBy"))
     last = latest_per_key(edits, "userId", ["password", "updatedBy"])
-    return ChangeResult({"users": overwrite(users, "userId", last, ["password", "updatedBy"])}, outcomes(j))
+    return ChangeResult({"users": overwrite(users, "userId", last, ["password", "updatedBy"])}, outcomes(j),
+                        edits={"users": Edits("userId", edits, ["password", "updatedBy"])})
 
 
 def blank_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -185,7 +187,8 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
                                  "userId")
     instructors = edits.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("userId")
     new_profiles = insert(profiles, blank_profiles(instructors, profiles))
-    return ChangeResult({"users": new_users, "user_roles": new_roles, "profiles": new_profiles}, outcomes(j))
+    return ChangeResult({"users": new_users, "user_roles": new_roles, "profiles": new_profiles}, outcomes(j),
+                        edits={"users": Edits("userId", edits, UPDATE_COLUMNS)})
 
 
 def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame) -> ChangeResult:

@@ -1,12 +1,22 @@
 """A day's change requests of every route applied to every table.
 
-Routes are applied one after another, each to the tables the previous ones
-left, in an order that puts creations before edits and edits before
-deletions; within a route requests apply in request order (latest wins per
-key). The run writes the new tables, the outcomes of all requests with their
-route, the day's log lines and a quarantine of bodies that are not JSON objects.
-Only tables that some request changed are written; a manifest names the
-current location of every table, so unchanged tables are never copied.
+The day is applied in three phases:
+
+1. Inserts (accounts, studios, users, class types, classes, members,
+   check-ins, catalogue entries), so later requests can name what was created.
+2. Edits. Every edit route is judged against the tables after phase 1; their
+   accepted column edits are then merged per table so that for each row and
+   column the latest request wins, whichever route sent it (an edit after a
+   deactivation re-activates, a deactivation after an edit deactivates).
+   Child rows that an edit replaces (a user's roles, a class's location rows)
+   are replaced route by route.
+3. Requests that depend on the edited tables: profile updates, instructor
+   assignments, deletions of classes, and role reordering.
+
+Within a route requests apply in request order. The run writes the tables it
+changed, a manifest naming the current location of every table (unchanged
+tables are never copied), the outcomes of all requests with their route, the
+day's log lines and a quarantine of bodies that are not JSON objects.
 """
 
 from __future__ import annotations
@@ -20,6 +30,7 @@ from pyspark.sql import functions as F
 from classbook.functions import payload as P
 from classbook.operators import staff as read_staff
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
+from classbook.operators.changes.base import merge_edits
 from classbook.plans.change_jobs import ROUTES
 from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
 from classbook.session import prepare_session, work_dir
@@ -27,10 +38,11 @@ from classbook.sources.logs import LEVELS, LOGGER_ROUTE, log_lines
 from classbook.sources.requests import quarantine_bodies, requests_for
 from classbook.sources.tables import read_tables
 
-ORDER = ["register_accounts", "add_locations", "update_locations", "add_users", "update_users", "update_profiles",
-         "set_password_hashes", "deactivate_users", "add_events", "update_events", "deactivate_events",
-         "add_schedules", "update_schedules", "upsert_assignments", "delete_schedules", "enroll_members",
-         "update_members", "record_attendance", "add_skills", "add_plans", "append_roles"]
+INSERTS = ["register_accounts", "add_locations", "add_users", "add_events", "add_schedules", "enroll_members",
+           "record_attendance", "add_skills", "add_plans", "append_roles"]
+EDITS = ["update_locations", "update_users", "set_password_hashes", "deactivate_users", "update_events",
+         "deactivate_events", "update_schedules", "update_members"]
+AFTER_EDITS = ["update_profiles", "upsert_assignments", "delete_schedules"]
 
 
 def busiest_day(api_requests: DataFrame) -> dt.date:
@@ -39,6 +51,55 @@ def busiest_day(api_requests: DataFrame) -> dt.date:
     return per_day.orderBy(F.col("n").desc(), F.col("d").asc()).first()["d"]
 
 
+def _apply(job: str, t: dict, reqs: DataFrame):
+    """One route's change on the current tables."""
+    if job == "register_accounts":
+        return staff.register_accounts(t["accounts"], t["users"], t["user_roles"], reqs)
+    if job == "add_locations":
+        return locations.add_locations(t["locations"], reqs)
+    if job == "update_locations":
+        return locations.update_locations(t["locations"], reqs)
+    if job == "add_users":
+        return staff.add_users(t["accounts"], t["users"], t["user_roles"], t["profiles"], reqs)
+    if job == "update_users":
+        return staff.update_users(t["users"], t["user_roles"], t["profiles"], reqs)
+    if job == "update_profiles":
+        return staff.update_profiles(t["profiles"], t["skills"], reqs)
+    if job == "set_password_hashes":
+        return staff.set_password_hashes(t["accounts"], t["users"], read_staff.password_fields(reqs))
+    if job == "deactivate_users":
+        return staff.deactivate_users(t["users"], reqs)
+    if job == "add_events":
+        return events.add_events(t["class_types"], reqs)
+    if job == "update_events":
+        return events.update_events(t["class_types"], reqs)
+    if job == "deactivate_events":
+        return events.deactivate_events(t["class_types"], reqs)
+    if job == "add_schedules":
+        return schedule.add_schedules(t["schedule_entries"], t["schedule_locations"], t["schedule_staff"],
+                                      t["locations"], reqs)
+    if job == "update_schedules":
+        return schedule.update_schedules(t["schedule_entries"], t["schedule_locations"], t["schedule_staff"],
+                                         t["locations"], reqs)
+    if job == "upsert_assignments":
+        return schedule.upsert_assignments(t["schedule_staff"], reqs)
+    if job == "delete_schedules":
+        return schedule.delete_schedules(t["schedule_entries"], t["schedule_locations"], reqs)
+    if job == "enroll_members":
+        return members.enroll_members(t["members"], t["member_accounts"], reqs)
+    if job == "update_members":
+        return members.update_members(t["members"], reqs)
+    if job == "record_attendance":
+        return members.record_attendance(t["check_ins"], reqs)
+    if job == "add_skills":
+        return catalogue.add_skills(t["skills"], reqs)
+    if job == "add_plans":
+        return catalogue.add_plans(t["plans"], reqs)
+    if job == "append_roles":
+        return catalogue.append_roles(t["roles"], reqs)
+    raise ValueError(f"unknown change {job}")
+
+
 def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=None) -> DataFrame:
     """Apply the requests received on ``day`` (default: the busiest day) and write every output under ``out_dir``.
 
@@ -56,68 +117,38 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     t["plans"] = catalogue.starting_plans(spark)
     t["roles"] = catalogue.starting_roles(spark)
     t["member_accounts"] = spark.createDataFrame([], MEMBER_ACCOUNT_DDL)
-    appended = None
-    changed = set()
-    outboxes = []
-    results = []
     present = {r.route for r in todays.groupBy("route").count().collect()}
-    for job in ORDER:
-        if ROUTES[job] not in present:
-            continue
-        reqs = requests_for(todays, ROUTES[job])
-        if job == "register_accounts":
-            res = staff.register_accounts(t["accounts"], t["users"], t["user_roles"], reqs)
-        elif job == "add_locations":
-            res = locations.add_locations(t["locations"], reqs)
-        elif job == "update_locations":
-            res = locations.update_locations(t["locations"], reqs)
-        elif job == "add_users":
-            res = staff.add_users(t["accounts"], t["users"], t["user_roles"], t["profiles"], reqs)
-        elif job == "update_users":
-            res = staff.update_users(t["users"], t["user_roles"], t["profiles"], reqs)
-        elif job == "update_profiles":
-            res = staff.update_profiles(t["profiles"], t["skills"], reqs)
-        elif job == "set_password_hashes":
-            res = staff.set_password_hashes(t["accounts"], t["users"], read_staff.password_fields(reqs))
-        elif job == "deactivate_users":
-            res = staff.deactivate_users(t["users"], reqs)
-        elif job == "add_events":
-            res = events.add_events(t["class_types"], reqs)
-        elif job == "update_events":
-            res = events.update_events(t["class_types"], reqs)
-        elif job == "deactivate_events":
-            res = events.deactivate_events(t["class_types"], reqs)
-        elif job == "add_schedules":
-            res = schedule.add_schedules(t["schedule_entries"], t["schedule_locations"], t["schedule_staff"],
-                                         t["locations"], reqs)
-        elif job == "update_schedules":
-            res = schedule.update_schedules(t["schedule_entries"], t["schedule_locations"], t["schedule_staff"],
-                                            t["locations"], reqs)
-        elif job == "upsert_assignments":
-            res = schedule.upsert_assignments(t["schedule_staff"], reqs)
-        elif job == "delete_schedules":
-            res = schedule.delete_schedules(t["schedule_entries"], t["schedule_locations"], reqs)
-        elif job == "enroll_members":
-            res = members.enroll_members(t["members"], t["member_accounts"], reqs)
-        elif job == "update_members":
-            res = members.update_members(t["members"], reqs)
-        elif job == "record_attendance":
-            res = members.record_attendance(t["check_ins"], reqs)
-        elif job == "add_skills":
-            res = catalogue.add_skills(t["skills"], reqs)
-        elif job == "add_plans":
-            res = catalogue.add_plans(t["plans"], reqs)
-        else:
-            res = catalogue.append_roles(t["roles"], reqs)
+    changed, outboxes, results, pending = set(), [], [], {}
+    appended = None
+
+    def run(job: str, defer_edits: bool) -> None:
+        nonlocal appended
+        res = _apply(job, t, requests_for(todays, ROUTES[job]))
         for name, df in res.tables.items():
             if name == "check_ins_appended":
                 appended = df
+            elif defer_edits and name in res.edits:
+                pending.setdefault(name, []).append(res.edits[name])
             else:
-                changed.add(name)
                 # Cut the lineage so later routes build on materialised tables.
                 t[name] = df.checkpoint(eager=True)
+                changed.add(name)
         outboxes.extend(d for k, d in res.extras.items() if k == "outbox")
         results.append(res.outcomes.withColumn("route", F.lit(ROUTES[job])))
+
+    for job in INSERTS:
+        if ROUTES[job] in present:
+            run(job, defer_edits=False)
+    for job in EDITS:
+        if ROUTES[job] in present:
+            run(job, defer_edits=True)
+    for name, edits in pending.items():
+        t[name] = merge_edits(t[name], edits).checkpoint(eager=True)
+        changed.add(name)
+    for job in AFTER_EDITS:
+        if ROUTES[job] in present:
+            run(job, defer_edits=False)
+
     moves_reqs = requests_for(todays, ROUTES["move_rank_sequence"])
     if ROUTES["move_rank_sequence"] in present:
         t["roles"] = catalogue.move_rank_sequence(t["roles"], catalogue.role_moves(moves_reqs))
@@ -132,6 +163,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     results.append(logs.select(
         "request_id", F.when(F.col("is_object") & level.isin(*LEVELS), F.lit(OK)).otherwise(F.lit(INVALID))
         .alias("status"), F.lit(None).cast("bigint").alias("new_id"), F.lit(LOGGER_ROUTE).alias("route")))
+
     # Only changed tables are written; a manifest says where each table's current version lives.
     locations_now = []
     for name, df in t.items():
@@ -146,11 +178,11 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
         "errorifexists").option("ignoreNullFields", "false").json(os.path.join(out_dir, "manifest"))
     if appended is not None:
         appended.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", "check_ins_appended"))
-    for i, box in enumerate(outboxes):
+    for box in outboxes:
         box.write.mode("append").parquet(os.path.join(out_dir, "outbox"))
     log_lines(todays).write.mode("errorifexists").parquet(os.path.join(out_dir, "log_lines"))
     quarantine_bodies(todays).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    all_outcomes = results[0]
+    all_outcomes = results[0] if results else None
     for r in results[1:]:
         all_outcomes = all_outcomes.unionByName(r)
     known = set(ROUTES.values()) | {LOGGER_ROUTE}

@@ -35,3 +35,18 @@ def test_batch_of_a_quiet_day_changes_nothing(spark, sf001):
     outcomes = apply_request_batch(spark, sf001, out_dir, "1990-01-01")
     assert outcomes.count() == 0
     assert not os.path.exists(os.path.join(out_dir, "tables"))
+
+
+def test_edits_of_different_routes_follow_request_order(spark):
+    from classbook.operators.changes.base import Edits, merge_edits
+
+    users = spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y"), (3, "c", 0, "z")],
+                                  "userId BIGINT, name STRING, isActive INT, updatedBy STRING")
+    update = spark.createDataFrame([(1, 10, "A", 1, "edit"), (2, 30, None, 1, "edit")],
+                                   "userId BIGINT, request_id BIGINT, name STRING, isActive INT, updatedBy STRING")
+    deactivate = spark.createDataFrame([(1, 20, -1, "delete"), (2, 25, -1, "delete")],
+                                       "userId BIGINT, request_id BIGINT, isActive INT, updatedBy STRING")
+    merged = merge_edits(users, [Edits("userId", update, ["name", "isActive", "updatedBy"]),
+                                 Edits("userId", deactivate, ["isActive", "updatedBy"])])
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [(1, "A", -1, "delete"), (2, None, 1, "edit"), (3, "c", 0, "z")]
