@@ -10,7 +10,7 @@ import pytest
 from classbook.plans import change_jobs
 from tests import bruteforce as B
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "odd", "sf0.1"]
 
 
 def table(d, name, cols="*"):
