@@ -16,7 +16,6 @@ from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_dup
                                        reset_link, resolve_accounts, validate_user_accounts)
 from classbook.schemas import Role
 
-OUTBOX_DDL = "userId BIGINT, recipient STRING, link STRING, subject STRING, body STRING"
 ACCOUNT_FIELDS = ["accountName", "accountPhone", "accountEmail", "accountAddress", "accountCity", "accountState",
                   "accountZip"]
 
@@ -60,7 +59,7 @@ def blank_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
 def _outbox(rows: DataFrame, base_url: str) -> DataFrame:
     """One welcome message per new user (the recipient may be NULL when no email was sent)."""
     link = reset_link(base_url, F.col("accountId"), F.col("userId"), F.col("accountCode"))
-    subject, body = outbox_message(F.col("email"), link, F.col("name"))
+    subject, body = outbox_message(link, F.col("name"))
     return rows.select(
         "userId", F.col("email").alias("recipient"), link.alias("link"), subject.alias("subject"),
         body.alias("body"))

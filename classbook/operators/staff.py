@@ -216,7 +216,7 @@ def reset_link(base_url: str, account_id, user_id, account_code):
                     F.lit("&userId="), user_id.cast("string"), F.lit("&accountCode="), account_code)
 
 
-def outbox_message(recipient, link, name=None):
+def outbox_message(link, name=None):
     """Subject and body of a password-set message; the body carries the link exactly."""
     greeting = F.lit("Hello,") if name is None else F.concat(F.lit("Hello "), F.coalesce(name, F.lit("")), F.lit(","))
     body = F.concat(greeting, F.lit("\n\nUse this link to set your password:\n"), link,
@@ -229,7 +229,7 @@ def welcome_outbox(accounts: DataFrame, users: DataFrame, base_url: str = DEFAUL
     flagged = users.where((F.col("resetPassword") == F.lit(True)) & F.col("email").isNotNull())
     rows = flagged.join(accounts.select("accountId", "accountCode"), "accountId")
     link = reset_link(base_url, F.col("accountId"), F.col("userId"), F.col("accountCode"))
-    subject, body = outbox_message(F.col("email"), link, F.col("name"))
+    subject, body = outbox_message(link, F.col("name"))
     return rows.select("userId", F.col("email").alias("recipient"), link.alias("link"),
                        subject.alias("subject"), body.alias("body"))
 
