@@ -18,10 +18,10 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
-def main_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+def main_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF, account_id=None) -> DataFrame:
     prepare_session(spark)
     return sched.main_schedule(_t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
-                               _t(spark, tables_dir, "schedule_locations"), as_of)
+                               _t(spark, tables_dir, "schedule_locations"), as_of, account_id)
 
 
 def publish_weekly_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:

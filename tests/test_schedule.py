@@ -71,3 +71,9 @@ def test_week_filter_reaches_scan(spark, sf001):
     df = schedule_jobs.current_week_entries_job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "selectedDate" in plan.split("PushedFilters")[1]
+
+
+def test_main_schedule_for_one_tenant(spark, sf001):
+    everyone = schedule_jobs.main_schedule_job(spark, sf001)
+    one = schedule_jobs.main_schedule_job(spark, sf001, account_id=2)
+    assert one.count() == everyone.where(F.col("accountId") == 2).count() > 0
