@@ -44,6 +44,32 @@ EDITS = ["update_locations", "update_users", "set_password_hashes", "deactivate_
          "deactivate_events", "update_schedules", "update_members"]
 AFTER_EDITS = ["update_profiles", "upsert_assignments", "delete_schedules"]
 
+# The tables each route reads; a changed table is materialised only when a later route reads it.
+READS = {
+    "register_accounts": {"accounts", "users", "user_roles"},
+    "add_locations": {"locations"},
+    "update_locations": {"locations"},
+    "add_users": {"accounts", "users", "user_roles", "profiles"},
+    "update_users": {"users", "user_roles", "profiles"},
+    "update_profiles": {"profiles", "skills"},
+    "set_password_hashes": {"accounts", "users"},
+    "deactivate_users": {"users"},
+    "add_events": {"class_types"},
+    "update_events": {"class_types"},
+    "deactivate_events": {"class_types"},
+    "add_schedules": {"schedule_entries", "schedule_locations", "schedule_staff", "locations"},
+    "update_schedules": {"schedule_entries", "schedule_locations", "schedule_staff", "locations"},
+    "upsert_assignments": {"schedule_staff"},
+    "delete_schedules": {"schedule_entries", "schedule_locations"},
+    "enroll_members": {"members", "member_accounts"},
+    "update_members": {"members"},
+    "record_attendance": {"check_ins"},
+    "add_skills": {"skills"},
+    "add_plans": {"plans"},
+    "append_roles": {"roles"},
+    "move_rank_sequence": {"roles"},
+}
+
 
 def busiest_day(api_requests: DataFrame) -> dt.date:
     """The UTC date with the most requests (the earliest such date on a tie); one small aggregate."""
@@ -120,6 +146,13 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     present = {r.route for r in todays.groupBy("route").count().collect()}
     changed, outboxes, results, pending = set(), [], [], {}
     appended = None
+    plan = [job for job in INSERTS + EDITS + AFTER_EDITS + ["move_rank_sequence"] if ROUTES[job] in present]
+
+    def keep(name: str, df: DataFrame, after: str) -> None:
+        # Materialise (cutting the lineage) only a table that a later route of the day reads.
+        later = plan[plan.index(after) + 1:] if after in plan else []
+        t[name] = df.checkpoint(eager=True) if any(name in READS[j] for j in later) else df
+        changed.add(name)
 
     def run(job: str, defer_edits: bool) -> None:
         nonlocal appended
@@ -130,9 +163,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
             elif defer_edits and name in res.edits:
                 pending.setdefault(name, []).append(res.edits[name])
             else:
-                # Cut the lineage so later routes build on materialised tables.
-                t[name] = df.checkpoint(eager=True)
-                changed.add(name)
+                keep(name, df, job)
         outboxes.extend(d for k, d in res.extras.items() if k == "outbox")
         results.append(res.outcomes.withColumn("route", F.lit(ROUTES[job])))
 
@@ -142,9 +173,9 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     for job in EDITS:
         if ROUTES[job] in present:
             run(job, defer_edits=True)
+    last_edit = [j for j in plan if j in EDITS]
     for name, edits in pending.items():
-        t[name] = merge_edits(t[name], edits).checkpoint(eager=True)
-        changed.add(name)
+        keep(name, merge_edits(t[name], edits), last_edit[-1])
     for job in AFTER_EDITS:
         if ROUTES[job] in present:
             run(job, defer_edits=False)
