@@ -337,3 +337,10 @@ def test_add_plans_and_skills_at_larger_scale(spark, data_root, scale):
         if isinstance(o, dict) and plan(rid, o) == "ok":
             n += 1
             assert costs[n] == Decimal(str(o["planCost"]).strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_append_roles_outcomes(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    want = simulate(all_requests(d, "/role/add-role"), lambda rid, o: "ok", 6)
+    assert outcome_rows(change_jobs.append_roles_job(spark, d)) == want
