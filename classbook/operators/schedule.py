@@ -83,8 +83,6 @@ def location_class_schedule(accounts: DataFrame, class_types: DataFrame, entries
     Distinct (entry, slot, primary, alternate) combinations are taken before the
     projection, so a slot with two different assignments shows twice.
     """
-    days = F.broadcast(entries.sparkSession.createDataFrame(
-        list(enumerate(DAY_NAMES)), "dayNumber INT, dayValue STRING"))
     tenant = accounts.where(F.col("accountId") == F.lit(account_id)).select("accountId").distinct()
     e = entries.where((F.col("accountId") == F.lit(account_id)) & F.col("day").between(0, 6))
     classes = scheduled_classes(class_types, e, as_of).join(tenant, "accountId", "left_semi")
@@ -94,9 +92,9 @@ def location_class_schedule(accounts: DataFrame, class_types: DataFrame, entries
               .select("scheduleMainId", "scheduleLocationId", "profileId", "altProfileId",
                       "eventId", "eventName", "eventDescription", "day", "startTime", "endTime")
               .distinct())
-    out = combos.join(days, F.col("day") == F.col("dayNumber"))
-    return out.orderBy("day").select(
-        "eventId", "eventName", "eventDescription", "dayValue",
+    day_name = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("day") + 1)
+    return combos.orderBy("day").select(
+        "eventId", "eventName", "eventDescription", day_name.alias("dayValue"),
         format_clock(F.col("startTime")).alias("startTime"),
         format_clock(F.col("endTime")).alias("endTime"))
 

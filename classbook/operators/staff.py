@@ -1,6 +1,6 @@
 """Staff reads: rosters, role lists, directories and account checks.
 
-Role names come from the fixed role list. Rosters need "one name per joined
+Role names come from the fixed role list, looked up inside expressions. Rosters need "one name per joined
 row", which in a join-then-group plan multiplies each user's role rows by the
 user's profile rows. Here each child table is aggregated by user first and the
 repetition is rebuilt with ``array_repeat``, so no user's roles are ever
@@ -9,7 +9,7 @@ multiplied out across a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
@@ -21,16 +21,18 @@ USER_COLUMNS = ["userId", "accountId", "name", "email", "phone", "phone2", "addr
 PROFILE_TEXT = ["description", "skills", "url"]
 
 
-def roles_table(spark: SparkSession) -> DataFrame:
-    """The six fixed roles (roleId, roleName); small and fixed, so always broadcast."""
-    return F.broadcast(spark.createDataFrame(sorted(ROLE_NAMES.items()), "roleId BIGINT, roleName STRING"))
+def role_name(role_id):
+    """The name of a fixed role id; NULL for any other id."""
+    names = F.create_map(*[x for rid, name in sorted(ROLE_NAMES.items()) for x in (F.lit(rid), F.lit(name))])
+    return F.try_element_at(names, role_id.cast("bigint"))
 
 
 def _named_roles(user_roles: DataFrame, drop_super_admin: bool) -> DataFrame:
     ur = user_roles
     if drop_super_admin:
         ur = ur.where(F.col("roleId") != F.lit(int(Role.SUPER_ADMIN)))
-    return ur.join(roles_table(user_roles.sparkSession), "roleId")
+    named = ur.withColumn("roleName", role_name(F.col("roleId")))
+    return named.where(F.col("roleName").isNotNull())
 
 
 def _role_lists(user_roles: DataFrame, drop_super_admin: bool) -> DataFrame:
