@@ -15,7 +15,7 @@ DAY_SECONDS = 86400
 
 
 def _int_part(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]+$"), text.cast("int"))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
 def parse_clock(text: Column) -> Column:
@@ -29,12 +29,13 @@ def parse_clock(text: Column) -> Column:
     hours = (F.when((suffix == "PM") & (hours < 12), hours + 12)
              .when((suffix == "AM") & (hours == 12), F.lit(0))
              .otherwise(hours))
-    return (hours * 3600 + minutes * 60).cast("int")
+    return (hours * 3600 + minutes * 60).try_cast("int")
 
 
 def end_time(start: Column, minutes: Column) -> Column:
     """Start plus a duration in minutes, wrapping at midnight with no day carry."""
-    return F.pmod(start + F.lit(60) * minutes, F.lit(DAY_SECONDS)).cast("int")
+    total = F.try_add(start.cast("bigint"), F.try_multiply(F.lit(60).cast("bigint"), minutes.cast("bigint")))
+    return F.pmod(total, F.lit(DAY_SECONDS).cast("bigint")).cast("int")
 
 
 def _two(n: Column) -> Column:

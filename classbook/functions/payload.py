@@ -96,7 +96,8 @@ def as_id(v: Column, name: str) -> Column:
 
 
 def as_int(v: Column, name: str) -> Column:
-    return as_id(v, name).cast("int")
+    """An integer field as INT; NULL when it does not fit."""
+    return try_cast(as_id(v, name), "int")
 
 
 def truthy(v: Column, name: str, if_empty: bool | None = None, if_absent: bool = False) -> Column:

@@ -34,7 +34,7 @@ def _printed(body: Column, v: Column, name: str, quote_text: bool) -> Column:
     whole = (k == "DOUBLE") & (F.abs(number) < F.lit(1e21)) & (number == F.floor(number))
     return (F.when(f.isNull(), F.lit("undefined"))
             .when(k == "VOID", F.lit("null"))
-            .when(whole, number.cast("bigint").cast("string"))
+            .when(whole, number.cast("decimal(38,0)").cast("string"))
             .when(k == "STRING", F.to_json(f) if quote_text else text)
             .when(k.startswith("OBJECT") | k.startswith("ARRAY"), nested)
             .otherwise(F.to_json(f)))

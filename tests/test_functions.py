@@ -120,3 +120,14 @@ def test_null_tokens(spark):
     got = [r[0] for r in one_col(spark, ["null", "NULL", "", "Null", "77", None]).select(P.null_token(F.col("x")))
            .collect()]
     assert got == [None, None, None, "Null", "77", None]
+
+
+def test_oversized_values_give_null_not_errors(spark):
+    texts = ["99999999999999:00 PM", "1:99999999999999", "2147483647:00"]
+    got = [r[0] for r in one_col(spark, texts).select(parse_clock(F.col("x"))).collect()]
+    assert got == [None, None, None]
+    df = spark.createDataFrame([(3600, 2 ** 40), (None, 5)], "s INT, m BIGINT")
+    assert [r[0] for r in df.select(end_time(F.col("s"), F.col("m"))).collect()] == [(3600 + 60 * 2 ** 40) % 86400,
+                                                                                       None]
+    big = bodies(spark, [{"d": 2 ** 40}, {"d": "99999999999999999999"}, {"d": 3}])
+    assert [r[0] for r in big.select(P.as_int(F.col("v"), "d")).collect()] == [None, None, 3]

@@ -34,6 +34,7 @@ def test_log_levels_and_line_format(spark):
         '{"message": "x"}',
         '{"level": "info", "message": {"b": 1, "a": [1, 2]}, "error": "boom"}',
         '{"level": "warn", "message": "n", "error": 1e2}',
+        '{"level": "warn", "message": "n", "error": 1e20}',
         "not json",
     ]
     got = sorted((r.request_id, r.sink, r.line) for r in log_lines(log_requests(spark, bodies)).collect())
@@ -45,6 +46,7 @@ def test_log_levels_and_line_format(spark):
         (3, "combined", f"{stamp} [info]: 42: null"),
         (8, "combined", f'{stamp} [info]: {{"b":1,"a":[1,2]}}: "boom"'),
         (9, "combined", f"{stamp} [warn]: n: 100"),
+        (10, "combined", f"{stamp} [warn]: n: 100000000000000000000"),
     ]
 
 
