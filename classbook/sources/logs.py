@@ -31,7 +31,7 @@ def _printed(body: Column, v: Column, name: str, quote_text: bool) -> Column:
     text = F.variant_get(f, "$", "string")
     number = F.try_variant_get(f, "$", "double")
     # The client language prints a whole double such as 1e2 as 100.
-    whole = (k == "DOUBLE") & (F.abs(number) < F.lit(1e21)) & (number == F.floor(number))
+    whole = (k == "DOUBLE") & (F.abs(number) < F.lit(1e21)) & ((number % 1) == 0)
     return (F.when(f.isNull(), F.lit("undefined"))
             .when(k == "VOID", F.lit("null"))
             .when(whole, number.cast("decimal(38,0)").cast("string"))
