@@ -29,7 +29,9 @@ def parse_clock(text: Column) -> Column:
     hours = (F.when((suffix == "PM") & (hours < 12), hours + 12)
              .when((suffix == "AM") & (hours == 12), F.lit(0))
              .otherwise(hours))
-    return (hours * 3600 + minutes * 60).try_cast("int")
+    seconds = F.try_add(F.try_multiply(hours, F.lit(3600).cast("bigint")),
+                        F.try_multiply(minutes, F.lit(60).cast("bigint")))
+    return seconds.try_cast("int")
 
 
 def end_time(start: Column, minutes: Column) -> Column:

@@ -123,9 +123,10 @@ def test_null_tokens(spark):
 
 
 def test_oversized_values_give_null_not_errors(spark):
-    texts = ["99999999999999:00 PM", "1:99999999999999", "2147483647:00"]
+    texts = ["99999999999999:00 PM", "1:99999999999999", "2147483647:00", "9999999999999999:00",
+             "99999999999999999999:00"]
     got = [r[0] for r in one_col(spark, texts).select(parse_clock(F.col("x"))).collect()]
-    assert got == [None, None, None]
+    assert got == [None, None, None, None, None]
     df = spark.createDataFrame([(3600, 2 ** 40), (None, 5)], "s INT, m BIGINT")
     assert [r[0] for r in df.select(end_time(F.col("s"), F.col("m"))).collect()] == [(3600 + 60 * 2 ** 40) % 86400,
                                                                                        None]
