@@ -113,7 +113,7 @@ def next_class(class_types: DataFrame, entries: DataFrame, slots: DataFrame,
     as_of_col = F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     as_of_dow = (ts.date().weekday() + 1) % 7
     e = entries.join(_active_classes(class_types).select("eventId", "eventName"), "eventId")
-    ahead = F.pmod(F.col("day") - F.lit(as_of_dow), F.lit(7))
+    ahead = F.pmod(F.col("day").cast("bigint") - F.lit(as_of_dow), F.lit(7)).cast("int")
     repeat_start = F.timestamp_seconds(
         F.unix_seconds(F.date_add(day0, ahead).cast("timestamp")) + F.col("startTime"))
     repeat_start = F.when(repeat_start < as_of_col, repeat_start + F.expr("INTERVAL 7 DAYS")).otherwise(repeat_start)
