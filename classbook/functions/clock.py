@@ -62,6 +62,7 @@ def parse_stored_clock(text: Column) -> Column:
     """'HH:MM' or 'HH:MM:SS' as seconds since midnight, taken as given; NULL otherwise."""
     ok = text.rlike(r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
     fields = F.split(text, ":")
-    secs = F.coalesce(F.try_element_at(fields, F.lit(3)).cast("int"), F.lit(0))
-    value = F.element_at(fields, 1).cast("int") * 3600 + F.element_at(fields, 2).cast("int") * 60 + secs
+    secs = F.coalesce(F.try_element_at(fields, F.lit(3)).try_cast("int"), F.lit(0))
+    value = (F.try_element_at(fields, F.lit(1)).try_cast("int") * 3600
+             + F.try_element_at(fields, F.lit(2)).try_cast("int") * 60 + secs)
     return F.when(ok, value.cast("int"))

@@ -92,7 +92,7 @@ def location_class_schedule(accounts: DataFrame, class_types: DataFrame, entries
               .select("scheduleMainId", "scheduleLocationId", "profileId", "altProfileId",
                       "eventId", "eventName", "eventDescription", "day", "startTime", "endTime")
               .distinct())
-    day_name = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("day") + 1)
+    day_name = F.try_element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("day") + 1)
     return combos.orderBy("day").select(
         "eventId", "eventName", "eventDescription", day_name.alias("dayValue"),
         format_clock(F.col("startTime")).alias("startTime"),
