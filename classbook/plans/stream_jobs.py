@@ -18,11 +18,23 @@ def _place(spark: SparkSession, job: str, tables_dir: str) -> str:
     return os.path.join(output_dir(spark, job), tag)
 
 
+def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
+    """(folder, file name filter) to stream a table from: its own folder, or its single file in ``tables_dir``."""
+    path = os.path.join(tables_dir, f"{table}.parquet")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{table}.parquet"
+
+
 def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     place = _place(spark, "attendance_stream", tables_dir)
-    q = stream_attendance(spark, tables_dir, os.path.join(place, "table"), os.path.join(place, "checkpoint"),
-                          file_glob="check_ins*.parquet")
+    source, file_glob = stream_source(spark, tables_dir, "check_ins")
+    q = stream_attendance(spark, source, os.path.join(place, "table"), os.path.join(place, "checkpoint"),
+                          file_glob=file_glob)
     q.awaitTermination()
     return read_attendance(spark, os.path.join(place, "table"))
 
@@ -30,7 +42,8 @@ def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     place = _place(spark, "log_stream", tables_dir)
-    for q in stream_logs(spark, tables_dir, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
-                         file_glob="api_requests*.parquet"):
+    source, file_glob = stream_source(spark, tables_dir, "api_requests")
+    for q in stream_logs(spark, source, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
+                         file_glob=file_glob):
         q.awaitTermination()
     return read_streamed_lines(spark, os.path.join(place, "sink"))

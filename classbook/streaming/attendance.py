@@ -42,5 +42,7 @@ def stream_attendance(spark: SparkSession, source_dir: str, sink_dir: str, check
 
 def read_attendance(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The attendance table written by ``stream_attendance`` (committed files only)."""
-    return spark.read.parquet(sink_dir).select("attendanceId", "memberId", "locationId", "eventId",
-                                               "attendanceDate", "attendanceMonth")
+    schema = "attendanceId BIGINT, memberId BIGINT, locationId BIGINT, eventId BIGINT, attendanceDate TIMESTAMP, " \
+             "attendanceMonth STRING"
+    return spark.read.schema(schema).parquet(sink_dir).select(
+        "attendanceId", "memberId", "locationId", "eventId", "attendanceDate", "attendanceMonth")

@@ -48,7 +48,8 @@ def stream_logs(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_
 
 
 def read_streamed_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(sink_dir, "rows")).select("request_id", "sink", "line")
+    return spark.read.schema("request_id BIGINT, line STRING, sink STRING").parquet(
+        os.path.join(sink_dir, "rows")).select("request_id", "sink", "line")
 
 
 def read_streamed_text(spark: SparkSession, sink_dir: str) -> DataFrame:
