@@ -3,7 +3,8 @@
 A body is parsed once into a VARIANT. A field is then read by its JSON kind,
 which keeps apart what typed parsing would merge: an absent field (SQL NULL),
 a JSON null (kind ``VOID``), text, numbers, booleans, arrays and objects.
-The readers mirror how the back end's JavaScript treats loose input.
+The readers follow JavaScript's loose-typing rules, which the API applies to
+request bodies.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ def leading_int(v: Column, name: str) -> Column:
 
 
 def leading_money(v: Column, name: str) -> Column:
-    """Price as the back end reads it: '' is 0, else the leading number, rounded half away from zero to cents."""
+    """A price read loosely: '' is 0, else the leading number, rounded half away from zero to cents."""
     f = field(v, name)
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")

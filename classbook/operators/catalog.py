@@ -28,8 +28,8 @@ def active_events(class_types: DataFrame, account_id=None) -> DataFrame:
 def rows_for_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``table`` whose ``on`` columns equal some row of ``keys``; each row once, columns unchanged.
 
-    The by-id lookups of the back end (studio, class type, member, plan, role,
-    skill) done for a whole DataFrame of keys at once: a semi join, so many
+    The by-id lookups (studio, class type, member, plan, role, skill) done for
+    a whole DataFrame of keys at once: a semi join, so many
     matching keys never repeat a row, and a missing key gives no row.
     """
     cond = None

@@ -12,7 +12,7 @@ from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_
 
 
 def add_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
-    """Create class types, reading loose flags, counts and prices as the back end does.
+    """Create class types, reading loose flags, counts and prices with the API's loose-typing rules.
 
     Counts and prices must have a numeric reading ('' is 0). ``isActive`` is true
     for '' but false when absent; counts and prices are kept when their flag is off.

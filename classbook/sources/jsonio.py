@@ -1,4 +1,4 @@
-"""JSON lines in and out, keeping NULL fields as the back end returns rows."""
+"""JSON lines in and out, keeping NULL fields as API responses carry them."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ LINE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{
 
 
 def _printed(body: Column, v: Column, name: str, quote_text: bool) -> Column:
-    """How the back end prints a body field: undefined when absent, null for JSON null, JSON text otherwise.
+    """How a body field is printed in a log line: undefined when absent, null for JSON null, JSON text otherwise.
 
     Text is printed as is (``quote_text`` False) or JSON-quoted. Objects and
     arrays keep their keys in body order, so they are taken from the raw body.

@@ -1,7 +1,7 @@
-"""Manifest of uploaded files: the stored name and the URL the back end gives each upload.
+"""Manifest of uploaded files: the stored name and the URL of each upload.
 
-The back end stores an upload as ``<epoch ms>-<original name>`` and links it
-as ``/uploads/<stored name>``. Here the millisecond stamp is the file's
+An upload is stored as ``<epoch ms>-<original name>`` and linked as
+``/uploads/<stored name>``. Here the millisecond stamp is the file's
 modification time, so the manifest can be rebuilt from the files themselves.
 Only file metadata is read; the content column is pruned from the scan.
 """
