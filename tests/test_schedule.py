@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.calendar import in_week, week_bounds, week_of_year
 from classbook.operators import schedule as sched
-from classbook.operators.sql import expected_sql
+from classbook.expected import expected_sql
 from classbook.plans import schedule_jobs
 from tests.oracle import assert_same
 
