@@ -69,7 +69,8 @@ def add_schedules(entries: DataFrame, slots: DataFrame, staff: DataFrame, locati
     r = (requests.withColumn("_event", event).withColumn("_start", start)
          .withColumn("_date", utc_date(P.as_text(v, "selectedDate"))))
     j = with_status(r, (F.col("_event").isNull() | F.col("_start").isNull() | F.col("_date").isNull(), INVALID))
-    ok = with_new_ids(accepted(j), entries, "scheduleMainId")
+    # Several outputs read the accepted rows and their new ids; materialise them once.
+    ok = with_new_ids(accepted(j), entries, "scheduleMainId").checkpoint(eager=True)
     rows = ok.select(
         F.col("new_id").alias("scheduleMainId"), P.as_id(v, "accountId").alias("accountId"),
         F.col("_event").alias("eventId"), P.as_int(v, "day").alias("day"), F.col("_start").alias("startTime"),

@@ -144,7 +144,8 @@ def add_users(accounts: DataFrame, users: DataFrame, user_roles: DataFrame, prof
                (~F.coalesce(F.col("_roles_ok"), F.lit(False)) | (F.coalesce(F.col("_hash"), F.lit("")) == ""),
                 INVALID),
                (F.col("_dup_old") | F.col("_later").isNotNull(), DUPLICATE))
-    ok = with_new_ids(accepted(j), users, "userId")
+    # Several outputs read the accepted rows and their new ids; materialise them once.
+    ok = with_new_ids(accepted(j), users, "userId").checkpoint(eager=True)
     user_rows = ok.select(F.col("new_id").alias("userId"), F.col("_acc").alias("accountId"),
                           *[P.as_js_string(v, c).alias(c) for c in USER_FIELDS],
                           F.col("_hash").alias("password"), P.as_js_string(v, "photoURL").alias("photoURL"),
