@@ -39,3 +39,11 @@ def test_rows_for_keys_is_a_semi_join(spark):
     keys = spark.createDataFrame([(1, 10), (1, 10), (2, 11), (None, 11), (2, 10)], "accountId BIGINT, eventId BIGINT")
     got = sorted(tuple(r) for r in rows_for_keys(table, keys, ["accountId", "eventId"]).collect())
     assert got == [(1, 10, "a"), (2, 10, "c")]
+
+
+def test_command_line_parameters():
+    from classbook.__main__ import _param
+
+    assert _param("as_of=2025-06-18") == ("as_of", "2025-06-18")
+    assert _param("account_id=7") == ("account_id", 7)
+    assert _param("active=false") == ("active", False)
