@@ -25,6 +25,7 @@ def _param(text: str) -> tuple[str, object]:
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run one job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m classbook", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")

@@ -49,6 +49,7 @@ def field(v: Column, name: str) -> Column:
 
 
 def present(v: Column, name: str) -> Column:
+    """True when the field is in the body, null or not."""
     return field(v, name).isNotNull()
 
 
@@ -208,7 +209,8 @@ def object_keys(body: Column, is_obj: Column) -> Column:
 def null_keys(body: Column, v: Column, is_obj: Column) -> Column:
     """The top-level keys whose value is JSON null, in body order."""
     def is_null(k):
-        path = F.concat(F.lit('$["'), F.replace(F.replace(k, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"]'))
+        escaped = F.replace(F.replace(k, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        path = F.concat(F.lit('$["'), escaped, F.lit('"]'))
         return F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False))
     return F.when(is_obj, F.filter(F.array_distinct(F.json_object_keys(body)), is_null))
 

@@ -56,6 +56,7 @@ def outcomes(checked: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The requests whose status is ok."""
     return checked.where(F.col("status") == F.lit(OK))
 
 
@@ -181,8 +182,10 @@ def replace_children(bridge: DataFrame, parents: DataFrame, rows: DataFrame, par
 
 
 def empty_like(spark, ddl: str) -> DataFrame:
+    """An empty DataFrame with the given DDL schema."""
     return spark.createDataFrame([], ddl)
 
 
-__all__ = ["ChangeResult", "Edits", "merge_edits", "status_of", "with_status", "outcomes", "accepted", "latest_per_key", "first_per_key",
-           "overwrite", "insert", "with_new_ids", "mark_existing", "delete_rows", "replace_children", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]
+__all__ = ["ChangeResult", "Edits", "merge_edits", "status_of", "with_status", "outcomes", "accepted",
+           "latest_per_key", "first_per_key", "overwrite", "insert", "with_new_ids", "mark_existing", "delete_rows",
+           "replace_children", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]

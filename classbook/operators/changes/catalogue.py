@@ -14,6 +14,7 @@ from classbook.schemas import PLAN_DDL, ROLE_DDL, ROLE_NAMES, ROLE_ORDER, SKILL_
 
 
 def empty_skills(spark: SparkSession) -> DataFrame:
+    """An empty skill catalogue."""
     return spark.createDataFrame([], SKILL_DDL)
 
 

@@ -32,6 +32,7 @@ def bad_dates(v):
 
 
 def member_values(v):
+    """The editable member columns read from a body, in table order."""
     out = []
     for c in MEMBER_FIELDS:
         if c in ("memberPlanId", "homeLocationId"):

@@ -214,6 +214,7 @@ DEFAULT_BASE_URL = "https://app.example"
 
 
 def reset_link(base_url: str, account_id, user_id, account_code):
+    """The password-set link carrying account id, user id and account code."""
     return F.concat(F.lit(base_url + "/reset-password?accountId="), account_id.cast("string"),
                     F.lit("&userId="), user_id.cast("string"), F.lit("&accountCode="), account_code)
 

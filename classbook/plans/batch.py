@@ -224,4 +224,5 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
 
 
 def apply_request_batch_job(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
+    """Apply one day's requests of every route to every table, into a fresh folder."""
     return apply_request_batch(spark, tables_dir, work_dir(spark, "request_batch"), day)

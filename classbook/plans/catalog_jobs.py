@@ -13,11 +13,13 @@ from classbook.sources.tables import read_table
 
 
 def account_events_job(spark: SparkSession, tables_dir: str, account_id=1) -> DataFrame:
+    """Every class type of one tenant."""
     prepare_session(spark)
     return catalog.account_events(read_table(spark, tables_dir, "class_types"), account_id)
 
 
 def active_events_job(spark: SparkSession, tables_dir: str, account_id=None) -> DataFrame:
+    """Active class types in the class picker's columns."""
     prepare_session(spark)
     return catalog.active_events(read_table(spark, tables_dir, "class_types"), account_id)
 
@@ -32,20 +34,24 @@ def lookup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def locations_by_status_job(spark: SparkSession, tables_dir: str, active=True, account_id=None) -> DataFrame:
+    """Studios by active flag, for one tenant or all."""
     prepare_session(spark)
     return catalog.locations_by_status(read_table(spark, tables_dir, "locations"), active, account_id)
 
 
 def members_by_last_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member with a position by last name."""
     prepare_session(spark)
     return catalog.members_by_last_name(read_table(spark, tables_dir, "members"))
 
 
 def attendance_by_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every check-in with a position by studio."""
     prepare_session(spark)
     return catalog.attendance_by_location(read_table(spark, tables_dir, "check_ins"))
 
 
 def first_attendance_job(spark: SparkSession, tables_dir: str, member_id=None) -> DataFrame:
+    """Each member's first recorded check-in."""
     prepare_session(spark)
     return catalog.first_attendance(read_table(spark, tables_dir, "check_ins"), member_id)

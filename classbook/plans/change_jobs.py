@@ -61,36 +61,43 @@ def _setup(spark, tables_dir, job, *names):
 
 
 def add_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append requested skills to a new skill catalogue."""
     reqs, _ = _setup(spark, tables_dir, "add_skills")
     return write_result(spark, "add_skills", catalogue.add_skills(catalogue.empty_skills(spark), reqs))
 
 
 def add_plans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append requested membership plans to the plan catalogue."""
     reqs, _ = _setup(spark, tables_dir, "add_plans")
     return write_result(spark, "add_plans", catalogue.add_plans(catalogue.starting_plans(spark), reqs))
 
 
 def append_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add requested roles at the end of the role order."""
     reqs, _ = _setup(spark, tables_dir, "append_roles")
     return write_result(spark, "append_roles", catalogue.append_roles(catalogue.starting_roles(spark), reqs))
 
 
 def update_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply studio edit requests."""
     reqs, (loc,) = _setup(spark, tables_dir, "update_locations", "locations")
     return write_result(spark, "update_locations", locations.update_locations(loc, reqs))
 
 
 def add_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create studios from requests, trimming their text fields."""
     reqs, (loc,) = _setup(spark, tables_dir, "add_locations", "locations")
     return write_result(spark, "add_locations", locations.add_locations(loc, reqs))
 
 
 def update_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply member edit requests."""
     reqs, (mem,) = _setup(spark, tables_dir, "update_members", "members")
     return write_result(spark, "update_members", members.update_members(mem, reqs))
 
 
 def enroll_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrol members from requests and link each to its tenant."""
     reqs, (mem,) = _setup(spark, tables_dir, "enroll_members", "members")
     links = spark.createDataFrame([], MEMBER_ACCOUNT_DDL)
     return write_result(spark, "enroll_members", members.enroll_members(mem, links, reqs))
@@ -105,70 +112,83 @@ def record_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deactivate_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft-delete the users named by deactivation requests."""
     reqs, (users,) = _setup(spark, tables_dir, "deactivate_users", "users")
     return write_result(spark, "deactivate_users", staff.deactivate_users(users, reqs))
 
 
 def set_password_hashes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store new credential hashes for requests that pass the account check."""
     reqs, (acc, users) = _setup(spark, tables_dir, "set_password_hashes", "accounts", "users")
     return write_result(spark, "set_password_hashes",
                         staff.set_password_hashes(acc, users, read_staff.password_fields(reqs)))
 
 
 def register_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign up new tenants with their first user, roles and a welcome message."""
     reqs, tabs = _setup(spark, tables_dir, "register_accounts", "accounts", "users", "user_roles")
     return write_result(spark, "register_accounts", staff.register_accounts(*tabs, reqs))
 
 
 def add_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create staff users, rejecting duplicates, with roles, blank instructor profiles and mail."""
     reqs, tabs = _setup(spark, tables_dir, "add_users", "accounts", "users", "user_roles", "profiles")
     return write_result(spark, "add_users", staff.add_users(*tabs, reqs))
 
 
 def update_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply staff edits, replace role sets and give new instructors a blank profile."""
     reqs, tabs = _setup(spark, tables_dir, "update_users", "users", "user_roles", "profiles")
     return write_result(spark, "update_users", staff.update_users(*tabs, reqs))
 
 
 def update_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply instructor profile edits and add the skills they create."""
     reqs, (prof,) = _setup(spark, tables_dir, "update_profiles", "profiles")
     return write_result(spark, "update_profiles",
                         staff.update_profiles(prof, catalogue.empty_skills(spark), reqs))
 
 
 def deactivate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft-delete class types matched on tenant and id."""
     reqs, (ct,) = _setup(spark, tables_dir, "deactivate_events", "class_types")
     return write_result(spark, "deactivate_events", events.deactivate_events(ct, reqs))
 
 
 def add_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create class types from requests."""
     reqs, (ct,) = _setup(spark, tables_dir, "add_events", "class_types")
     return write_result(spark, "add_events", events.add_events(ct, reqs))
 
 
 def update_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit class types with the edit form's fallback rules."""
     reqs, (ct,) = _setup(spark, tables_dir, "update_events", "class_types")
     return write_result(spark, "update_events", events.update_events(ct, reqs))
 
 
 def upsert_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set the primary and alternate instructor of class slots."""
     reqs, (st,) = _setup(spark, tables_dir, "upsert_assignments", "schedule_staff")
     return write_result(spark, "upsert_assignments", schedule.upsert_assignments(st, reqs))
 
 
 def add_schedules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule classes from requests, with their location rows."""
     reqs, tabs = _setup(spark, tables_dir, "add_schedules", "schedule_entries", "schedule_locations",
                         "schedule_staff", "locations")
     return write_result(spark, "add_schedules", schedule.add_schedules(*tabs, reqs))
 
 
 def update_schedules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reschedule classes and replace their location rows."""
     reqs, tabs = _setup(spark, tables_dir, "update_schedules", "schedule_entries", "schedule_locations",
                         "schedule_staff", "locations")
     return write_result(spark, "update_schedules", schedule.update_schedules(*tabs, reqs))
 
 
 def delete_schedules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete classes with their location rows."""
     reqs, tabs = _setup(spark, tables_dir, "delete_schedules", "schedule_entries", "schedule_locations")
     return write_result(spark, "delete_schedules", schedule.delete_schedules(*tabs, reqs))
 

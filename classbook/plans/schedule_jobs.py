@@ -19,12 +19,14 @@ def _t(spark, d, name):
 
 
 def main_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF, account_id=None) -> DataFrame:
+    """This week's schedule of active class types, with where each entry takes place."""
     prepare_session(spark)
     return sched.main_schedule(_t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
                                _t(spark, tables_dir, "schedule_locations"), as_of, account_id)
 
 
 def publish_weekly_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+    """Publish this week's schedule as JSON per tenant and return the published rows."""
     prepare_session(spark)
     return publish_weekly_schedule(
         _t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
@@ -32,6 +34,7 @@ def publish_weekly_schedule_job(spark: SparkSession, tables_dir: str, as_of=sche
 
 
 def current_week_entries_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+    """Schedule entries that happen in the week of ``as_of``."""
     prepare_session(spark)
     e = _t(spark, tables_dir, "schedule_entries")
     return sched.current_week_entries(e, as_of).select(
@@ -41,6 +44,7 @@ def current_week_entries_job(spark: SparkSession, tables_dir: str, as_of=sched.D
 
 def location_assignment_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF,
                                      location_id=None) -> DataFrame:
+    """This week's classes per studio slot with their instructors."""
     prepare_session(spark)
     return sched.location_assignment_schedule(
         _t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
@@ -50,6 +54,7 @@ def location_assignment_schedule_job(spark: SparkSession, tables_dir: str, as_of
 
 def location_class_schedule_job(spark: SparkSession, tables_dir: str, as_of=sched.DEFAULT_AS_OF,
                                 location_id=1, account_id=1) -> DataFrame:
+    """The member timetable of one studio with weekday names and 12-hour times."""
     prepare_session(spark)
     return sched.location_class_schedule(
         _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "class_types"),
@@ -58,17 +63,20 @@ def location_class_schedule_job(spark: SparkSession, tables_dir: str, as_of=sche
 
 
 def next_class_job(spark: SparkSession, tables_dir: str, as_of="2025-06-18 12:00:00") -> DataFrame:
+    """The next class of every studio at or after ``as_of``."""
     prepare_session(spark)
     return sched.next_class(_t(spark, tables_dir, "class_types"), _t(spark, tables_dir, "schedule_entries"),
                             _t(spark, tables_dir, "schedule_locations"), as_of)
 
 
 def week_of_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Sunday-based week number of every entry's date."""
     e = _t(spark, tables_dir, "schedule_entries")
     return e.select("scheduleMainId", "selectedDate", week_of_year(F.col("selectedDate")).alias("week"))
 
 
 def format_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry times as 12-hour display text and as stored HH:MM:00 text."""
     e = _t(spark, tables_dir, "schedule_entries")
     return e.select(
         "scheduleMainId",

@@ -30,6 +30,7 @@ def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str
 
 
 def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the check-in files into the month-partitioned attendance table; return it."""
     prepare_session(spark)
     place = _place(spark, "attendance_stream", tables_dir)
     source, file_glob = stream_source(spark, tables_dir, "check_ins")
@@ -40,6 +41,7 @@ def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the client log requests into log lines by sink; return the lines."""
     prepare_session(spark)
     place = _place(spark, "log_stream", tables_dir)
     source, file_glob = stream_source(spark, tables_dir, "api_requests")

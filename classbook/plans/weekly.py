@@ -24,6 +24,7 @@ TENANT = "tenant"
 
 
 def week_dir(out_dir: str, as_of) -> str:
+    """The folder holding every published version of the week of ``as_of``."""
     lo, _ = week_bounds(as_of)
     return os.path.join(out_dir, f"week_start={lo.isoformat()}")
 

@@ -33,6 +33,7 @@ def _type_text(dt: T.DataType) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table's Parquet data lives in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -14,6 +14,7 @@ from classbook.sources.logs import LOGGER_ROUTE, log_lines
 
 def read_request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of requests arriving in ``source_dir`` as a stream."""
     reader = spark.readStream.schema(schema_of("api_requests")).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -48,6 +49,7 @@ def stream_logs(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_
 
 
 def read_streamed_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The (request_id, sink, line) rows written by ``stream_logs``."""
     return spark.read.schema("request_id BIGINT, line STRING, sink STRING").parquet(
         os.path.join(sink_dir, "rows")).select("request_id", "sink", "line")
 

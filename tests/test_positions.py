@@ -35,7 +35,8 @@ def test_ids_do_not_depend_on_partitioning(spark):
 def test_rows_for_keys_is_a_semi_join(spark):
     from classbook.operators.catalog import rows_for_keys
 
-    table = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 10, "c")], "accountId BIGINT, eventId BIGINT, n STRING")
+    table = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 10, "c")],
+                                  "accountId BIGINT, eventId BIGINT, n STRING")
     keys = spark.createDataFrame([(1, 10), (1, 10), (2, 11), (None, 11), (2, 10)], "accountId BIGINT, eventId BIGINT")
     got = sorted(tuple(r) for r in rows_for_keys(table, keys, ["accountId", "eventId"]).collect())
     assert got == [(1, 10, "a"), (2, 10, "c")]
