@@ -34,6 +34,21 @@ class ChangeResult:
     edits: dict[str, Edits] = field(default_factory=dict)
 
 
+# Largest change sets broadcast to the tables they edit: full rows of edits, and key-only sets.
+BROADCAST_ROWS = 200_000
+BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of a change set derived from
+    a batch of requests, so it stays cheap; beyond the bound the join falls
+    back to a shuffle join, planned by adaptive execution.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def status_of(*checks: tuple[Column, str]) -> Column:
     """The first failing check's status, ``ok`` when none fails; a non-object body is invalid."""
     out = F.when(~F.col("is_object"), F.lit(INVALID))
@@ -84,6 +99,7 @@ def overwrite(table: DataFrame, key: str, changes: DataFrame, cols: list[str]) -
     """
     ch = changes.select(F.col(key).alias("_ck"), *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn(
         "_hit", F.lit(True))
+    ch = broadcast_if_small(ch)
     j = table.join(ch, table[key] == ch["_ck"], "left")
     out = []
     for c in table.columns:
@@ -122,7 +138,7 @@ def merge_edits(table: DataFrame, edits: list[Edits]) -> DataFrame:
     merged = stacked.groupBy(key).agg(
         *[F.max_by(F.col(c), F.when(F.col(f"_set_{c}"), F.col("request_id"))).alias(f"_new_{c}") for c in columns],
         *[F.max(F.col(f"_set_{c}")).alias(f"_set_{c}") for c in columns])
-    merged = merged.withColumnRenamed(key, "_ck").withColumn("_hit", F.lit(True))
+    merged = broadcast_if_small(merged.withColumnRenamed(key, "_ck").withColumn("_hit", F.lit(True)))
     j = table.join(merged, table[key] == merged["_ck"], "left")
     out = []
     for c in table.columns:
@@ -159,7 +175,8 @@ def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str,
     req_cols = [r for r, _ in pairs]
     wanted = requests.select(*[F.col(r).alias(f"_w{i}") for i, r in enumerate(req_cols)]).dropna().distinct()
     found = (table.select(*[F.col(t).alias(f"_w{i}") for i, (_, t) in enumerate(pairs)])
-             .join(wanted, [f"_w{i}" for i in range(len(pairs))], "left_semi").distinct()
+             .join(broadcast_if_small(wanted, BROADCAST_KEYS), [f"_w{i}" for i in range(len(pairs))], "left_semi")
+             .distinct()
              .withColumn(flag, F.lit(True)))
     cond = None
     for i, r in enumerate(req_cols):
@@ -172,12 +189,14 @@ def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str,
 
 def delete_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Hard delete: ``table`` without the rows whose ``key`` is in ``keys``; no cascade, no rank compaction."""
-    return table.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(*table.columns)
+    gone = broadcast_if_small(keys.select(key).where(F.col(key).isNotNull()).distinct(), BROADCAST_KEYS)
+    return table.join(gone, key, "left_anti").select(*table.columns)
 
 
 def replace_children(bridge: DataFrame, parents: DataFrame, rows: DataFrame, parent_key: str) -> DataFrame:
     """Drop every bridge row of the given parents and add their new rows (possibly none)."""
-    kept = bridge.join(parents.select(parent_key).distinct(), parent_key, "left_anti").select(*bridge.columns)
+    dropped = broadcast_if_small(parents.select(parent_key).distinct(), BROADCAST_KEYS)
+    kept = bridge.join(dropped, parent_key, "left_anti").select(*bridge.columns)
     return insert(kept, rows)
 
 
@@ -188,4 +207,4 @@ def empty_like(spark, ddl: str) -> DataFrame:
 
 __all__ = ["ChangeResult", "Edits", "merge_edits", "status_of", "with_status", "outcomes", "accepted",
            "latest_per_key", "first_per_key", "overwrite", "insert", "with_new_ids", "mark_existing", "delete_rows",
-           "replace_children", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]
+           "replace_children", "broadcast_if_small", "empty_like", "OK", "INVALID", "NOT_FOUND", "DUPLICATE"]
