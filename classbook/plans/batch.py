@@ -4,7 +4,7 @@ The day is applied in three phases:
 
 1. Inserts (accounts, studios, users, class types, classes, members,
    check-ins, catalogue entries), so later requests can name what was created.
-2. Edits. Every edit route is judged against the tables after phase 1; their
+2. Edits. Every edit route is checked against the tables after phase 1; their
    accepted column edits are then merged per table so that for each row and
    column the latest request wins, whichever route sent it (an edit after a
    deactivation re-activates, a deactivation after an edit deactivates).

@@ -26,12 +26,12 @@ def outcome_rows(df):
     return Counter((r.request_id, r.status, r.new_id) for r in df.collect())
 
 
-def simulate(reqs, judge, base=None):
-    """Outcomes in request order; ``judge(obj)`` gives the status; ok inserts get base + 1, 2, ..."""
+def simulate(reqs, rule, base=None):
+    """Outcomes in request order; ``rule(obj)`` gives the status; ok inserts get base + 1, 2, ..."""
     out = Counter()
     n = 0
     for rid, at, body, obj in sorted(reqs, key=lambda r: r[0]):
-        status = "invalid" if not isinstance(obj, dict) else judge(rid, obj)
+        status = "invalid" if not isinstance(obj, dict) else rule(rid, obj)
         new_id = None
         if status == "ok" and base is not None:
             n += 1
@@ -48,12 +48,12 @@ def all_requests(d, route):
 def test_add_events(spark, data_root, scale):
     d = f"{data_root}/{scale}"
 
-    def judge(rid, obj):
+    def rule(rid, obj):
         count = B.leading_int(obj.get("reservationCount", B.MISSING))
         cost = B.leading_money(obj.get("costToAttend", B.MISSING))
         return "ok" if count is not None and cost is not None else "invalid"
 
-    want = simulate(all_requests(d, "/event/add-event"), judge, max_key(d, "class_types", "eventId"))
+    want = simulate(all_requests(d, "/event/add-event"), rule, max_key(d, "class_types", "eventId"))
     assert outcome_rows(change_jobs.add_events_job(spark, d)) == want
 
 
@@ -62,7 +62,7 @@ def test_update_events(spark, data_root, scale):
     d = f"{data_root}/{scale}"
     ids = {r[0] for r in table(d, "class_types", "eventId")}
 
-    def judge(rid, obj):
+    def rule(rid, obj):
         if B.as_id(obj.get("eventId")) not in ids:
             return "not_found"
         if "reservationCount" in obj and B.leading_int(obj["reservationCount"]) is None:
@@ -71,7 +71,7 @@ def test_update_events(spark, data_root, scale):
             return "invalid"
         return "ok"
 
-    want = simulate(all_requests(d, "/event/update-event"), judge)
+    want = simulate(all_requests(d, "/event/update-event"), rule)
     assert outcome_rows(change_jobs.update_events_job(spark, d)) == want
 
 
@@ -126,12 +126,12 @@ def test_members(spark, data_root, scale):
                     max_key(d, "members", "memberId"))
     assert outcome_rows(change_jobs.enroll_members_job(spark, d)) == want
 
-    def judge(rid, o):
+    def rule(rid, o):
         if B.as_id(o.get("memberId")) not in members:
             return "not_found"
         return "invalid" if any(_bad_date(o, f) for f in dates) else "ok"
 
-    want = simulate(all_requests(d, "/membership/update-member"), judge)
+    want = simulate(all_requests(d, "/membership/update-member"), rule)
     assert outcome_rows(change_jobs.update_members_job(spark, d)) == want
 
 
@@ -139,11 +139,11 @@ def test_members(spark, data_root, scale):
 def test_record_attendance(spark, data_root, scale):
     d = f"{data_root}/{scale}"
 
-    def judge(rid, o):
+    def rule(rid, o):
         v = o.get("attendanceDate")
         return "ok" if isinstance(v, str) and B.utc_date(v) is not None else "invalid"
 
-    want = simulate(all_requests(d, "/membership-attendance/add-attendance"), judge,
+    want = simulate(all_requests(d, "/membership-attendance/add-attendance"), rule,
                     max_key(d, "check_ins", "attendanceId"))
     assert outcome_rows(change_jobs.record_attendance_job(spark, d)) == want
 
@@ -156,7 +156,7 @@ def test_add_users_first_wins(spark, data_root, scale):
     people = {tuple(v.lower() for v in row) for row in table(d, "users", ", ".join(fields))
               if all(v is not None for v in row)}
 
-    def judge(rid, o):
+    def rule(rid, o):
         code = o.get("accountcode")
         if not isinstance(code, str) or code.lower() not in codes:
             return "not_found"
@@ -173,7 +173,7 @@ def test_add_users_first_wins(spark, data_root, scale):
             people.add(key)
         return "ok"
 
-    want = simulate(all_requests(d, "/user/add-user"), judge, max_key(d, "users", "userId"))
+    want = simulate(all_requests(d, "/user/add-user"), rule, max_key(d, "users", "userId"))
     assert outcome_rows(change_jobs.add_users_job(spark, d)) == want
 
 
@@ -181,13 +181,13 @@ def test_add_users_first_wins(spark, data_root, scale):
 def test_register_accounts(spark, data_root, scale):
     d = f"{data_root}/{scale}"
 
-    def judge(rid, o):
+    def rule(rid, o):
         if "role" in o and not (isinstance(o["role"], list) and
                                 all(isinstance(x, int) and not isinstance(x, bool) for x in o["role"])):
             return "invalid"
         return "ok" if isinstance(o.get("passwordHash"), str) and o["passwordHash"] != "" else "invalid"
 
-    want = simulate(all_requests(d, "/account/add-account"), judge, max_key(d, "accounts", "accountId"))
+    want = simulate(all_requests(d, "/account/add-account"), rule, max_key(d, "accounts", "accountId"))
     assert outcome_rows(change_jobs.register_accounts_job(spark, d)) == want
 
 
@@ -197,7 +197,7 @@ def test_set_password_hashes(spark, data_root, scale):
     users = set(table(d, "users", "userId, accountId"))
     codes = dict(table(d, "accounts", "accountId, lower(accountCode)"))
 
-    def judge(rid, o):
+    def rule(rid, o):
         h = o.get("passwordHash")
         if not isinstance(h, str) or h == "":
             return "invalid"
@@ -205,7 +205,7 @@ def test_set_password_hashes(spark, data_root, scale):
         ok = (u, a) in users and isinstance(c, str) and codes.get(a) == c.lower()
         return "ok" if ok else "not_found"
 
-    want = simulate(all_requests(d, "/user/update-user-password"), judge)
+    want = simulate(all_requests(d, "/user/update-user-password"), rule)
     assert outcome_rows(change_jobs.set_password_hashes_job(spark, d)) == want
 
 
@@ -216,14 +216,14 @@ def test_delete_schedules_in_order(spark, data_root, scale):
     with_slots = {r[0] for r in table(d, "schedule_locations", "scheduleMainId")}
     live = entries & with_slots
 
-    def judge(rid, o):
+    def rule(rid, o):
         m = B.as_id(o.get("scheduleMainId"))
         if m in live:
             live.discard(m)
             return "ok"
         return "not_found"
 
-    want = simulate(all_requests(d, "/schedule/delete-schedule-event"), judge)
+    want = simulate(all_requests(d, "/schedule/delete-schedule-event"), rule)
     assert outcome_rows(change_jobs.delete_schedules_job(spark, d)) == want
 
 
@@ -231,13 +231,13 @@ def test_delete_schedules_in_order(spark, data_root, scale):
 def test_add_schedules(spark, data_root, scale):
     d = f"{data_root}/{scale}"
 
-    def judge(rid, o):
+    def rule(rid, o):
         event = B.as_id(o.get("eventId")) or B.as_id(o.get("existingClassValue"))
         if not event or B.parse_clock(o.get("selectedTime")) is None or B.utc_date(o.get("selectedDate")) is None:
             return "invalid"
         return "ok"
 
-    want = simulate(all_requests(d, "/schedule/add-schedule"), judge, max_key(d, "schedule_entries",
+    want = simulate(all_requests(d, "/schedule/add-schedule"), rule, max_key(d, "schedule_entries",
                                                                               "scheduleMainId"))
     assert outcome_rows(change_jobs.add_schedules_job(spark, d)) == want
 
@@ -250,14 +250,14 @@ def test_update_schedules(spark, data_root, scale):
     def clock(v):
         return isinstance(v, str) and re.fullmatch(r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?", v)
 
-    def judge(rid, o):
+    def rule(rid, o):
         if B.as_id(o.get("scheduleMainId")) not in entries:
             return "not_found"
         if not clock(o.get("startTime")) or not clock(o.get("endTime")) or B.utc_date(o.get("selectedDate")) is None:
             return "invalid"
         return "ok"
 
-    want = simulate(all_requests(d, "/schedule/update-schedule"), judge)
+    want = simulate(all_requests(d, "/schedule/update-schedule"), rule)
     assert outcome_rows(change_jobs.update_schedules_job(spark, d)) == want
 
 
@@ -267,7 +267,7 @@ def test_upsert_assignments_table(spark, data_root, scale):
     rows = [list(r) for r in table(d, "schedule_staff")]
     reqs = sorted(all_requests(d, "/user/upsert-profile-assignment"), key=lambda r: r[0])
 
-    def judge(rid, o):
+    def rule(rid, o):
         slot, prim = B.as_id(o.get("scheduleLocationId")), B.as_id(o.get("primaryProfileId"))
         if slot is None or prim is None:
             return "invalid"
@@ -282,7 +282,7 @@ def test_upsert_assignments_table(spark, data_root, scale):
             rows.append([slot, prim, alt])
         return "ok"
 
-    want = simulate(reqs, judge)
+    want = simulate(reqs, rule)
     out = change_jobs.upsert_assignments_job(spark, d)
     assert outcome_rows(out) == want
     written = os.path.join(os.path.dirname(out.inputFiles()[0]), "..", "schedule_staff")
