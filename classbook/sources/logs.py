@@ -73,3 +73,8 @@ def parse_log_lines(text: DataFrame, column: str = "value") -> DataFrame:
     after = F.expr("substring(message, locate('status code ', message) + 12)")
     digits = F.regexp_extract(after, r"^([0-9]+)", 1)
     return parts.withColumn("status", F.when((at > 0) & (digits != ""), digits.try_cast("int")))
+
+
+def read_logs(spark, path: str) -> DataFrame:
+    """Parse every log line under ``path`` (all sink folders, read as plain text) into (ts, level, message, status)."""
+    return parse_log_lines(spark.read.option("recursiveFileLookup", "true").text(path))
