@@ -197,6 +197,6 @@ def move_rank_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every role reorder request in request order; returns (roleId, roleOrderId) at the end."""
     reqs, _ = _setup(spark, tables_dir, "move_rank_sequence")
     final = catalogue.move_rank_sequence(catalogue.starting_roles(spark), catalogue.role_moves(reqs))
-    out = work_dir(spark, "role_order")
+    out = work_dir(spark, "move_rank_sequence")
     final.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("roleId", "roleOrderId")
