@@ -23,6 +23,16 @@ _powers: dict[int, np.ndarray] = {}
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+#: Small ASCII letters for capital ones; other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: True for ASCII letters and for all bytes of other characters.
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+#: The same with digits.
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = True
+
 
 class Texts(NamedTuple):
     """Rows ``first`` to ``last`` of a batch; text i holds ``data[offsets[i]:offsets[i + 1]]``."""
@@ -146,3 +156,24 @@ def shingle_sets(texts: Texts, width: int, letters: np.ndarray = NOT_SPACE) -> t
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     hashes, rows = hashes[new], rows[new]
     return hashes, np.searchsorted(rows, np.arange(len(counts) + 1))
+
+
+def hash_words(texts: Texts, letters: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of texts without regard to ASCII case, and their hashes."""
+    texts = texts._replace(data=LOWER[texts.data])
+    words = find_words(texts, letters)
+    return words, Hasher(texts.data).spans(words.starts, words.ends)
+
+
+def hash_text(text: str, letters: np.ndarray) -> np.ndarray:
+    """The hashes of one text's words, as ``hash_words`` gives them."""
+    data = np.frombuffer(text.encode("utf-8"), np.uint8)
+    return hash_words(Texts(0, 1, data, np.array([0, len(data)])), letters)[1]
+
+
+def find_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted table, -1 if it isn't there."""
+    if not len(table):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[place] == values, place, -1)

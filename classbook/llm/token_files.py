@@ -9,6 +9,7 @@ the frames of the documents asked for.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from classbook.llm.arrays import NOT_SPACE, Hasher, Texts, find_words, text_slices
+from classbook.llm.arrays import LOWER, NOT_SPACE, Hasher, Texts, find_words, text_slices
 from classbook.session import work_dir
 
 SKIPPABLE = 0x184D2A50
@@ -90,7 +91,7 @@ class Encoder:
             parts = [raw[a:b].decode("utf-8") for a, b in zip(texts.offsets, texts.offsets[1:])]
             coded = [np.array([*x.ids, self.end_id], np.uint32) for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
             return np.concatenate(coded), np.cumsum([0, *map(len, coded)])
-        data = _LOWER[texts.data]
+        data = LOWER[texts.data]
         words = find_words(Texts(0, 0, data, texts.offsets), NOT_SPACE)
         cut = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
         inner = cut[np.searchsorted(words.starts, cut, "left") == np.searchsorted(words.ends, cut, "left") + 1]
@@ -118,8 +119,12 @@ class Encoder:
         return out, offsets
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a worker process, so that words stay known."""
+    return Encoder(path, end_id)
+
+
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
@@ -232,7 +237,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, text: str = "text
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, done = Encoder(tokenizer, end_id), None, []
+        encoder, writer, done = _encoder(tokenizer, end_id), None, []
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 writer = writer or Writer(folder)

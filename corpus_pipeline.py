@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classbook.llm.decontaminate import drop_leaks
 from classbook.llm.mixing import repeat_by_mix
 from classbook.llm.near_copies import keep_one_of_each
 from classbook.llm.quality import keep_good
@@ -18,6 +19,7 @@ from classbook.session import work_dir
 STAGES = [
     ("quality rules", keep_good),
     ("near copies", keep_one_of_each),
+    ("benchmark leaks", drop_leaks),
     ("source mixing", repeat_by_mix),
     ("token files", encode_documents),
 ]
