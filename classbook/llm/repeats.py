@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbook.llm.arrays import Hasher, Texts, find_in, text_slices
+from classbook.llm.arrays import Hasher, Texts, find_in, mix, text_slices
 
 BLOCK_BYTES = 4 << 20
 
@@ -81,7 +81,10 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
         found = []
         for part in text_slices(table["text"]):
             *_, row, grams = file_windows(*units(part), window, gram)
-            found.append(np.unique(np.stack([grams, (part.first + row).astype(np.uint64)], axis=1), axis=0)[:, 0])
+            # A gram counts once for each document.
+            own = mix(grams + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            order = np.argsort(own)
+            found.append(grams[order[np.append(own[order][1:] != own[order][:-1], True)]] if len(own) else grams)
         grams, often = np.unique(np.concatenate(found), return_counts=True)
         grams = np.repeat(grams, np.minimum(often, 2))
         shard = grams % np.uint64(n_blocks)

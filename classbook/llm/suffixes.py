@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-PACKED = 6
+PACKED = 7
 
 
 def suffix_array(values: np.ndarray, lengths: np.ndarray, small: bool) -> np.ndarray:
@@ -12,19 +12,18 @@ def suffix_array(values: np.ndarray, lengths: np.ndarray, small: bool) -> np.nda
 
     Larsson and Sadakane's refinement: suffixes in order by their first h values are ordered by 2h
     with the ranks h places on, and only groups that are still tied are sorted again. ``small`` values
-    (bytes) start with six at once.
+    (bytes) start with seven at once.
     """
     n, ends = len(values), np.repeat(np.cumsum(lengths), lengths)
     here = np.arange(n)
     if small:
         key, step = np.zeros(n, np.int64), PACKED
+        left, padded = ends - here, np.append(values.astype(np.int64) + 1, np.zeros(PACKED, np.int64))
         for k in range(PACKED):
-            key <<= 9
-            inside = here + k < ends
-            key[inside] += values[np.minimum(here + k, n - 1)][inside].astype(np.int64) + 1
+            key = key << 9 | np.where(left > k, padded[k:k + n], 0)
     else:
         key, step = values.astype(np.int64), 1
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     starts = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
     rank = np.empty(n, np.int64)
     sizes = np.diff(np.append(starts, n))
@@ -35,7 +34,7 @@ def suffix_array(values: np.ndarray, lengths: np.ndarray, small: bool) -> np.nda
         at = order[tied]
         over = at + step >= ends[at]
         next_rank = np.where(over, stretch[at] - len(lengths), rank[np.minimum(at + step, n - 1)])
-        turn = np.lexsort((next_rank, rank[at]))
+        turn = np.argsort(rank[at] * (n + len(lengths)) + next_rank + len(lengths))
         at, next_rank = at[turn], next_rank[turn]
         order[tied] = at
         old = rank[at]
