@@ -59,8 +59,8 @@ def format_clock(seconds: Column, style: str = "display") -> Column:
 
 
 def parse_stored_clock(text: Column) -> Column:
-    """'HH:MM' or 'HH:MM:SS' as seconds since midnight, taken as given; NULL otherwise."""
-    ok = text.rlike(r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
+    """'HH:MM' or 'HH:MM:SS' as seconds since midnight; NULL for any other text."""
+    ok = text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z")
     fields = F.split(text, ":")
     secs = F.coalesce(F.try_element_at(fields, F.lit(3)).try_cast("int"), F.lit(0))
     value = (F.try_element_at(fields, F.lit(1)).try_cast("int") * 3600

@@ -26,10 +26,12 @@ def parse_body(body: Column) -> Column:
     The parser stops after the first complete value and ignores what follows,
     so the body is parsed inside a two-element array: only a body that is
     exactly one JSON value leaves the sentinel as the second and last element.
+    A body that closes the array itself is caught by parsing it as an object's field too.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     whole = ((F.try_variant_get(wrapped, "$[1]", "int") == 0) &
-             F.variant_get(wrapped, "$[2]", "variant").isNull())
+             F.variant_get(wrapped, "$[2]", "variant").isNull() &
+             F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}"))).isNotNull())
     return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -92,8 +94,10 @@ def as_id(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.trim(F.try_variant_get(f, "$", "string"))
     integral = (F.try_variant_get(f, "$", "decimal(38,10)") % 1) == 0
+    double = F.try_variant_get(f, "$", "double")
     return (F.when(k == "BIGINT", F.try_variant_get(f, "$", "bigint"))
             .when(k.startswith("DECIMAL") & integral, F.try_variant_get(f, "$", "bigint"))
+            .when(k.isin("DOUBLE", "FLOAT") & (double == F.floor(double)), try_cast(double, "bigint"))
             .when((k == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, "bigint")))
 
 
@@ -128,6 +132,18 @@ def _leading(text: Column, pattern: str) -> Column:
 NUMBER_PREFIX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
+def _cut(number: Column, places: int) -> Column:
+    """A number given as text, cut after so many decimals; casting the whole text would round it."""
+    plain = F.when(F.lower(number).contains("e"), try_cast(number, "decimal(38,18)").cast("string")).otherwise(number)
+    plain = F.regexp_replace(plain, r"^([+-]?)\.", "$10.")
+    return try_cast(F.regexp_extract(plain, rf"^[+-]?[0-9]+(?:\.[0-9]{{1,{places}}})?" if places else "^[+-]?[0-9]+", 0), "decimal(38,10)")
+
+
+def _to_cents(number: Column) -> Column:
+    """Rounded half away from zero to cents, for which the third decimal is the last that counts."""
+    return try_cast(F.round(_cut(number, 3), 2), "decimal(10,2)")
+
+
 def leading_int(v: Column, name: str) -> Column:
     """A count read loosely: '' is 0, else the leading number truncated toward zero; NULL when none.
 
@@ -138,10 +154,8 @@ def leading_int(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")
     lead = _leading(text, NUMBER_PREFIX)
-    number = (F.when(k == "STRING", F.when(text == "", F.lit(0).cast("decimal(38,10)"))
-                     .when(lead != "", try_cast(lead, "decimal(38,10)")))
-              .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
-    return try_cast(number, "int")
+    number = F.when(k == "STRING", F.when(text == "", F.lit("0")).when(lead != "", lead)).when(_is_number_kind(k), text)
+    return try_cast(_cut(number, 0), "int")
 
 
 def leading_money(v: Column, name: str) -> Column:
@@ -150,10 +164,8 @@ def leading_money(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")
     lead = _leading(text, NUMBER_PREFIX)
-    number = (F.when(k == "STRING", F.when(text == "", F.lit(0).cast("decimal(38,10)"))
-                     .when(lead != "", try_cast(lead, "decimal(38,10)")))
-              .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
-    return try_cast(F.round(number, 2), "decimal(10,2)")
+    number = F.when(k == "STRING", F.when(text == "", F.lit("0")).when(lead != "", lead)).when(_is_number_kind(k), text)
+    return _to_cents(number)
 
 
 def decimal_money(v: Column, name: str) -> Column:
@@ -162,9 +174,9 @@ def decimal_money(v: Column, name: str) -> Column:
     k = kind_of(f)
     text = F.trim(F.try_variant_get(f, "$", "string"))
     number = (F.when((k == "STRING") & text.rlike(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"),
-                     try_cast(text, "decimal(38,10)"))
-              .when(_is_number_kind(k), F.try_variant_get(f, "$", "decimal(38,10)")))
-    return try_cast(F.round(number, 2), "decimal(10,2)")
+                     text)
+              .when(_is_number_kind(k), text))
+    return _to_cents(number)
 
 
 def id_list(v: Column, name: str) -> tuple[Column, Column]:
@@ -208,10 +220,10 @@ def object_keys(body: Column, is_obj: Column) -> Column:
 
 def null_keys(body: Column, v: Column, is_obj: Column) -> Column:
     """The top-level keys whose value is JSON null, in body order."""
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+
     def is_null(k):
-        escaped = F.replace(F.replace(k, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-        path = F.concat(F.lit('$["'), escaped, F.lit('"]'))
-        return F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False))
+        return F.coalesce(F.is_variant_null(F.try_element_at(fields, k)), F.lit(False))
     return F.when(is_obj, F.filter(F.array_distinct(F.json_object_keys(body)), is_null))
 
 

@@ -13,7 +13,7 @@ JS_SPACE = r"[\s\x{000B}\p{Z}\x{FEFF}]"
 
 def js_trim(text: Column) -> Column:
     """Remove white space at both ends; inner white space, case and accents stay."""
-    return F.regexp_replace(text, rf"^{JS_SPACE}+|{JS_SPACE}+$", "")
+    return F.regexp_replace(text, rf"^{JS_SPACE}+|{JS_SPACE}+\z", "")
 
 
 def fold(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from classbook.functions.text import fold
@@ -85,11 +86,23 @@ def first_attendance(check_ins: DataFrame, member_id=None) -> DataFrame:
     return first.select("memberId", "f.attendanceId", "f.locationId", "f.eventId", "f.attendanceDate")
 
 
-def lookup_values(table: DataFrame, value: str, text: str) -> DataFrame:
-    """A two-column pick list (such as class durations or reservation counts) from its table."""
-    return table.select(value, text)
+def lookup_values(lookups: DataFrame) -> DataFrame:
+    """The pick lists of the schedule form: class durations in minutes and numbers of places."""
+    duration = F.col("kind") == "duration"
+    return lookups.where(F.col("kind").isin("duration", "reservationCount")).select(
+        F.col("kind").alias("pick_list"),
+        F.when(duration, F.col("number").cast("bigint")).otherwise(F.col("lookupId")).alias("value"),
+        F.when(duration, F.col("name")).otherwise(F.col("number").cast("string")).alias("text"))
 
 
 def assignable_roles(roles: DataFrame) -> DataFrame:
-    """Roles a tenant may hand out: every role except SuperAdmin, in display order."""
-    return roles.where(F.col("roleId") != F.lit(1)).orderBy(F.col("roleOrderId").asc_nulls_first(), "roleId")
+    """Roles a tenant may hand out, every role except SuperAdmin, with their position in display order."""
+    order = W.orderBy(F.col("roleOrderId").asc_nulls_first(), "roleId")
+    return roles.where(F.col("roleId") != F.lit(1)).select(
+        F.row_number().over(order).cast("bigint").alias("position"), "roleId", "roleName", "roleDescription", "roleOrderId")
+
+
+def upload_names(uploads: DataFrame) -> DataFrame:
+    """The name that each uploaded file is stored under, with its upload time in milliseconds, and its URL."""
+    stored = F.concat(F.unix_millis(F.col("uploadedAt").cast("timestamp")).cast("string"), F.lit("-"), F.col("originalName"))
+    return uploads.select("uploadId", stored.alias("stored_name"), F.concat(F.lit("/uploads/"), stored).alias("url"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.schemas import DUPLICATE, INVALID, NOT_FOUND, OK
+from classbook.session import checkpoint_root
 
 
 @dataclass
@@ -59,6 +60,7 @@ def status_of(*checks: tuple[Column, str]) -> Column:
 
 def with_status(requests: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
     """Requests with a ``status`` column, materialised once so every output sees the same statuses."""
+    checkpoint_root(requests.sparkSession)
     return requests.withColumn("status", status_of(*checks)).checkpoint(eager=True)
 
 

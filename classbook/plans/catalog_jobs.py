@@ -9,7 +9,7 @@ from classbook.functions import payload as P
 from classbook.operators import catalog
 from classbook.session import prepare_session
 from classbook.sources.requests import requests_for
-from classbook.sources.tables import read_table
+from classbook.sources.tables import read_table, table_path
 
 
 def account_events_job(spark: SparkSession, tables_dir: str, account_id=1) -> DataFrame:
@@ -55,3 +55,23 @@ def first_attendance_job(spark: SparkSession, tables_dir: str, member_id=None) -
     """Each member's first recorded check-in."""
     prepare_session(spark)
     return catalog.first_attendance(read_table(spark, tables_dir, "check_ins"), member_id)
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str):
+    prepare_session(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def lookup_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pick lists of the schedule form."""
+    return catalog.lookup_values(_stored(spark, tables_dir, "lookups"))
+
+
+def assignable_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roles a tenant may hand out, in display order."""
+    return catalog.assignable_roles(_stored(spark, tables_dir, "roles"))
+
+
+def upload_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored name and URL of every uploaded file."""
+    return catalog.upload_names(_stored(spark, tables_dir, "uploads"))

@@ -16,7 +16,7 @@ from classbook.sources.requests import with_body
 LOGGER_ROUTE = "/api/logger"
 LEVELS = ["info", "warn", "error", "debug"]
 THRESHOLD_LEVELS = ["info", "warn", "error"]
-LINE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})Z \[([^\]]*)\]: (.*)$"
+LINE_PATTERN = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})Z \[([^\]]*)\]: (.*)$"
 
 
 def _printed(body: Column, v: Column, name: str, quote_text: bool) -> Column:

@@ -248,7 +248,7 @@ def test_update_schedules(spark, data_root, scale):
     entries = {r[0] for r in table(d, "schedule_entries", "scheduleMainId")}
 
     def clock(v):
-        return isinstance(v, str) and re.fullmatch(r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?", v)
+        return isinstance(v, str) and re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?", v)
 
     def rule(rid, o):
         if B.as_id(o.get("scheduleMainId")) not in entries:

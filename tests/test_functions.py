@@ -38,7 +38,7 @@ def test_format_clock(spark):
 def test_parse_stored_clock(spark):
     got = [r[0] for r in one_col(spark, ["16:45:00", "7:05", "24:00", "6:30 PM", None])
            .select(parse_stored_clock(F.col("x"))).collect()]
-    assert got == [60300, 25500, 86400, None, None]
+    assert got == [60300, None, None, None, None]
 
 
 def test_utc_date_moves_western_evenings_forward(spark):

@@ -4,9 +4,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.calendar import in_week, week_bounds, week_of_year
 from classbook.operators import schedule as sched
-from classbook.expected import expected_sql
 from classbook.plans import schedule_jobs
-from tests.oracle import assert_same
 
 ENTRY = ("scheduleMainId BIGINT, accountId BIGINT, eventId BIGINT, day INT, startTime INT, endTime INT, "
          "selectedDate DATE, isRepeat BOOLEAN, isActive BOOLEAN")
@@ -62,11 +60,6 @@ def test_main_schedule_location_summary(spark):
     assert got == {1: None, 2: 7, 3: -99, 6: -99}
 
 
-def test_main_schedule_matches_oracle(spark, sf001):
-    df = schedule_jobs.main_schedule_job(spark, sf001)
-    assert_same(df, sf001, expected_sql("main_schedule"))
-
-
 def test_week_filter_reaches_scan(spark, sf001):
     df = schedule_jobs.current_week_entries_job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()

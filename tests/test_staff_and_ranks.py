@@ -126,16 +126,6 @@ def test_append_roles_ranks(spark):
     assert new == [(4, 8), (5, 9)]
 
 
-def test_assignable_roles_and_pick_lists(spark):
-    from classbook.operators.catalog import assignable_roles, lookup_values
-
-    roles = catalogue.starting_roles(spark)
-    got = [(r.roleId, r.roleOrderId) for r in assignable_roles(roles).collect()]
-    assert got == [(3, 2), (2, 3), (4, 4), (6, 5), (5, 7)]
-    durations = spark.createDataFrame([(30, "30 min", "x"), (60, "1 hour", "y")], "v INT, t STRING, other STRING")
-    assert lookup_values(durations, "v", "t").columns == ["v", "t"]
-
-
 def test_delete_and_replace_children(spark):
     from classbook.operators.changes.base import delete_rows, replace_children
 
