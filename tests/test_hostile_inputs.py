@@ -87,6 +87,16 @@ def hostile_dir(spark):
             reqs.append((n, T + dt.timedelta(seconds=n), route, "test", body))
     spark.createDataFrame(reqs, TABLE_DDL["api_requests"]).coalesce(1).write.parquet(
         os.path.join(folder, "api_requests.parquet"))
+    catalogues = {
+        "roles": ([(1, None, None, 1), (2, "", "x", -5), (3, "a", None, -5)],
+                  "roleId BIGINT, roleName STRING, roleDescription STRING, roleOrderId INT"),
+        "lookups": ([(1, "duration", None, None, None, None), (1, "duration", None, None, None, None), (2, "reservationCount", "", "", None, -1),
+                     (3, "other", None, None, None, 2**31 - 1)],
+                    "lookupId BIGINT, kind STRING, name STRING, description STRING, cost DECIMAL(10,2), number INT"),
+        "uploads": ([(1, "", T, None), (2, " a/b-ü", T, -1)], "uploadId BIGINT, originalName STRING, uploadedAt TIMESTAMP, sizeBytes BIGINT"),
+    }
+    for name, (data, ddl) in catalogues.items():
+        spark.createDataFrame(data, ddl).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
