@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbook.operators.lookups import (BROADCAST_KEYS, CREATED_BY, broadcast_if_small, created_by, named_in)
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.schemas import DUPLICATE, INVALID, NOT_FOUND, OK
 from classbook.session import checkpoint_root
@@ -35,21 +36,6 @@ class ChangeResult:
     edits: dict[str, Edits] = field(default_factory=dict)
 
 
-# Largest change sets broadcast to the tables they edit: full rows of edits, and key-only sets.
-BROADCAST_ROWS = 200_000
-BROADCAST_KEYS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows of a change set derived from
-    a batch of requests, so it stays cheap; beyond the bound the join falls
-    back to a shuffle join, planned by adaptive execution.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def status_of(*checks: tuple[Column, str]) -> Column:
     """The first failing check's status, ``ok`` when none fails; a non-object body is invalid."""
     out = F.when(~F.col("is_object"), F.lit(INVALID))
@@ -153,9 +139,13 @@ def merge_edits(table: DataFrame, edits: list[Edits]) -> DataFrame:
 
 
 def insert(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """``table`` plus ``rows`` cast to the table's schema (missing columns NULL)."""
+    """``table`` plus ``rows`` cast to the table's schema (missing columns NULL).
+
+    A table that tracks creation takes the rows' request_id for it.
+    """
+    source = {f.name: "request_id" if f.name == CREATED_BY else f.name for f in table.schema.fields}
     aligned = rows.select(*[
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(source[f.name]) if source[f.name] in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in table.schema.fields])
     return table.unionByName(aligned)
 
@@ -167,7 +157,7 @@ def with_new_ids(ok_requests: DataFrame, table: DataFrame, key: str, floor: int
 
 def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str, str]], flag: str = "_known"
                   ) -> DataFrame:
-    """Requests with ``flag`` true when ``table`` has a row whose keys equal the request's.
+    """Requests with ``flag`` true when ``table`` has a row, older than the request, whose keys equal the request's.
 
     ``pairs`` maps request columns to table columns. Only the keys the batch
     names are looked up: the table's key columns are semi-joined to the small
@@ -175,18 +165,17 @@ def mark_existing(requests: DataFrame, table: DataFrame, pairs: list[tuple[str,
     table is filtered where it is read instead of being shuffled whole.
     """
     req_cols = [r for r, _ in pairs]
-    wanted = requests.select(*[F.col(r).alias(f"_w{i}") for i, r in enumerate(req_cols)]).dropna().distinct()
-    found = (table.select(*[F.col(t).alias(f"_w{i}") for i, (_, t) in enumerate(pairs)])
-             .join(broadcast_if_small(wanted, BROADCAST_KEYS), [f"_w{i}" for i in range(len(pairs))], "left_semi")
-             .distinct()
-             .withColumn(flag, F.lit(True)))
+    keys = [f"_w{i}" for i in range(len(pairs))]
+    wanted = requests.select(*[F.col(r).alias(f"_w{i}") for i, r in enumerate(req_cols)])
+    keys = [f"_w{i}" for i in range(len(pairs))]
+    rows = table.select(*[F.col(t).alias(f"_w{i}") for i, (_, t) in enumerate(pairs)], created_by(table).alias("_since"))
+    found = named_in(rows, wanted).groupBy(*keys).agg(F.min("_since").alias("_since"))
     cond = None
     for i, r in enumerate(req_cols):
         term = requests[r] == found[f"_w{i}"]
         cond = term if cond is None else cond & term
     joined = requests.join(found, cond, "left")
-    return joined.drop(*[f"_w{i}" for i in range(len(pairs))]).withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False)))
+    return joined.withColumn(flag, F.coalesce(F.col("_since") < F.col("request_id"), F.lit(False))).drop("_since", *keys)
 
 
 def delete_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ def add_events(class_types: DataFrame, requests: DataFrame) -> ChangeResult:
     j = with_status(r, (F.col("_count").isNull() | F.col("_cost").isNull(), INVALID))
     ok = with_new_ids(accepted(j), class_types, "eventId")
     rows = ok.select(
-        F.col("new_id").alias("eventId"), P.as_id(v, "accountId").alias("accountId"),
+        "request_id", F.col("new_id").alias("eventId"), P.as_id(v, "accountId").alias("accountId"),
         P.as_js_string(v, "eventName").alias("eventName"),
         P.as_js_string(v, "eventDescription").alias("eventDescription"),
         P.truthy(v, "isReservation", if_empty=False).alias("isReservation"),

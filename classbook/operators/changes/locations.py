@@ -24,7 +24,7 @@ def add_locations(locations: DataFrame, requests: DataFrame) -> ChangeResult:
         missing = term if missing is None else missing | term
     j = with_status(requests, (missing, INVALID))
     ok = with_new_ids(accepted(j), locations, "locationId")
-    rows = ok.select(F.col("new_id").alias("locationId"), P.as_id(v, "accountId").alias("accountId"),
+    rows = ok.select("request_id", F.col("new_id").alias("locationId"), P.as_id(v, "accountId").alias("accountId"),
                      *[js_trim(P.as_text(v, c)).alias(c) for c in LOCATION_TEXT],
                      F.lit(True).alias("isActive"), F.lit("API Location Insert").alias("createdBy"))
     return ChangeResult({"locations": insert(locations, rows)}, outcomes(j, ok))

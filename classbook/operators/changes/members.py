@@ -63,7 +63,7 @@ def enroll_members(members: DataFrame, member_accounts: DataFrame, requests: Dat
     v = F.col("v")
     j = with_status(requests, (bad_dates(v), INVALID))
     ok = with_new_ids(accepted(j), members, "memberId")
-    rows = ok.select(F.col("new_id").alias("memberId"), *member_values(v), F.lit(True).alias("isActive"))
+    rows = ok.select("request_id", F.col("new_id").alias("memberId"), *member_values(v), F.lit(True).alias("isActive"))
     links = ok.select(F.col("new_id").alias("memberId"), P.as_id(v, "accountId").alias("accountId"))
     return ChangeResult({"members": insert(members, rows), "member_accounts": insert(member_accounts, links)},
                         outcomes(j, ok))
@@ -79,7 +79,7 @@ def record_attendance(check_ins: DataFrame, requests: DataFrame) -> ChangeResult
     r = requests.withColumn("_at", utc_instant(P.as_text(v, "attendanceDate")))
     j = with_status(r, (F.col("_at").isNull(), INVALID))
     ok = with_new_ids(accepted(j), check_ins, "attendanceId")
-    rows = ok.select(F.col("new_id").alias("attendanceId"), P.as_id(v, "memberId").alias("memberId"),
+    rows = ok.select("request_id", F.col("new_id").alias("attendanceId"), P.as_id(v, "memberId").alias("memberId"),
                      P.as_id(v, "locationId").alias("locationId"), P.as_id(v, "eventId").alias("eventId"),
                      F.col("_at").alias("attendanceDate"))
     return ChangeResult({"check_ins_appended": rows}, outcomes(j, ok))

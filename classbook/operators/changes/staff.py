@@ -11,6 +11,7 @@ from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, Edits, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
                                               latest_per_key, mark_existing, outcomes, overwrite, replace_children,
                                               with_new_ids, with_status)
+from classbook.operators.lookups import created_by, named_in
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
                                        reset_link, resolve_accounts, validate_user_accounts)
@@ -47,11 +48,12 @@ def set_password_hashes(accounts: DataFrame, users: DataFrame, requests: DataFra
 
 
 def blank_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One blank profile per user id (not yet holding a profile), with new ids after the largest."""
-    need = user_ids.select("userId").distinct().join(profiles.select("userId"), "userId", "left_anti")
+    """One blank profile per user of (userId, request_id) without one, with new ids after the largest."""
+    need = (user_ids.groupBy("userId").agg(F.min("request_id").alias("request_id"))
+            .join(profiles.select("userId"), "userId", "left_anti"))
     ranked = allocate_ids(need.withColumnRenamed("userId", "_u"), max_id(profiles, "profileId"),
                           name="profileId", by="_u")
-    return ranked.select("profileId", F.col("_u").alias("userId"), F.lit("").alias("description"),
+    return ranked.select("request_id", "profileId", F.col("_u").alias("userId"), F.lit("").alias("description"),
                          F.lit("").alias("skills"), F.lit("").alias("url"),
                          F.array().cast("array<struct<locationId:bigint,isHome:boolean>>").alias("locations"))
 
@@ -88,7 +90,7 @@ def register_accounts(accounts: DataFrame, users: DataFrame, user_roles: DataFra
                          P.truthy(v, "isSuperAdmin").alias("isSuperAdmin"),
                          F.lit("API Account Register").alias("createdBy"))
     user_rows = ok.select(
-        "userId", F.col("new_id").alias("accountId"),
+        "request_id", "userId", F.col("new_id").alias("accountId"),
         P.as_js_string(v, "accountName").alias("name"), P.as_js_string(v, "accountEmail").alias("email"),
         P.as_js_string(v, "accountPhone").alias("phone"), P.as_js_string(v, "phone2").alias("phone2"),
         P.as_js_string(v, "accountAddress").alias("address"), P.as_js_string(v, "accountCity").alias("city"),
@@ -146,12 +148,13 @@ def add_users(accounts: DataFrame, users: DataFrame, user_roles: DataFrame, prof
                (F.col("_dup_old") | F.col("_later").isNotNull(), DUPLICATE))
     # Several outputs read the accepted rows and their new ids; materialise them once.
     ok = with_new_ids(accepted(j), users, "userId").checkpoint(eager=True)
-    user_rows = ok.select(F.col("new_id").alias("userId"), F.col("_acc").alias("accountId"),
+    user_rows = ok.select("request_id", F.col("new_id").alias("userId"), F.col("_acc").alias("accountId"),
                           *[P.as_js_string(v, c).alias(c) for c in USER_FIELDS],
                           F.col("_hash").alias("password"), P.as_js_string(v, "photoURL").alias("photoURL"),
                           F.lit(1).alias("isActive"), F.lit("API User Insert").alias("createdBy"))
     role_rows = ok.select(F.col("new_id").alias("userId"), F.explode("_roles").alias("roleId"))
-    instructors = ok.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select(F.col("new_id").alias("userId"))
+    instructors = ok.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select(
+        "request_id", F.col("new_id").alias("userId"))
     new_profiles = blank_profiles(instructors, profiles)
     mail = _outbox(user_rows.join(accounts.select("accountId", "accountCode"), "accountId"), base_url)
     return ChangeResult({"users": insert(users, user_rows), "user_roles": insert(user_roles, role_rows),
@@ -185,7 +188,7 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
     new_users = overwrite(users, "userId", last, UPDATE_COLUMNS)
     new_roles = replace_children(user_roles, last, last.select("userId", F.explode("_roles").alias("roleId")),
                                  "userId")
-    instructors = edits.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("userId")
+    instructors = edits.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("request_id", "userId")
     new_profiles = insert(profiles, blank_profiles(instructors, profiles))
     return ChangeResult({"users": new_users, "user_roles": new_roles, "profiles": new_profiles}, outcomes(j),
                         edits={"users": Edits("userId", edits, UPDATE_COLUMNS)})
@@ -200,8 +203,11 @@ def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame)
     prim_is_number = prim_kind.isin("BIGINT", "DOUBLE") | prim_kind.startswith("DECIMAL")
     alt_is_array = F.coalesce(P.kind_of(P.field(v, "altStudio")).startswith("ARRAY"), F.lit(False))
     r = requests.withColumn("_uid", P.as_id(v, "userId"))
-    first = profiles.groupBy("userId").agg(F.min("profileId").alias("_first"))
-    r = r.join(first, r["_uid"] == first["userId"], "left").drop("userId")
+    own = profiles.select("userId", "profileId", created_by(profiles).alias("_since"))
+    first = (named_in(own, r.select(F.col("_uid").alias("userId")))
+             .groupBy("userId").agg(F.min("profileId").alias("_first"), F.min("_since").alias("_since")))
+    r = (r.join(first, r["_uid"] == first["userId"], "left").drop("userId")
+         .withColumn("_first", F.when(F.col("_since") < F.col("request_id"), F.col("_first"))))
     skills_not_array = ~F.coalesce(P.kind_of(P.field(v, "profileSkills")).startswith("ARRAY"), F.lit(False))
     j = with_status(r, (skills_not_array | (prim_is_number & ~alt_is_array), INVALID),
                (F.col("_first").isNull(), NOT_FOUND))

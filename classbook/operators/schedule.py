@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.calendar import as_timestamp, in_week
 from classbook.functions.clock import format_clock
+from classbook.operators.lookups import created_by
 from classbook.schemas import ALL_LOCATIONS, DAY_NAMES
 
 CLASS_COLUMNS = ["eventId", "eventName", "eventDescription", "isReservation", "reservationCount",
@@ -130,14 +131,15 @@ def next_class(class_types: DataFrame, entries: DataFrame, slots: DataFrame,
 
 
 def expand_schedule_locations(requests: DataFrame, locations: DataFrame) -> DataFrame:
-    """Location rows for new-class requests; -99 means every studio of the request's tenant.
+    """Location rows for new-class requests; -99 means every studio the request's tenant has when it arrives.
 
     ``requests`` has request_id, accountId and locationValues. Studios are joined
     by tenant, inactive ones included; any other value is one row, existing or not.
     """
     every = requests.where(F.col("locationValues") == F.lit(ALL_LOCATIONS))
     one = requests.where(~F.coalesce(F.col("locationValues") == F.lit(ALL_LOCATIONS), F.lit(False)))
-    studios = locations.select(F.col("accountId"), F.col("locationId"))
-    fan = every.join(studios, "accountId").select("request_id", "locationId")
+    studios = locations.select("accountId", "locationId", created_by(locations).alias("_since"))
+    fan = (every.join(studios, "accountId").where(F.col("_since") < F.col("request_id"))
+           .select("request_id", "locationId"))
     single = one.select("request_id", F.col("locationValues").cast("bigint").alias("locationId"))
     return fan.unionByName(single).withColumn("isActive", F.lit(True))

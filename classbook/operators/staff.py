@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions import payload as P
 from classbook.functions.text import fold
+from classbook.operators.lookups import created_by, named_in
 from classbook.schemas import ROLE_NAMES, Role
 
 USER_COLUMNS = ["userId", "accountId", "name", "email", "phone", "phone2", "address", "city", "state", "zip",
@@ -158,10 +159,11 @@ def validate_user_accounts(accounts: DataFrame, users: DataFrame, requests: Data
 
     ``requests`` has request_id, is_object, userId, accountId and accountCode.
     """
-    owners = users.select("userId", "accountId").join(accounts.select("accountId", "accountCode"), "accountId")
+    own = users.select("userId", "accountId", created_by(users).alias("_since"))
+    owners = named_in(own, requests.select("userId", "accountId")).join(accounts.select("accountId", "accountCode"), "accountId")
     owners = owners.select(F.col("userId").alias("_u"), F.col("accountId").alias("_a"),
-                           F.col("accountCode").alias("_c"), F.lit(True).alias("_hit"))
-    cond = ((requests["userId"] == owners["_u"]) & (requests["accountId"] == owners["_a"]) &
+                           F.col("accountCode").alias("_c"), "_since", F.lit(True).alias("_hit"))
+    cond = ((owners["_since"] < requests["request_id"]) & (requests["userId"] == owners["_u"]) & (requests["accountId"] == owners["_a"]) &
             (fold(requests["accountCode"]) == fold(owners["_c"])))
     j = requests.join(owners, cond, "left")
     valid = F.coalesce(F.col("is_object") & F.col("_hit"), F.lit(False))
@@ -176,12 +178,14 @@ def find_duplicate_users(users: DataFrame, requests: DataFrame) -> DataFrame:
 
     Fields compare ignoring case and accents; a NULL on either side never matches.
     """
-    people = (users.select(*[fold(F.col(c)).alias(f"_{c}") for c in PERSON_FIELDS])
-              .dropDuplicates().withColumn("_hit", F.lit(True)))
-    cond = None
+    keys = [fold(F.col(c)).alias(f"_{c}") for c in PERSON_FIELDS]
+    people = (named_in(users.select(*keys, created_by(users).alias("_since")), requests.select(*keys))
+              .groupBy(*[f"_{c}" for c in PERSON_FIELDS]).agg(F.min("_since").alias("_since"))
+              .withColumn("_hit", F.lit(True)))
+    cond = people["_since"] < requests["request_id"]
     for c in PERSON_FIELDS:
         term = fold(requests[c]) == people[f"_{c}"]
-        cond = term if cond is None else cond & term
+        cond = cond & term
     j = requests.join(people, cond, "left")
     return j.select("request_id", F.coalesce(F.col("_hit"), F.lit(False)).alias("is_duplicate"))
 
@@ -202,7 +206,8 @@ def resolve_accounts(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 
 def resolve_profiles(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, userId, profileId, status): the user's lowest profileId, or not_found."""
-    first = profiles.groupBy("userId").agg(F.min("profileId").alias("_pid")).withColumnRenamed("userId", "_uid")
+    first = (named_in(profiles.select("userId", "profileId"), requests.select("userId"))
+             .groupBy("userId").agg(F.min("profileId").alias("_pid")).withColumnRenamed("userId", "_uid"))
     j = requests.join(first, requests["userId"] == first["_uid"], "left")
     status = (F.when(~F.col("is_object"), F.lit("invalid"))
               .when(F.col("_pid").isNotNull(), F.lit("ok")).otherwise(F.lit("not_found")))

@@ -1,21 +1,21 @@
 """A day's change requests of every route applied to every table.
 
-The day is applied in three phases:
+Requests count in the order of their ids. The day is applied in three phases:
 
 1. Inserts (accounts, studios, users, class types, classes, members,
-   check-ins, catalogue entries), so later requests can name what was created.
-2. Edits. Every edit route is checked against the tables after phase 1; their
-   accepted column edits are then merged per table so that for each row and
-   column the latest request wins, whichever route sent it (an edit after a
-   deactivation re-activates, a deactivation after an edit deactivates).
-   Child rows that an edit replaces (a user's roles, a class's location rows)
-   are replaced route by route.
-3. Requests that depend on the edited tables: profile updates, instructor
-   assignments, deletions of classes, and role reordering.
-
-Within a route requests apply in request order. The run writes the tables it
-changed, a manifest naming the current location of every table (unchanged
-tables are never copied), the outcomes of all requests with their route, the
+   check-ins, catalogue entries). Each new row keeps the request that created it.
+2. Edits. A request finds a row only if it came after the one that created the row
+   and before the one that deletes it. The accepted column edits of all routes are then merged
+   per table so that for each row and column the latest request wins (an edit after a
+   deactivation re-activates, a deactivation after an edit deactivates). Role lists and
+   location rows come from the latest request that replaces them.
+3. Profile updates, instructor assignments, deletions of classes, and role reordering.
+
+So outcomes and tables are those of applying one request after another, with one
+exception: a new user is compared with the other users as they were before the day's edits.
+
+The run writes the tables it changed, a manifest of the folders that hold each table now
+(unchanged tables are never copied, and check-ins are added in a second folder), the outcomes of all requests with their route, the
 day's log lines and a quarantine of bodies that are not JSON objects.
 """
 
@@ -31,6 +31,8 @@ from classbook.functions import payload as P
 from classbook.operators import staff as read_staff
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
 from classbook.operators.changes.base import merge_edits
+from classbook.operators.lookups import CREATED_BY, track_creation
+from classbook.operators.schedule import DEFAULT_AS_OF
 from classbook.plans.change_jobs import ROUTES
 from classbook.schemas import INVALID, MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
 from classbook.session import prepare_session, work_dir
@@ -44,6 +46,9 @@ EDITS = ["update_locations", "update_users", "set_password_hashes", "deactivate_
          "deactivate_events", "update_schedules", "update_members"]
 AFTER_EDITS = ["update_profiles", "upsert_assignments", "delete_schedules"]
 
+# Tables with rows that a later request of the day can name.
+NAMED_LATER = ["locations", "users", "profiles", "class_types", "schedule_entries", "members"]
+
 # The tables each route reads; a changed table is materialised only when a later route reads it.
 READS = {
     "register_accounts": {"accounts", "users", "user_roles"},
@@ -71,14 +76,8 @@ READS = {
 }
 
 
-def busiest_day(api_requests: DataFrame) -> dt.date:
-    """The UTC date with the most requests (the earliest such date on a tie); one small aggregate."""
-    per_day = api_requests.groupBy(F.to_date("receivedAt").alias("d")).agg(F.count(F.lit(1)).alias("n"))
-    return per_day.orderBy(F.col("n").desc(), F.col("d").asc()).first()["d"]
-
-
-def _apply(job: str, t: dict, reqs: DataFrame):
-    """One route's change on the current tables."""
+def _apply(job: str, t: dict, reqs: DataFrame, deletions: DataFrame | None):
+    """One route's change on the current tables; ``deletions`` are the day's checked deletions of classes."""
     if job == "register_accounts":
         return staff.register_accounts(t["accounts"], t["users"], t["user_roles"], reqs)
     if job == "add_locations":
@@ -106,11 +105,12 @@ def _apply(job: str, t: dict, reqs: DataFrame):
                                       t["locations"], reqs)
     if job == "update_schedules":
         return schedule.update_schedules(t["schedule_entries"], t["schedule_locations"], t["schedule_staff"],
-                                         t["locations"], reqs)
+                                         t["locations"], reqs,
+                                         None if deletions is None else schedule.deletions(deletions))
     if job == "upsert_assignments":
         return schedule.upsert_assignments(t["schedule_staff"], reqs)
     if job == "delete_schedules":
-        return schedule.delete_schedules(t["schedule_entries"], t["schedule_locations"], reqs)
+        return schedule.delete_schedules(t["schedule_entries"], t["schedule_locations"], reqs, deletions)
     if job == "enroll_members":
         return members.enroll_members(t["members"], t["member_accounts"], reqs)
     if job == "update_members":
@@ -126,15 +126,15 @@ def _apply(job: str, t: dict, reqs: DataFrame):
     raise ValueError(f"unknown change {job}")
 
 
-def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=None) -> DataFrame:
-    """Apply the requests received on ``day`` (default: the busiest day) and write every output under ``out_dir``.
+def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=DEFAULT_AS_OF) -> DataFrame:
+    """Apply the requests received on the UTC date ``day`` and write every output under ``out_dir``.
 
     Returns the outcomes (request_id, route, status, new_id) read back from the written files.
     """
     prepare_session(spark)
     t = read_tables(spark, tables_dir)
     api = t.pop("api_requests")
-    day = dt.date.fromisoformat(str(day)) if day is not None else busiest_day(api)
+    day = dt.date.fromisoformat(str(day))
     start = dt.datetime(day.year, day.month, day.day)
     todays = api.where((F.col("receivedAt") >= F.lit(start.isoformat(sep=" ")).cast("timestamp")) &
                        (F.col("receivedAt") < F.lit((start + dt.timedelta(days=1)).isoformat(sep=" "))
@@ -143,9 +143,11 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     t["plans"] = catalogue.starting_plans(spark)
     t["roles"] = catalogue.starting_roles(spark)
     t["member_accounts"] = spark.createDataFrame([], MEMBER_ACCOUNT_DDL)
-    present = {r.route for r in todays.groupBy("route").count().collect()}
+    for name in NAMED_LATER:
+        t[name] = track_creation(t[name])
+    present = {r.route for r in todays.where(F.col("route").isin(*ROUTES.values())).select("route").distinct().collect()}
     changed, outboxes, results, pending = set(), [], [], {}
-    appended = None
+    appended = deletions = None
     plan = [job for job in INSERTS + EDITS + AFTER_EDITS + ["move_rank_sequence"] if ROUTES[job] in present]
 
     def keep(name: str, df: DataFrame, after: str) -> None:
@@ -156,7 +158,7 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
 
     def run(job: str, defer_edits: bool) -> None:
         nonlocal appended
-        res = _apply(job, t, requests_for(todays, ROUTES[job]))
+        res = _apply(job, t, requests_for(todays, ROUTES[job]), deletions)
         for name, df in res.tables.items():
             if name == "check_ins_appended":
                 appended = df
@@ -170,6 +172,13 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     for job in INSERTS:
         if ROUTES[job] in present:
             run(job, defer_edits=False)
+    if ROUTES["delete_schedules"] in present:
+        moves = None
+        if ROUTES["update_schedules"] in present:
+            _, moves = schedule.read_reschedules(t["schedule_entries"], requests_for(todays, ROUTES["update_schedules"]))
+            moves = schedule.rooms_given(moves, t["locations"])
+        deletions = schedule.check_deletions(t["schedule_entries"], t["schedule_locations"],
+                                             requests_for(todays, ROUTES["delete_schedules"]), moves)
     for job in EDITS:
         if ROUTES[job] in present:
             run(job, defer_edits=True)
@@ -195,20 +204,21 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
         "request_id", F.when(F.col("is_object") & level.isin(*LEVELS), F.lit(OK)).otherwise(F.lit(INVALID))
         .alias("status"), F.lit(None).cast("bigint").alias("new_id"), F.lit(LOGGER_ROUTE).alias("route")))
 
-    # Only changed tables are written; a manifest says where each table's current version lives.
-    locations_now = []
+    # Only changed tables are written; a manifest says which folders hold each table now.
+    manifest = []
     for name, df in t.items():
+        paths = [os.path.join(tables_dir, f"{name}.parquet")] if name in TABLE_DDL else []
         if name in changed:
-            path = os.path.join(out_dir, "tables", name)
-            df.write.mode("errorifexists").parquet(path)
-        else:
-            path = os.path.join(tables_dir, f"{name}.parquet") if name in TABLE_DDL else None
-        locations_now.append((name, path, name in changed))
+            paths = [os.path.join(out_dir, "tables", name)]
+            df.drop(CREATED_BY).write.mode("errorifexists").parquet(paths[0])
+        if name == "check_ins" and appended is not None:
+            paths.append(os.path.join(out_dir, "tables", "check_ins_appended"))
+            appended.select(*df.columns).write.mode("errorifexists").parquet(paths[-1])
+            changed.add(name)
+        manifest.append((name, paths, name in changed))
     # One row per table; a catalogue built by the job and left unchanged has no path.
-    spark.createDataFrame(locations_now, "table_name STRING, path STRING, changed BOOLEAN").coalesce(1).write.mode(
-        "errorifexists").option("ignoreNullFields", "false").json(os.path.join(out_dir, "manifest"))
-    if appended is not None:
-        appended.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", "check_ins_appended"))
+    spark.createDataFrame(manifest, "table_name STRING, paths ARRAY<STRING>, changed BOOLEAN").coalesce(1).write.mode(
+        "errorifexists").json(os.path.join(out_dir, "manifest"))
     for box in outboxes:
         box.write.mode("append").parquet(os.path.join(out_dir, "outbox"))
     log_lines(todays).write.mode("errorifexists").parquet(os.path.join(out_dir, "log_lines"))
@@ -223,6 +233,6 @@ def apply_request_batch(spark: SparkSession, tables_dir: str, out_dir: str, day=
     return spark.read.parquet(os.path.join(out_dir, "outcomes")).select("request_id", "route", "status", "new_id")
 
 
-def apply_request_batch_job(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
+def apply_request_batch_job(spark: SparkSession, tables_dir: str, day=DEFAULT_AS_OF) -> DataFrame:
     """Apply one day's requests of every route to every table, into a fresh folder."""
     return apply_request_batch(spark, tables_dir, work_dir(spark, "request_batch"), day)

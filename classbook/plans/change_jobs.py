@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classbook.operators import staff as read_staff
 from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
-from classbook.operators.changes.base import ChangeResult
-from classbook.schemas import MEMBER_ACCOUNT_DDL
-from classbook.session import output_dir, prepare_session, work_dir
+from classbook.operators.changes.base import ChangeResult, insert
+from classbook.schemas import MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
+from classbook.session import path_exists, prepare_session, source_dir, work_dir
 from classbook.sources.requests import requests_for
 from classbook.sources.tables import read_table
 
@@ -103,11 +104,25 @@ def enroll_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(spark, "enroll_members", members.enroll_members(mem, links, reqs))
 
 
+def recorded_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check-ins recorded from requests so far, each with its request_id; the older ones are in ``check_ins``."""
+    schema = f"request_id BIGINT, {TABLE_DDL['check_ins']}"
+    place = source_dir(spark, "attendance", tables_dir)
+    return spark.read.schema(schema).parquet(place) if path_exists(spark, place) else spark.createDataFrame([], schema)
+
+
 def record_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append accepted check-ins to the attendance table kept under the checkpoint root."""
+    """Append accepted check-ins to the attendance recorded for these tables.
+
+    A request that an earlier run recorded isn't recorded again and keeps its id.
+    """
     reqs, (ci,) = _setup(spark, tables_dir, "record_attendance", "check_ins")
-    result = members.record_attendance(ci, reqs)
-    result.tables["check_ins_appended"].write.mode("append").parquet(output_dir(spark, "attendance"))
+    before = recorded_attendance(spark, tables_dir)
+    done = before.join(reqs.select("request_id"), "request_id", "left_semi").select(
+        "request_id", F.lit(OK).alias("status"), F.col("attendanceId").alias("new_id"))
+    result = members.record_attendance(insert(ci, before), reqs.join(done, "request_id", "left_anti"))
+    result.tables["check_ins_appended"].write.mode("append").parquet(source_dir(spark, "attendance", tables_dir))
+    result.outcomes = result.outcomes.unionByName(done)
     return write_result(spark, "record_attendance", result)
 
 

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classbook.session import output_dir, prepare_session
+from classbook.session import prepare_session, source_dir
 from classbook.streaming.attendance import read_attendance, stream_attendance
 from classbook.streaming.logs import read_streamed_lines, stream_logs
 
 
-def _place(spark: SparkSession, job: str, tables_dir: str) -> str:
-    # One sink and checkpoint per source folder, so rerunning resumes instead of repeating.
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_dir(spark, job), tag)
-
-
 def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
     """(folder, file name filter) to stream a table from: its own folder, or its single file in ``tables_dir``."""
     path = os.path.join(tables_dir, f"{table}.parquet")
@@ -32,7 +25,7 @@ def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str
 def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the check-in files into the month-partitioned attendance table; return it."""
     prepare_session(spark)
-    place = _place(spark, "attendance_stream", tables_dir)
+    place = source_dir(spark, "attendance_stream", tables_dir)
     source, file_glob = stream_source(spark, tables_dir, "check_ins")
     q = stream_attendance(spark, source, os.path.join(place, "table"), os.path.join(place, "checkpoint"),
                           file_glob=file_glob)
@@ -43,7 +36,7 @@ def stream_attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the client log requests into log lines by sink; return the lines."""
     prepare_session(spark)
-    place = _place(spark, "log_stream", tables_dir)
+    place = source_dir(spark, "log_stream", tables_dir)
     source, file_glob = stream_source(spark, tables_dir, "api_requests")
     for q in stream_logs(spark, source, os.path.join(place, "sink"), os.path.join(place, "checkpoint"),
                          file_glob=file_glob):

@@ -63,5 +63,7 @@ def publish_weekly_schedule(class_types: DataFrame, entries: DataFrame, slots: D
     rows = main_schedule(class_types, entries, slots, as_of)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = os.path.join(week_dir(out_dir, as_of), f"version={stamp}-{uuid.uuid4().hex[:8]}")
-    export_json(rows.withColumn(TENANT, F.col("accountId")), target, partition_by=[TENANT])
+    # A small tenant gets one file; Spark splits a large one over several tasks.
+    by_tenant = rows.withColumn(TENANT, F.col("accountId")).hint("rebalance", TENANT)
+    export_json(by_tenant, target, partition_by=[TENANT])
     return read_published_week(rows.sparkSession, out_dir, as_of, rows.schema).select(*rows.columns)

@@ -7,6 +7,7 @@ zone; ``work_dir`` finds the shared folder for checkpoints and written outputs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -86,3 +87,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A stable output folder for ``job`` under the checkpoint root (reruns replace it)."""
     return os.path.join(checkpoint_root(spark), "published", job)
+
+
+def source_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The output folder of ``job`` for one folder of tables, so that a rerun resumes instead of repeating."""
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return os.path.join(output_dir(spark, job), tag)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -146,6 +146,9 @@ def test_record_attendance(spark, data_root, scale):
     want = simulate(all_requests(d, "/membership-attendance/add-attendance"), rule,
                     max_key(d, "check_ins", "attendanceId"))
     assert outcome_rows(change_jobs.record_attendance_job(spark, d)) == want
+    assert outcome_rows(change_jobs.record_attendance_job(spark, d)) == want
+    recorded = [r.attendanceId for r in change_jobs.recorded_attendance(spark, d).collect()]
+    assert sorted(recorded) == sorted(w[2] for w in want if w[1] == "ok")
 
 
 @pytest.mark.parametrize("scale", SCALES)
