@@ -2,8 +2,8 @@
 
 Texts are cut into overlapping passages with TF-IDF weights for the benchmark's own content words.
 A randomised singular value decomposition of all passages, done in sums over tasks, gives a latent
-space; passages near an item by cosine there are its candidates. A candidate counts if the
-longest common subsequence with the item covers most of it, and if the item's last sentence,
+space; passages near an item by cosine there are its candidates. Only this search leaves out words that
+many texts have. A candidate counts if the longest common subsequence with the item covers most of its content words, and if the item's last sentence,
 which holds the answer, is there too.
 """
 
@@ -48,19 +48,18 @@ class Items:
         self.ids = [i for i, *_ in words]
         self.terms = np.unique(np.concatenate([*content, np.zeros(0, np.uint64)]))
         self.words = [find_in(w, self.terms) for w in content]
+        self.reach = np.array([np.count_nonzero(find_in(w, self.terms) >= 0) for *_, w in words])
         answers = [t.rstrip(" .!?\n").replace("!", ".").replace("?", ".").replace("\n", ".").rpartition(".")[2] for _, t, _ in words]
         self.answers = [a[a >= 0] for a in (find_in(hash_text(t, LETTERS_AND_DIGITS), self.terms) for t in answers)]
-        self.useful = np.ones(len(self.terms), bool)
 
-    def keep_rare(self, often: np.ndarray, limit: float) -> None:
-        """From now on only words in at most ``limit`` texts count, but each item keeps its rarest few."""
-        self.useful = np.zeros(len(self.terms), bool)
+    def rare(self, often: np.ndarray, limit: float) -> np.ndarray:
+        """True for the words to search candidates by: those in at most ``limit`` texts, and the rarest few of each item."""
+        useful = np.zeros(len(self.terms), bool)
         for w in self.words:
             own = np.unique(w)
-            self.useful[own[often[own] <= limit]] = True
-            self.useful[own[np.argsort(often[own], kind="stable")[:FEW_WORDS]]] = True
-        self.words = [w[self.useful[w]] for w in self.words]
-        self.answers = [a[self.useful[a]] for a in self.answers]
+            useful[own[often[own] <= limit]] = True
+            useful[own[np.argsort(often[own], kind="stable")[:FEW_WORDS]]] = True
+        return useful
 
 
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
@@ -95,24 +94,26 @@ def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Passages:
-    """All passages of a batch with two content words or more, as rows of (term, count)."""
+    """All passages of a batch with two useful words or more, as rows of (term, count).
+
+    ``words`` holds all content words of the texts, the others too; text i has those from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
     def __init__(self, batch: pa.RecordBatch, useful: np.ndarray):
         lengths = np.array([len(x) // 4 for x in batch.column(1).to_pylist()], np.int64)
-        self.terms = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int32)
+        self.words = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int32)
         self.bounds = np.concatenate([[0], np.cumsum(lengths)])
         gaps = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32).astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(gaps)])
         self.places = ends[1:] - np.repeat(ends[self.bounds[:-1]], lengths)
-        doc = np.repeat(np.arange(len(lengths)), lengths)
-        keep = useful[self.terms]
-        self.terms, self.places, doc = self.terms[keep], self.places[keep], doc[keep]
-        self.bounds = np.searchsorted(doc, np.arange(len(lengths) + 1))
-        last = self.places // STEP
+        self.docs = np.repeat(np.arange(len(lengths)), lengths)
+        keep = useful[self.words]
+        terms, places, doc = self.words[keep], self.places[keep], self.docs[keep]
+        last = places // STEP
         # Each word lies in the passage that starts last before it and in the one before that.
         width = int(last.max(initial=0)) + 2
         key = np.concatenate([doc * width + last, (doc * width + last - 1)[last > 0]])
-        term = np.concatenate([self.terms, self.terms[last > 0]])
+        term = np.concatenate([terms, terms[last > 0]])
         order = np.lexsort((term, key))
         key, term = key[order], term[order]
         new = np.ones(len(key), bool)
@@ -127,6 +128,12 @@ class Passages:
         self.term, self.count = term[keep], counts[keep].astype(np.float32)
         self.doc, self.start = self.passages // width, self.passages % width * STEP
 
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the content words of each passage begin and end in ``words``."""
+        width = int(self.places.max(initial=0)) + PASSAGE + STEP
+        place, start = self.docs * width + self.places, self.doc * width + self.start
+        return np.searchsorted(place, start), np.searchsorted(place, start + PASSAGE)
+
     def weights(self, idf: np.ndarray) -> np.ndarray:
         """TF-IDF weights, with rows of length 1."""
         w = (1 + np.log(self.count)) * idf[self.term]
@@ -254,35 +261,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col
         yield _chunks(total)
 
     often = _summed(content.mapInArrow(count, "chunk int, part binary"), (len(items.terms),))
-    items.keep_rare(often, max(FEW_TEXTS, RARE_SHARE * texts.count()))
-    useful = items.useful
+    useful = items.rare(often, max(FEW_TEXTS, RARE_SHARE * texts.count()))
     idf, basis, _ = latent_space(content, useful)
     basis = basis.astype(np.float32)
     wanted = np.zeros((len(items.ids), basis.shape[1]), np.float32)
     for k, w in enumerate(items.words):
-        term, n = np.unique(w, return_counts=True)
+        term, n = np.unique(w[useful[w]], return_counts=True)
         wanted[k] = ((1 + np.log(n)) * idf[term]) @ basis[term]
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
-    reach = np.array([len(w) for w in items.words])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(len(items.terms), bool)
         for batch in small_parts(batches):
             p, found = Passages(batch, useful), {}
             latent = p.times(p.weights(idf), basis)
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            begin, end = p.stretches()
             for first in range(0, len(latent), 1 << 14):
-                near = latent[first:first + (1 << 14)] @ wanted.T
-                for row, k in np.argwhere(near >= MIN_COSINE).tolist():
-                    doc, start = int(p.doc[first + row]), int(p.start[first + row])
-                    low, high = p.bounds[doc], p.bounds[doc + 1]
-                    # The item may begin before the passage or end after it; its own content words bound how far.
-                    a, b = low + np.searchsorted(p.places[low:high], [start, start + PASSAGE])
-                    part = p.terms[max(low, a - reach[k]):min(high, b + reach[k])]
-                    covered = common_length(items.words[k], part) / reach[k]
-                    if covered >= MIN_COVERED:
-                        answer = common_length(items.answers[k], part) / len(items.answers[k]) if len(items.answers[k]) else 1.0
-                        if answer >= MIN_ANSWER:
-                            found[doc, k] = max(found.get((doc, k), (0.0,)), (covered, answer, float(near[row, k])))
+                near = wanted @ latent[first:first + (1 << 14)].T
+                for k in np.flatnonzero(near.max(axis=1) >= MIN_COSINE).tolist():
+                    row = first + np.flatnonzero(near[k] >= MIN_COSINE)
+                    # The item may begin before the passage or end after it; its own words bound how far.
+                    a = np.maximum(p.bounds[p.doc[row]], begin[row] - items.reach[k])
+                    b = np.minimum(p.bounds[p.doc[row] + 1], end[row] + items.reach[k])
+                    # No subsequence is longer than the number of the item's words in the stretch.
+                    own[items.words[k]] = True
+                    hits = np.concatenate([[0], np.cumsum(own[p.words])])
+                    own[items.words[k]] = False
+                    enough = (hits[b] - hits[a]) / len(items.words[k]) >= MIN_COVERED
+                    for r, low, high in zip(row[enough].tolist(), a[enough], b[enough]):
+                        part, answer = p.words[low:high], items.answers[k]
+                        covered = common_length(items.words[k], part) / len(items.words[k])
+                        answered = common_length(answer, part) / len(answer) if len(answer) else 1.0
+                        if covered >= MIN_COVERED and answered >= MIN_ANSWER:
+                            doc = int(p.doc[r])
+                            found[doc, k] = max(found.get((doc, k), (0.0,)), (covered, answered, float(near[k, r - first])))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array([d for d, _ in found], pa.int64())), pa.array([items.ids[k] for _, k in found], pa.int64()),
                 *(pa.array([v[i] for v in found.values()], pa.float64()) for i in (2, 0, 1))],

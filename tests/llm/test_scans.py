@@ -51,6 +51,26 @@ def test_benchmark_items_are_found_even_reworded(spark, tmp_path):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_judged_by_all_content_words(spark):
+    # Made-up items: 8 rare words among 18 that many texts have. The leak lacks 3 of the rare ones.
+    often, rng = [f"often{i}" for i in range(180)], random.Random(5)
+    items = []
+    for i in range(10):
+        words = often[18 * i:18 * i + 18]
+        for k in range(8):
+            words.insert(3 * k, f"rare{i}n{k}")
+        items.append((i, " ".join(words)))
+    texts = [(i, " ".join(rng.sample(often, 120))) for i in range(60)]
+    leak = items[4][1]
+    for k in (1, 3, 6):
+        leak = leak.replace(f"rare4n{k}", "other")
+    texts.append((100, f"{prose(1, 60)} {leak} {prose(2, 60)}"))
+    # The rare words alone are no leak.
+    texts.append((101, f"{prose(3, 60)} {' '.join(f'rare6n{k}' for k in range(8))} {prose(4, 60)}"))
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, round(r.covered * 26)) for r in found] == [(100, 4, 23)]
+
+
 def test_license_notices_and_their_spans(spark):
     long = NOTICES["BSD"][0]
     texts = [None, "", prose(1, 100), f"{prose(2, 30)}\n{NOTICES['MIT'][0]}\n{prose(3, 30)}",
