@@ -37,6 +37,7 @@ class Items:
     """The benchmark's items as numbered content words.
 
     Words in over a twentieth of the items are no content words, except in items that would have too few without them.
+    An answer of such words alone keeps them all.
     """
 
     def __init__(self, rows: list[tuple[int, str]]):
@@ -46,11 +47,13 @@ class Items:
         common = seen[often > max(2, COMMON_SHARE * len(words))]
         content = [w if np.isin(w, common, invert=True).sum() < FEW_WORDS else w[~np.isin(w, common)] for *_, w in words]
         self.ids = [i for i, *_ in words]
-        self.terms = np.unique(np.concatenate([*content, np.zeros(0, np.uint64)]))
+        answers = [t.rstrip(" .!?\n").replace("!", ".").replace("?", ".").replace("\n", ".").rpartition(".")[2] for _, t, _ in words]
+        answers = [hash_text(t, LETTERS_AND_DIGITS) for t in answers]
+        answers = [a[np.isin(a, w)] if np.isin(a, w).any() else a for a, w in zip(answers, content)]
+        self.terms = np.unique(np.concatenate([*content, *answers, np.zeros(0, np.uint64)]))
         self.words = [find_in(w, self.terms) for w in content]
         self.reach = np.array([np.count_nonzero(find_in(w, self.terms) >= 0) for *_, w in words])
-        answers = [t.rstrip(" .!?\n").replace("!", ".").replace("?", ".").replace("\n", ".").rpartition(".")[2] for _, t, _ in words]
-        self.answers = [a[a >= 0] for a in (find_in(hash_text(t, LETTERS_AND_DIGITS), self.terms) for t in answers)]
+        self.answers = [find_in(a, self.terms) for a in answers]
 
     def rare(self, often: np.ndarray, limit: float) -> np.ndarray:
         """True for the words to search candidates by: those in at most ``limit`` texts, and the rarest few of each item."""

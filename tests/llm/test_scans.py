@@ -71,6 +71,16 @@ def test_leaks_are_judged_by_all_content_words(spark):
     assert [(r.doc_id, r.item_id, round(r.covered * 26)) for r in found] == [(100, 4, 23)]
 
 
+def test_answers_of_common_words_are_looked_for(spark):
+    # Made-up items that all end with the same few words.
+    vocabulary = [f"w{i}x" for i in range(900)]
+    items = [(i, prose(i, 30, vocabulary).rstrip(".") + ". Both are right.") for i in range(10)]
+    texts = [(i, prose(500 + i, 150)) for i in range(30)]
+    texts += [(100, items[2][1]), (101, items[3][1].replace("Both are right", "Neither one fits")), (102, prose(9, 60) + " " + items[4][1])]
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.answer_covered) for r in found} == {(100, 2, 1.0), (102, 4, 1.0)}
+
+
 def test_license_notices_and_their_spans(spark):
     long = NOTICES["BSD"][0]
     texts = [None, "", prose(1, 100), f"{prose(2, 30)}\n{NOTICES['MIT'][0]}\n{prose(3, 30)}",
