@@ -15,24 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.llm.arrays import LETTERS_AND_DIGITS, Hasher, find_in, hash_text, hash_words, text_slices
+from classbook.llm.notices import NOTICES, TELLING
 
-#: Notices by license, as their publishers suggest them or as they are usually shortened.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"],
-}
 GRAM, WINNOW, BAND = 3, 2, 4
 MIN_COVERAGE = 0.8
 
@@ -43,6 +27,8 @@ class Index:
     def __init__(self, notices: dict[str, list[str]]):
         self.names = [name for name, texts in notices.items() for _ in texts]
         self.words = [hash_text(t, LETTERS_AND_DIGITS) for texts in notices.values() for t in texts]
+        telling = hash_text(TELLING, LETTERS_AND_DIGITS)
+        self.telling = [np.intersect1d(w, telling) for w in self.words]
         entries = []
         for k, words in enumerate(self.words):
             grams = Hasher(words).windows(min(GRAM, len(words)))
@@ -53,11 +39,22 @@ class Index:
         self.notice, self.place = np.array([e[1:] for e in entries]).T
 
     def candidates(self, grams: np.ndarray) -> np.ndarray:
-        """(notice, place of the notice's first word) wherever a fingerprint is found; the places may be negative."""
+        """(notice, place of the notice's first word) wherever a fingerprint is found, those with most fingerprints first.
+
+        The places may be negative.
+        """
         at = np.flatnonzero(find_in(grams, np.unique(self.grams)) >= 0)
         first, last = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
         entry = np.concatenate([np.arange(a, b) for a, b in zip(first, last)]) if len(at) else np.zeros(0, int)
-        return np.unique(np.stack([self.notice[entry], np.repeat(at, last - first) - self.place[entry]], axis=1), axis=0)
+        found, often = np.unique(np.stack([self.notice[entry], np.repeat(at, last - first) - self.place[entry]], axis=1),
+                                 axis=0, return_counts=True)
+        return found[np.argsort(-often, kind="stable")]
+
+    def may_match(self, k: int, words: np.ndarray, start: int, min_coverage: float) -> bool:
+        """Whether the words around ``start`` include enough of notice ``k`` in any order, and all its telling words."""
+        near = words[max(0, start - BAND):max(0, start + len(self.words[k]) + BAND)]
+        return (np.isin(self.words[k], near).sum() >= min_coverage * len(self.words[k])
+                and bool(np.isin(self.telling[k], near).all()))
 
 
 def align(notice: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
@@ -86,7 +83,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
     """One row per notice found: id, license, coverage (share of its words) and its span in bytes and in words.
 
     A notice that occurs twice gives two rows; of notices on the same words the one with the most
-    matched words stays, the first license in order on a tie. NULL and empty texts have none; repeated rows are scanned each.
+    matched words stays, on a tie the one with the highest coverage, then the shortest span. NULL and empty texts have none; repeated rows are scanned each.
     """
     index = Index(notices or NOTICES)
 
@@ -95,18 +92,24 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
             ids = batch.column(0)
             for texts in text_slices(batch.column(1)):
                 words, hashes = hash_words(texts, LETTERS_AND_DIGITS)
-                found = []
+                found: list[tuple] = []
+                spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
                 for k, start in index.candidates(Hasher(hashes).windows(GRAM)).tolist():
                     row = int(np.searchsorted(words.bounds, max(start, 0) + len(index.words[k]) // 2, "right")) - 1
                     rows = {int(np.searchsorted(words.bounds, p, "right")) - 1 for p in (max(start, 0), start + len(index.words[k]) - 1)} | {row}
                     for row in rows:
                         if 0 <= row < len(words.bounds) - 1:
                             low, high = words.bounds[row], words.bounds[row + 1]
+                            middle = start + len(index.words[k]) // 2
+                            if (any(a <= middle < b for a, b in spans.get((row, k), ()))
+                                    or not index.may_match(k, hashes[low:high], start - int(low), min_coverage)):
+                                continue
                             n, a, b = align(index.words[k], hashes[low:high], start - int(low))
-                            if n >= min_coverage * len(index.words[k]):
-                                found.append((row, -n, k, int(low) + a, int(low) + b))
+                            if n >= min_coverage * len(index.words[k]) and np.isin(index.telling[k], hashes[low + a:low + b]).all():
+                                found.append((row, -n, -n / len(index.words[k]), b - a, k, int(low) + a, int(low) + b))
+                                spans.setdefault((row, k), []).append((int(low) + a, int(low) + b))
                 kept: list[tuple] = []
-                for row, n, k, a, b in sorted(set(found)):
+                for row, n, _, _, k, a, b in sorted(set(found)):
                     if all(b <= x[3] or a >= x[4] for x in kept):
                         kept.append((row, n, k, a, b))
                 yield pa.RecordBatch.from_pylist([{

@@ -93,6 +93,26 @@ def test_license_notices_and_their_spans(spark):
     assert next(texts[3].encode()[r.start_byte:r.end_byte] for r in found if r.doc_id == 3) == b"Released under the MIT License"
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "CC-BY-4.0": "Licensed under CC BY 4.0.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "CC-BY-SA-3.0": "Licensed under CC BY-SA 3.0.",
+        "CC-BY-4.0 ": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1").replace("program", "library")}
+    found = scan_licenses(documents(spark, [(i, f"{prose(i, 30)}\n{t}\n{prose(i + 50, 30)}") for i, t in enumerate(texts.values())])).collect()
+    assert [r.license for r in sorted(found)] == [name.strip() for name in texts]
+
+
+def test_whole_notices_are_measured_to_their_end(spark):
+    whole = [(name, max(NOTICES[name], key=len)) for name in ("MIT", "BSD", "Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    texts = [f"{prose(i, 30)}\n{t}\n{prose(i + 50, 30)}" for i, (_, t) in enumerate(whole)]
+    found = sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())
+    assert [(r.license, r.coverage) for r in found] == [(name, 1.0) for name, _ in whole]
+    assert [texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode() for r in found] == [t.rstrip(".") for _, t in whole]
+
+
 def test_languages_of_unseen_texts(spark):
     learn = [(i, prose(i, 80), "en") for i in range(10)] + [(20 + i, prose(i, 80, GERMAN), "de") for i in range(10)] + [(40, None, "fr")]
     prototypes = learn_prototypes(documents(spark, learn))
