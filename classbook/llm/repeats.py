@@ -5,6 +5,9 @@ filed under the smallest hash of the short grams inside it, so equal windows are
 grams wherever they stand. Blocks of documents tell which grams they have, grams of two documents
 or more come back, and only the stretches around those go to the shards, one shard per range
 of grams. There an index finds, for each window, the first document with it.
+
+Equal stretches of a block are sent once. Windows under a gram that many blocks have go to shards one by one, by a hash
+of the whole window: equal windows still meet, and no shard grows with the number of documents that share a passage.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.llm.arrays import Hasher, Texts, find_in, mix, text_slices
 
 BLOCK_BYTES = 4 << 20
+#: A gram that comes more often, at most twice from each block, has its windows dealt one by one.
+MANY = 64
 
 
 def moving_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -95,27 +101,57 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
                          "grams": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        """For each block those of its grams that are there twice or more."""
+        """For each block those of its grams that are there twice or more, and those of them that are there very often."""
         parts = [np.frombuffer(x.as_py(), np.uint32) for x in table["grams"]]
         grams, often = np.unique(np.concatenate(parts), return_counts=True)
-        shared = grams[often > 1]
-        return table.set_column(2, "grams", pa.array([np.unique(p[find_in(p, shared) >= 0]).tobytes() for p in parts], pa.binary()))
+        shared, many = (pa.array([np.unique(p[find_in(p, g) >= 0]).tobytes() for p in parts], pa.binary())
+                        for g in (grams[often > 1], grams[often > MANY]))
+        return table.set_column(2, "grams", shared).append_column("many", many)
+
+    def keys(replies: pa.Table, column: str) -> np.ndarray:
+        """Shard and gram of all replies as sorted numbers."""
+        sizes = [len(x.as_py()) // 4 for x in replies[column]]
+        return np.sort(np.repeat(replies["shard"].to_numpy().astype(np.uint64) << np.uint64(32), sizes)
+                       | np.frombuffer(b"".join(replies[column].to_pylist()), np.uint32))
 
     def send(key, table: pa.Table, replies: pa.Table) -> pa.Table:
-        """The stretches around shared grams, by shard."""
+        """The stretches around shared grams, by shard.
+
+        Of equal stretches only those of the smallest id are sent. The others are repeats for certain; they go along as
+        ranges to remove, without their units.
+        """
         rows = []
         if len(replies):
-            sizes = [len(x.as_py()) // 4 for x in replies["grams"]]
-            shared = np.sort(np.repeat(replies["shard"].to_numpy().astype(np.uint64) << np.uint64(32), sizes)
-                             | np.frombuffer(b"".join(replies["grams"].to_pylist()), np.uint32))
+            shared, many = keys(replies, "grams"), keys(replies, "many")
             ids = table["id"].to_numpy()
             for part in text_slices(table["text"]):
                 values, bounds = units(part)
                 first, end, row, grams = file_windows(values, bounds, window, gram)
                 shard = grams % np.uint64(n_blocks)
-                hit = find_in(shard << np.uint64(32) | grams >> np.uint64(32), shared) >= 0
-                order = np.argsort(shard[hit], kind="stable")
-                first, end, row, shard = (x[hit][order] for x in (first, end, row, shard))
+                gram_key = shard << np.uint64(32) | grams >> np.uint64(32)
+                hit = find_in(gram_key, shared) >= 0
+                first, end, row, shard, single = (x[hit] for x in (first, end, row, shard, find_in(gram_key, many) >= 0))
+                times = np.where(single, end - first, 1)
+                step = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+                first, end, row, shard, single = (np.repeat(x, times) for x in (first, end, row, shard, single))
+                first = first + step
+                end = np.where(single, first + 1, end)
+                content = Hasher(values).spans(first, end + window - 1) + (end - first).astype(np.uint64)
+                shard = np.where(single, mix(content) % np.uint64(n_blocks), shard)
+                own = ids[part.first + row]
+                order = np.lexsort((own, content))
+                _, lead, size = np.unique(content[order], return_index=True, return_counts=True)
+                later = np.empty(len(own), bool)
+                later[order] = own[order] > np.repeat(own[order][lead], size)
+                if later.any():
+                    a, b, of = first[later], end[later], row[later]
+                    new = np.append(True, (a[1:] != b[:-1]) | (of[1:] != of[:-1]))
+                    a, b, of = a[new], b[np.append(new[1:], True)], of[new]
+                    rows.append((key[0].as_py(), key[0].as_py(), ids[part.first + of].tobytes(), (a - bounds[of]).tobytes(),
+                                 (b - a).tobytes(), None))
+                first, end, row, shard = (x[~later] for x in (first, end, row, shard))
+                order = np.argsort(shard, kind="stable")
+                first, end, row, shard = (x[order] for x in (first, end, row, shard))
                 names, cut = np.unique(shard, return_index=True)
                 for name, a, b in zip(names.tolist(), cut, np.append(cut[1:], len(shard))):
                     stretch = _stretch(values, first[a:b], end[a:b] - first[a:b] + window - 1)
@@ -126,6 +162,12 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
 
     def judge(table: pa.Table) -> pa.Table:
         """Stretches of units to remove, by block, from all that a shard was sent."""
+        known = table.filter(pc.is_null(table["stretches"]))
+        table = table.filter(pc.is_valid(table["stretches"]))
+        highs = [(_array(a) + _array(n) + window - 1).tobytes() for a, n in zip(known["starts"], known["windows"])]
+        known = pa.table({"block": known["block"], "ids": known["ids"], "low": known["starts"], "high": pa.array(highs, pa.binary())})
+        if not len(table):
+            return known
         ids, starts, windows = (np.concatenate([_array(x) for x in table[c]]) for c in ("ids", "starts", "windows"))
         kind = np.uint8 if units is bytes_of else np.uint64
         values = np.frombuffer(b"".join(table["stretches"].to_pylist()), kind)
@@ -154,8 +196,9 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
         order = np.argsort(block[run], kind="stable")
         names, cut = np.unique(block[run][order], return_index=True)
         parts = [np.split(x[order], cut[1:]) for x in (ids[run], low, high)]
-        return pa.table({"block": pa.array(names, pa.int64()), **{c: pa.array([x.tobytes() for x in p][:len(names)], pa.binary())
-                                                                 for c, p in zip(("ids", "low", "high"), parts)}})
+        found = pa.table({"block": pa.array(names, pa.int64()), **{c: pa.array([x.tobytes() for x in p][:len(names)], pa.binary())
+                                                                  for c, p in zip(("ids", "low", "high"), parts)}})
+        return pa.concat_tables([known, found])
 
     def cut_out(key, table: pa.Table, removed: pa.Table) -> pa.Table:
         ids, low, high = (np.concatenate([np.zeros(0, np.int64), *[_array(x) for x in removed[c]]]) for c in ("ids", "low", "high"))
@@ -177,7 +220,7 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
 
     blocks = texts.groupBy("block")
     told = blocks.applyInArrow(tell, "shard long, block long, grams binary")
-    answers = told.groupBy("shard").applyInArrow(answer, "shard long, block long, grams binary")
+    answers = told.groupBy("shard").applyInArrow(answer, "shard long, block long, grams binary, many binary")
     sent = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         send, "shard long, block long, ids binary, starts binary, windows binary, stretches binary")
     removed = sent.groupBy("shard").applyInArrow(judge, "block long, ids binary, low binary, high binary")

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from classbook.llm import repeats, substrings
+from classbook.llm import passages, repeats, substrings
 from classbook.llm.passages import remove_repeated_passages
 from classbook.llm.substrings import remove_repeated_bytes
 from classbook.llm.suffixes import suffix_array
@@ -41,8 +41,9 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_repeats_equal_a_plain_search(spark, monkeypatch, small):
+@pytest.mark.parametrize("small, many", [(False, 64), (True, 64), (True, 2)])
+def test_repeats_equal_a_plain_search(spark, monkeypatch, small, many):
+    monkeypatch.setattr(repeats, "MANY", many)
     if small:
         monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
     rows = corpus()
@@ -53,6 +54,20 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch, small):
     assert found == slowly(rows, lambda t: (t or "").encode().split(), b" ".join, 13)
 
 
+def test_no_shard_grows_with_the_documents_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    shared, words = prose(7, 30), [f"w{i}x" for i in range(5000)]
+    rows = [(i, f"{prose(2 * i, 15, words)} {shared} {prose(2 * i + 1, 15, words)}") for i in range(1200)]
+
+    def bounded(values, lengths, windows, ids):
+        if len(lengths) > 600:
+            raise ValueError(f"{len(lengths)} stretches in one shard")
+        return passages.first_documents(values, lengths, windows, ids)
+
+    found = repeats.remove_repeats(documents(spark, rows), passages.words_of, 13, 5, bounded, passages._without)
+    assert sorted(tuple(r) for r in found.collect()) == slowly(rows, lambda t: t.encode().split(), b" ".join, 13)
+
+
 def test_shards_agree_after_merging(monkeypatch):
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 4, 400).astype(np.uint8)
