@@ -1,9 +1,9 @@
 """Times of day, stored as seconds since midnight.
 
-Clients send start times as '6:30 PM'. The text is split at its first space
-into a clock and a suffix (all the rest), reads hours and minutes from the first two ':'
-fields, adds 12 hours for an exact 'PM' before noon and maps an exact
-'12 ... AM' to midnight; any other suffix, lower case included, changes nothing.
+Clients send start times as '6:30 PM'. The text is split at every space: the
+first piece is the clock, whose first two ':' fields are hours and minutes, and
+the second is the suffix. An exact 'PM' before noon adds 12 hours and an exact
+'12 ... AM' is midnight; any other suffix, lower case included, changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def _int_part(text: Column) -> Column:
 
 def parse_clock(text: Column) -> Column:
     """'h:mm AM/PM' to seconds since midnight; NULL when the fields are not numbers."""
-    parts = F.split(text, " ", 2)
+    parts = F.split(text, " ")
     clock = F.element_at(parts, 1)
     suffix = F.try_element_at(parts, F.lit(2))
     fields = F.split(clock, ":")

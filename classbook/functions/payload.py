@@ -101,6 +101,12 @@ def as_id(v: Column, name: str) -> Column:
             .when((k == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, "bigint")))
 
 
+def plain_id(v: Column, name: str) -> Column:
+    """An id from a whole JSON number or from text of digits alone; NULL otherwise."""
+    text = as_text(v, name)
+    return F.when(text.isNull() | text.rlike(r"^[0-9]+\z"), as_id(v, name))
+
+
 def as_int(v: Column, name: str) -> Column:
     """An integer field as INT; NULL when it does not fit."""
     return try_cast(as_id(v, name), "int")
@@ -129,6 +135,7 @@ def _leading(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, rf"^{JS_SPACE}*({pattern})", 1)
 
 
+DIGITS_PREFIX = r"[+-]?[0-9]+"
 NUMBER_PREFIX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
@@ -145,15 +152,15 @@ def _to_cents(number: Column) -> Column:
 
 
 def leading_int(v: Column, name: str) -> Column:
-    """A count read loosely: '' is 0, else the leading number truncated toward zero; NULL when none.
+    """A count read loosely: '' is 0, text gives the digits it starts with, a JSON number is truncated toward zero.
 
-    A JSON number or text starting (after white space) with a number counts;
-    null, booleans, arrays, objects and absent fields give NULL.
+    Text may have white space and a sign before the digits and anything after them, so '1e3' is 1 and '.5' is
+    NULL; null, booleans, arrays, objects and absent fields give NULL too.
     """
     f = field(v, name)
     k = kind_of(f)
     text = F.try_variant_get(f, "$", "string")
-    lead = _leading(text, NUMBER_PREFIX)
+    lead = _leading(text, DIGITS_PREFIX)
     number = F.when(k == "STRING", F.when(text == "", F.lit("0")).when(lead != "", lead)).when(_is_number_kind(k), text)
     return try_cast(_cut(number, 0), "int")
 

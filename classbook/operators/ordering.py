@@ -47,7 +47,7 @@ def max_id(table: DataFrame, key: str, floor: int = 0) -> int:
 
 
 def allocate_ids(requests: DataFrame, base: int, name: str = "new_id", by: str = "request_id",
-                 then: list[Column] | None = None, width: int = 1 << 20) -> DataFrame:
+                 then: list[Column] | None = None, width: int = 1 << 20, within: list[str] | None = None) -> DataFrame:
     """New keys ``base + rank`` for rows ranked 1, 2, ... by the integer ``by`` (then by ``then``).
 
     Rows are bucketed by ``by // width``; a window ranks rows inside each bucket
@@ -55,14 +55,15 @@ def allocate_ids(requests: DataFrame, base: int, name: str = "new_id", by: str =
     offsets. With a unique ``by`` a bucket holds at most ``width`` keys, so no
     window partition grows with the data, and the ranks are the same however
     the input is partitioned. Everything stays lazy: no job runs until the
-    result is used.
+    result is used. With ``within``, ranks start anew for each value of those columns.
     """
+    group = list(within or [])
     order = [F.col(by).asc()] + list(then or [])
     bucketed = requests.withColumn("_bucket", F.floor(F.col(by) / F.lit(width)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = bucketed.withColumn("_in", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    out = ranked.join(offsets, "_bucket")
+    counts = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = bucketed.withColumn("_in", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    out = ranked.join(offsets, [*group, "_bucket"])
     return out.withColumn(name, (F.lit(base) + F.col("_offset") + F.col("_in")).cast("long")).drop(
         "_bucket", "_offset", "_in")

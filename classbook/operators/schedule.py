@@ -45,17 +45,18 @@ def main_schedule(class_types: DataFrame, entries: DataFrame, slots: DataFrame,
                   as_of=DEFAULT_AS_OF, account_id=None) -> DataFrame:
     """This week's entries of active class types for all tenants (or one), with where each takes place.
 
-    ``locationValues`` is NULL for an entry without location rows, the studio
-    id for one row and -99 for two or more. Location rows are summarised per
+    ``locationValues`` is NULL for an entry without a studio, the studio id for
+    one and -99 for two or more; location rows without a studio don't count and
+    a studio listed twice counts twice. Location rows are summarised per
     entry before the join (a partial aggregate on the map side), so the join
     is one row per entry on each side.
     """
     if account_id is not None:
         entries = entries.where(F.col("accountId") == F.lit(account_id))
     where = slots.groupBy("scheduleMainId").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("locationId").alias("_loc"))
+        F.count("locationId").alias("_studios"), F.max("locationId").alias("_loc"))
     joined = scheduled_classes(class_types, entries, as_of).join(where, "scheduleMainId", "left")
-    location_values = F.when(F.col("_rows") > 1, F.lit(ALL_LOCATIONS).cast("bigint")).otherwise(F.col("_loc"))
+    location_values = F.when(F.col("_studios") > 1, F.lit(ALL_LOCATIONS).cast("bigint")).otherwise(F.col("_loc"))
     return joined.select(*CLASS_COLUMNS, *ENTRY_COLUMNS, location_values.alias("locationValues"))
 
 

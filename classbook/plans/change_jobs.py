@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.operators import staff as read_staff
-from classbook.operators.changes import catalogue, events, locations, members, schedule, staff
+from classbook.operators.changes import catalogue, events, locations, members, schedule, staff, upkeep
 from classbook.operators.changes.base import ChangeResult, insert
 from classbook.schemas import MEMBER_ACCOUNT_DDL, OK, TABLE_DDL
 from classbook.session import path_exists, prepare_session, source_dir, work_dir
 from classbook.sources.requests import requests_for
-from classbook.sources.tables import read_table
+from classbook.sources.tables import read_table, table_path
 
 ROUTES = {
     "add_skills": "/skill/add-skill",
@@ -46,12 +46,16 @@ ROUTES = {
 }
 
 
+def write_tables(out: str, result: ChangeResult) -> None:
+    """Write new tables, side outputs and outcomes to folders of ``out``."""
+    for name, df in {**result.tables, **result.extras, "outcomes": result.outcomes}.items():
+        df.write.mode("errorifexists").parquet(os.path.join(out, name))
+
+
 def write_result(spark: SparkSession, job: str, result: ChangeResult) -> DataFrame:
     """Write new tables, side outputs and outcomes to a fresh folder; return the outcomes read back."""
     out = work_dir(spark, job)
-    for name, df in {**result.tables, **result.extras}.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out, name))
-    result.outcomes.write.mode("errorifexists").parquet(os.path.join(out, "outcomes"))
+    write_tables(out, result)
     return spark.read.parquet(os.path.join(out, "outcomes"))
 
 
@@ -79,6 +83,17 @@ def append_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(spark, "append_roles", catalogue.append_roles(catalogue.starting_roles(spark), reqs))
 
 
+def maintain_catalogues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the night's requests for roles, skills and plans; return the entries that result."""
+    prepare_session(spark)
+    roles, lookups, requests = (spark.read.parquet(table_path(tables_dir, name))
+                                for name in ("roles", "lookups", "catalogue_requests"))
+    result = upkeep.maintain_catalogues(roles, lookups, requests)
+    out = work_dir(spark, "maintain_catalogues")
+    write_tables(out, result)
+    return spark.read.parquet(*[os.path.join(out, name) for name in result.tables])
+
+
 def update_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply studio edit requests."""
     reqs, (loc,) = _setup(spark, tables_dir, "update_locations", "locations")

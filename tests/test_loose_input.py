@@ -21,7 +21,7 @@ def one(spark, value, function):
 
 @pytest.mark.parametrize("number,count,price", [
     ('"12.99999999999"', 12, "13.00"), ('"0.00499999999999"', 0, "0.00"), ("0.00499999999999", 0, "0.00"), ('"0.005"', 0, "0.01"),
-    ('"-12.999x"', -12, "-13.00"), ('".5"', 0, "0.50"), ('"-.005"', 0, "-0.01"), ('"1e3"', 1000, "1000.00"), ("1e2", 100, "100.00"),
+    ('"-12.999x"', -12, "-13.00"), ('".5"', None, "0.50"), ('"-.005"', None, "-0.01"), ('"1e3"', 1, "1000.00"), ('"12.9abc"', 12, "12.90"), ("12.9", 12, "12.90"), ("1e2", 100, "100.00"),
     ('"12."', 12, "12.00"), ('""', 0, "0.00"), ('"abc"', None, None), ("null", None, None), ("7", 7, "7.00")])
 def test_numbers_are_not_rounded_before_they_are_cut(spark, number, count, price):
     body = f'{{"n": {number}}}'
