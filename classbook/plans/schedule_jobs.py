@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classbook.functions.calendar import week_of_year
 from classbook.functions.clock import format_clock
 from classbook.operators import schedule as sched
+from classbook.operators import teaching
 from classbook.plans.weekly import publish_weekly_schedule
 from classbook.session import output_dir, prepare_session
 from classbook.sources.tables import read_table
@@ -69,6 +70,21 @@ def next_class_job(spark: SparkSession, tables_dir: str, as_of="2025-06-18 12:00
                             _t(spark, tables_dir, "schedule_locations"), as_of)
 
 
+def _taught(spark: SparkSession, tables_dir: str, first_day, last_day) -> DataFrame:
+    names = ("schedule_entries", "class_types", "schedule_locations", "schedule_staff", "profiles")
+    return teaching.taught_classes(*[_t(spark, tables_dir, n) for n in names], first_day, last_day)
+
+
+def instructor_hours_job(spark: SparkSession, tables_dir: str, first_day="2025-06-01", last_day="2025-06-30") -> DataFrame:
+    """Classes and hours that each instructor taught at each studio in a period, for the payroll."""
+    return teaching.instructor_hours(_taught(spark, tables_dir, first_day, last_day))
+
+
+def instructor_clashes_job(spark: SparkSession, tables_dir: str, first_day="2025-06-15", last_day="2025-06-21") -> DataFrame:
+    """Classes of a period that overlap another class of the same instructor."""
+    return teaching.instructor_clashes(_taught(spark, tables_dir, first_day, last_day))
+
+
 def week_of_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Sunday-based week number of every entry's date."""
     e = _t(spark, tables_dir, "schedule_entries")

@@ -90,8 +90,13 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def source_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """The output folder of ``job`` for one folder of tables, so that a rerun resumes instead of repeating."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """The output folder of ``job`` for one folder of tables, so that a rerun resumes instead of repeating.
+
+    The folder's full name counts, with its file system, whatever folder the job was started from.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    full = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return os.path.join(output_dir(spark, job), tag)
 
 
