@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbook.llm.words import split_words
-from classbook.session import checkpoint_root
+from classbook.session import checkpoint_root, work_dir
 
 #: The most frequent function words of some languages, as they stand inside sentences.
 COMMON_WORDS = {
@@ -25,8 +25,9 @@ COMMON_WORDS = {
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MAX_LANGUAGES = 100
-REFERENCE_WORDS = 100
+REFERENCE_CHARS = 300
+#: Languages that every text is compared with, beside its own.
+COMMON_LANGUAGES = 20
 FEW_REPEATED = 50
 
 
@@ -106,64 +107,82 @@ def _shares(counts: str) -> Column:
     return F.transform(F.col(counts), lambda x: x / total)
 
 
-def language_references(measured: DataFrame, lang: str = "lang") -> list[tuple[str, list[float], list[float]]]:
-    """The usual histograms (characters, words) of the languages with the most texts that pass the base rules.
+def language_references(measured: DataFrame, lang: str = "lang") -> DataFrame:
+    """The usual histograms of every language: lang, n (texts), chars and words (shares).
 
-    Each share is the median over those texts, so that odd ones among them don't count. One row per
-    language comes to the driver, at most ``MAX_LANGUAGES``; texts of a rarer language are compared with these.
+    Each share is the median over the language's texts that pass the base rules and have ``REFERENCE_CHARS`` characters
+    or more, so that odd ones among them don't count.
     """
-    good = measured.where(~base_failed() & (F.col("n_words") >= REFERENCE_WORDS) & F.col(lang).isNotNull())
+    long_enough = F.expr(f"aggregate(char_counts, 0L, (n, x) -> n + x) >= {REFERENCE_CHARS}")
+    good = measured.where(~base_failed() & long_enough & F.col(lang).isNotNull())
     n_chars, n_words = 6, len(_common()) + 1
     shares = good.select(F.col(lang).alias("lang"), _shares("char_counts").alias("c"), _shares("word_counts").alias("w"))
-    usual = [F.percentile_approx(F.col(k)[i], 0.5, 1000) for k, n in (("c", n_chars), ("w", n_words)) for i in range(n)]
-    rows = (shares.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.array(*usual).alias("m"))
-            .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect())
+    usual = {k: F.array(*[F.percentile_approx(F.col(k)[i], 0.5, 1000) for i in range(n)]).alias(k)
+             for k, n in (("c", n_chars), ("w", n_words))}
 
-    def whole(shares: list[float]) -> list[float]:
-        return [x / (sum(shares) or 1) for x in shares]
+    def whole(k: str) -> Column:
+        return F.expr(f"transform(array(greatest(aggregate({k}, 0D, (n, x) -> n + x), 1e-9D)), t -> transform({k}, x -> x / t))[0]")
 
-    return [(r.lang, whole(r.m[:n_chars]), whole(r.m[n_chars:])) for r in rows]
+    return shares.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *usual.values()).select(
+        "lang", "n", whole("c").alias("chars"), whole("w").alias("words"))
 
 
-def distance(counts: str, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram and a reference."""
-    other = "array(" + ",".join(f"{x!r}D" for x in reference) + ")"
+def distance(counts: str, reference: str) -> Column:
+    """Jensen-Shannon distance (0 to 1) between a histogram and a reference, both given as SQL."""
     total = f"greatest(aggregate({counts}, 0L, (n, x) -> n + x), 1L)"
     term = "if({0} > 0, {0} * log2(2 * {0} / (p + q)), 0D)"
     return F.expr(f"""sqrt(greatest(0D, transform(array({total}), t -> aggregate(
-        zip_with(transform({counts}, x -> x / t), {other}, (p, q) -> ({term.format('p')} + {term.format('q')}) / 2),
+        zip_with(transform({counts}, x -> x / t), {reference}, (p, q) -> ({term.format('p')} + {term.format('q')}) / 2),
         0D, (a, x) -> a + x))[0]))""")
 
 
+def _with_verdict(measured: DataFrame, lang: str, max_char_distance: float, max_word_distance: float,
+                  char_guard: int, word_guard: int) -> DataFrame:
+    """``measured`` with base_failed, kept, char_distance, word_distance and nearest."""
+    references = language_references(measured, lang).checkpoint()
+    common = references.orderBy(F.desc("n"), "lang").limit(COMMON_LANGUAGES).collect()
+    n_chars = F.expr("aggregate(char_counts, 0L, (n, x) -> n + x)")
+
+    def compared(name: Column, chars: str, words: str) -> Column:
+        c, w = distance("char_counts", chars), distance("word_counts", words)
+        return F.struct(F.greatest(F.when(n_chars >= char_guard, c / max_char_distance).otherwise(0.0),
+                                   F.when(F.col("n_words") >= word_guard, w / max_word_distance).otherwise(0.0)).alias("over"),
+                        c.alias("char_distance"), w.alias("word_distance"), name.alias("nearest"))
+
+    def literal(shares: list[float]) -> str:
+        return "array(" + ",".join(f"{x!r}D" for x in shares) + ")"
+
+    own = references.select(F.col("lang").alias("own_"), F.col("chars").alias("own_chars_"), F.col("words").alias("own_words_"))
+    df = measured.join(own, F.col(lang) == F.col("own_"), "left")
+    near = [compared(F.lit(r.lang), literal(r.chars), literal(r.words)) for r in common]
+    listed = F.col("own_").isin([r.lang for r in common])
+    near.append(F.when(F.col("own_").isNotNull() & ~listed, compared(F.col("own_"), "own_chars_", "own_words_")))
+    best = F.array_min(F.filter(F.array(*near), lambda x: x.isNotNull()))
+    unknown = (F.col(lang).isNotNull() & F.col("own_").isNull()) | F.col("best_").isNull()
+    return df.withColumn("best_", best).withColumn("base_failed", base_failed()).withColumns({
+        "kept": ~F.col("base_failed") & (unknown | (F.col("best_.over") <= 1)),
+        "char_distance": F.col("best_.char_distance"), "word_distance": F.col("best_.word_distance"),
+        "nearest": F.col("best_.nearest")}).drop("best_", "own_", "own_chars_", "own_words_")
+
+
 def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", id_column: str = "doc_id",
                   max_char_distance: float = 0.2, max_word_distance: float = 0.5, char_guard: int = 300,
                   word_guard: int = 100) -> DataFrame:
     """One row per text: its id, the counts of ``measures``, base_failed, both distances and kept.
 
-    The distances belong to the language with the nearest histograms (the larger distance, each
-    against its limit, decides). Texts under ``char_guard`` characters or ``word_guard`` words pass
-    that comparison. Without any reference (no text passes the base rules, or no language is given)
-    the distances are NULL and only the base rules decide. The language column is used only to
-    average references, so a NULL or wrong language never fails a text. Repeated rows give repeated rows.
+    A text is compared with its own language and with the ``COMMON_LANGUAGES`` most frequent ones, so that a NULL or wrong
+    language doesn't fail it. The distances belong to the nearest (the larger distance, each against its limit, decides).
+    Texts under ``char_guard`` characters or ``word_guard`` words pass that comparison, and so do texts of a language
+    that has no reference: then, and without any reference (where the distances are NULL), only the base rules decide.
+    Repeated rows give repeated rows.
     """
     checkpoint_root(docs.sparkSession)
     slim = docs.select(F.col(id_column).alias("id_"), F.col(text).alias("text_"), F.col(lang).alias("lang_"))
     measured = measures(slim, "text_").drop("text_").checkpoint()
-    references = language_references(measured, "lang_")
-    n_chars = F.expr("aggregate(char_counts, 0L, (n, x) -> n + x)")
-    near = [F.struct(F.greatest(F.when(n_chars >= char_guard, c / max_char_distance).otherwise(0.0),
-                                F.when(F.col("n_words") >= word_guard, w / max_word_distance).otherwise(0.0)).alias("over"),
-                     c.alias("char_distance"), w.alias("word_distance"), F.lit(name).alias("nearest"))
-            for name, chars, words in references
-            for c, w in [(distance("char_counts", chars), distance("word_counts", words))]]
-    empty = F.expr("named_struct('over', 0D, 'char_distance', cast(NULL AS double), 'word_distance', cast(NULL AS double),"
-                   " 'nearest', cast(NULL AS string))")
-    best = F.array_min(F.array(*near)) if near else empty
-    judged = measured.withColumns({"base_failed": base_failed(), "best_": best})
+    judged = _with_verdict(measured, "lang_", max_char_distance, max_word_distance, char_guard, word_guard)
     return judged.select(
         F.col("id_").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("best_.over") <= 1)).alias("kept"),
-        "best_.char_distance", "best_.word_distance", "best_.nearest")
+        "kept", "char_distance", "word_distance", "nearest")
 
 
 def quality_rules_job(spark, tables_dir: str) -> DataFrame:
@@ -172,6 +191,11 @@ def quality_rules_job(spark, tables_dir: str) -> DataFrame:
 
 
 def keep_good(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those that the quality rules reject."""
-    kept = quality_rules(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without those that the quality rules reject.
+
+    The texts are written once beside their counts, so that no text is shuffled to meet its verdict.
+    """
+    path = work_dir(spark, "measured_texts")
+    measures(docs.select(F.struct(*docs.columns).alias("doc_"), F.col("text").alias("text_"), F.col("lang").alias("lang_")),
+             "text_").drop("text_").write.parquet(path)
+    return _with_verdict(spark.read.parquet(path), "lang_", 0.2, 0.5, 300, 100).where("kept").select("doc_.*")

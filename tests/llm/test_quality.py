@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+from classbook.llm import quality
 from classbook.llm.quality import keep_good, quality_rules
 from tests.llm.helpers import documents, prose
 
@@ -47,3 +48,18 @@ def test_texts_unlike_their_language_go(spark):
 def test_no_references_and_no_rows(spark):
     assert quality_rules(documents(spark, [(1, prose(1, 200))])).first().kept
     assert quality_rules(documents(spark, [(1, "a b")]).limit(0)).count() == 0
+
+
+def test_languages_without_a_reference_of_their_own(spark):
+    """Made-up Chinese text with a blank now and then is unlike English, but no Chinese text is there to compare it with."""
+    chinese = "".join(chr(0x4E00 + i * 37 % 900) + (" " if i % 30 == 29 else "") for i in range(400))
+    docs = documents(spark, [(i, prose(i, 300), "en") for i in range(20)] + [(50, chinese, "zh"), (51, prose(1, 300).upper(), "en")])
+    assert {r.doc_id for r in quality_rules(docs.where("doc_id != 50").union(docs.where("doc_id = 50"))).where("kept").collect()} == {*range(20), 50}
+
+
+def test_rare_languages_are_compared_with_their_own_reference(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COMMON_LANGUAGES", 1)
+    other = [f"{a}{b}ß" for a in "xyzqwk" for b in "öäüé"]
+    docs = documents(spark, [(i, prose(i, 300), "en") for i in range(20)] + [(100 + i, prose(i, 300, other), "xx") for i in range(5)]
+                     + [(200, " ".join(f"{i * 7919}" for i in range(300)), "xx")])
+    assert {r.doc_id for r in quality_rules(docs).where("kept").collect()} == {*range(20), *range(100, 105)}
