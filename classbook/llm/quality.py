@@ -139,7 +139,10 @@ def distance(counts: str, reference: str) -> Column:
 def _with_verdict(measured: DataFrame, lang: str, max_char_distance: float, max_word_distance: float,
                   char_guard: int, word_guard: int) -> DataFrame:
     """``measured`` with base_failed, kept, char_distance, word_distance and nearest."""
-    references = language_references(measured, lang).checkpoint()
+    spark = measured.sparkSession
+    path = work_dir(spark, "language_references")
+    language_references(measured, lang).write.parquet(path)
+    references = spark.read.parquet(path)  # Spark knows the size of a written table, and so broadcasts a small one
     common = references.orderBy(F.desc("n"), "lang").limit(COMMON_LANGUAGES).collect()
     n_chars = F.expr("aggregate(char_counts, 0L, (n, x) -> n + x)")
 
