@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from classbook.plans import (batch, catalog_jobs, change_jobs, io_jobs, request_jobs, schedule_jobs, staff_jobs,
+from classbook.plans import (batch, catalog_jobs, change_jobs, io_jobs, member_jobs, request_jobs, schedule_jobs, staff_jobs,
                              stream_jobs)
 
-_MODULES = [schedule_jobs, staff_jobs, catalog_jobs, request_jobs, change_jobs, io_jobs, stream_jobs]
+_MODULES = [schedule_jobs, staff_jobs, catalog_jobs, member_jobs, request_jobs, change_jobs, io_jobs, stream_jobs]
 
 
 def jobs() -> dict:
