@@ -1,4 +1,4 @@
-"""Mix sources to target weights with whole blocks of equal length.
+"""Mix sources to target weights with whole blocks of equal length, shorter ones for small sources.
 
 The words of each source are laid end to end in a seeded order and cut into equal blocks.
 Sainte-Lague apportionment (highest quotients of weight over 1, 3, 5, ...) gives each
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from classbook.llm.words import count_words
 
 BLOCK_WORDS = 128
+#: A source whose target is less than so many blocks gets shorter blocks, about as many as this.
+FEWEST_BLOCKS = 16
 SHARD_WORDS = 1 << 20
 MAX_SHARDS = 1024
 WEIGHTS = (5, 2, 1)
@@ -90,29 +92,32 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", id_
     rows.sort(key=lambda r: (r.source_ is None, r.source_ or ""))
     sizes = [r.n for r in rows]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], share, most)
-    quotas = apportion([t / block_words for t in wanted], round(sum(wanted) / block_words))
+    lengths = [min(block_words, max(1, math.ceil(t / FEWEST_BLOCKS))) for t in wanted]
+    votes = [t / block_words if b == block_words else 0.0 for t, b in zip(wanted, lengths)]
+    quotas = [q if b == block_words else math.floor(t / b + 0.5)
+              for q, t, b in zip(apportion(votes, round(sum(votes))), wanted, lengths)]
     shards = [min(MAX_SHARDS, 1 + n // SHARD_WORDS) for n in sizes]
     plan = docs.sparkSession.createDataFrame(
-        [(r.source_, n, float(t), q, k) for r, n, t, q, k in zip(rows, sizes, wanted, quotas, shards)],
-        "source_ string, source_size long, target double, quota_ long, shards_ long")
+        [(r.source_, n, float(t), q, k, b) for r, n, t, q, k, b in zip(rows, sizes, wanted, quotas, shards, lengths)],
+        "source_ string, source_size long, target double, quota_ long, shards_ long, block_ long")
     spread = (sized.join(F.broadcast(plan), sized.source_.eqNullSafe(plan.source_)).drop(plan.source_)
               .withColumn("order_", F.xxhash64(F.lit(seed), "id_"))
               .withColumn("shard_", F.pmod(F.xxhash64("order_"), "shards_")))
-    cells = spread.groupBy("source_", "shard_").agg(F.sum("size").alias("words_"), F.first("quota_").alias("quota_")).collect()
+    cells = spread.groupBy("source_", "shard_").agg(F.sum("size").alias("words_"), F.first("quota_").alias("quota_"),
+                                                      F.first("block_").alias("block_")).collect()
     parts: dict = {}
     for c in cells:
         parts.setdefault(c.source_, []).append(c)
     given = []
     for same in parts.values():
         same.sort(key=lambda c: c.shard_)
-        given += [(c.source_, c.shard_, -(-c.words_ // block_words), q)
+        given += [(c.source_, c.shard_, -(-c.words_ // c.block_), q)
                   for c, q in zip(same, apportion([float(c.words_) for c in same], same[0].quota_))]
     quota = docs.sparkSession.createDataFrame(given, "source_ string, shard_ long, blocks_ long, part_ long")
     placed = W.partitionBy("source_", "shard_").orderBy("order_", "id_", "size").rowsBetween(W.unboundedPreceding, 0)
     laid = (spread.withColumn("end_", F.sum("size").over(placed)).withColumn("begin_", F.col("end_") - F.col("size"))
             .join(F.broadcast(quota), spread.source_.eqNullSafe(quota.source_) & (spread.shard_ == quota.shard_), "left")
             .drop(quota.source_).drop(quota.shard_)
-            .withColumn("block_", F.lit(block_words))
             .withColumn("start_", F.pmod(F.xxhash64(F.lit(seed), "source_", "shard_"), F.lit(1 << 20)) / (1 << 20)))
     taken = _taken_before("end_", "blocks_", "part_") - _taken_before("begin_", "blocks_", "part_")
     return laid.select(F.col("id_").alias(id_column), F.col("source_").alias(source), "size", "source_size", "target",

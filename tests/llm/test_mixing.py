@@ -43,6 +43,16 @@ def test_taken_words_come_near_the_targets(spark):
     assert 0.8 * mixed.taken.sum() < sum(len(r.text.split()) for r in copies.collect()) < 1.2 * mixed.taken.sum()
 
 
+def test_small_sources_come_near_their_targets_too(spark):
+    rows = [(0, prose(0, 4000), None, "big")] + [(i, prose(i, 3 + i % 40), None, f"site {i // 2}") for i in range(1, 2000)]
+    mixed = mix_sources(documents(spark, rows)).toPandas()
+    assert (mixed.taken <= 2 * mixed["size"]).all()
+    per_source = mixed.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    small = per_source.drop("big")
+    assert (abs(small.taken - small.target) <= 2 + small.target / 8).all()
+    assert abs(per_source.taken.sum() / per_source.target.sum() - 1) < 0.03
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, ""), (2, ""), (3, "one", None, "a")])
     rows = mix_sources(docs).collect()
