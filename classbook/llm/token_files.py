@@ -278,7 +278,8 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
                 start += int(places[-1])
 
-    spread = manifest.select("name", "start").repartition("name")
+    # A task for each file: the rows are few, so Spark would otherwise merge them into one task.
+    spread = manifest.select("name", "start").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
