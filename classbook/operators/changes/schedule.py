@@ -12,7 +12,7 @@ from classbook.operators.changes.base import (ChangeResult, Edits, INVALID, NOT_
                                               first_per_key, insert, latest_per_key, mark_existing, outcomes,
                                               overwrite, replace_children, with_new_ids, with_status)
 from classbook.operators.lookups import created_by, named_in
-from classbook.operators.ordering import allocate_ids, max_id
+from classbook.operators.ordering import allocate_child_ids, max_id
 from classbook.operators.schedule import expand_schedule_locations
 
 
@@ -32,7 +32,8 @@ def upsert_assignments(staff: DataFrame, requests: DataFrame) -> ChangeResult:
                                F.col("_primary").alias("profileId"), F.col("_alt").alias("altProfileId"))
     last = latest_per_key(edits, "scheduleLocationId", ["profileId", "altProfileId"])
     updated = overwrite(staff, "scheduleLocationId", last, ["profileId", "altProfileId"])
-    missing = last.join(staff.select("scheduleLocationId"), "scheduleLocationId", "left_anti")
+    assigned = named_in(staff.select("scheduleLocationId"), last.select("scheduleLocationId"))
+    missing = last.join(assigned, "scheduleLocationId", "left_anti")
     return ChangeResult({"schedule_staff": insert(updated, missing)}, outcomes(j))
 
 
@@ -45,8 +46,7 @@ def _new_slots(rows: DataFrame, locations: DataFrame, floor: int) -> DataFrame:
     """Location rows for (request_id, scheduleMainId, accountId, locationValues) with fresh ids above ``floor``."""
     expanded = expand_schedule_locations(rows.select("request_id", "accountId", "locationValues"), locations)
     expanded = expanded.join(rows.select("request_id", "scheduleMainId"), "request_id")
-    numbered = allocate_ids(expanded, floor, name="scheduleLocationId",
-                            then=[F.col("locationId").asc_nulls_first()])
+    numbered = allocate_child_ids(expanded, floor, "scheduleLocationId")
     return numbered.select("scheduleLocationId", "scheduleMainId", "locationId", "isActive")
 
 

@@ -11,7 +11,7 @@ from classbook.functions.text import fold
 from classbook.operators.changes.base import (ChangeResult, Edits, DUPLICATE, INVALID, NOT_FOUND, accepted, insert,
                                               latest_per_key, mark_existing, outcomes, overwrite, replace_children,
                                               with_new_ids, with_status)
-from classbook.operators.lookups import created_by, named_in
+from classbook.operators.lookups import broadcast_if_small, created_by, named_in
 from classbook.operators.ordering import allocate_ids, max_id
 from classbook.operators.staff import (DEFAULT_BASE_URL, PERSON_FIELDS, find_duplicate_users, outbox_message,
                                        reset_link, resolve_accounts, validate_user_accounts)
@@ -50,7 +50,7 @@ def set_password_hashes(accounts: DataFrame, users: DataFrame, requests: DataFra
 def blank_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
     """One blank profile per user of (userId, request_id) without one, with new ids after the largest."""
     need = (user_ids.groupBy("userId").agg(F.min("request_id").alias("request_id"))
-            .join(profiles.select("userId"), "userId", "left_anti"))
+            .join(named_in(profiles.select("userId"), user_ids.select("userId")), "userId", "left_anti"))
     ranked = allocate_ids(need.withColumnRenamed("userId", "_u"), max_id(profiles, "profileId"),
                           name="profileId", by="_u")
     return ranked.select("request_id", "profileId", F.col("_u").alias("userId"), F.lit("").alias("description"),
@@ -221,16 +221,15 @@ def update_profiles(profiles: DataFrame, skills: DataFrame, requests: DataFrame)
                         lambda x: F.struct(x.alias("locationId"), F.lit(False).alias("isHome")))))
         .alias("_studios"))
     text = latest_per_key(ok, "userId", ["description", "skills", "url"])
-    new_profiles = (profiles.join(text.withColumn("_hit", F.lit(True)).select(
-        "userId", F.col("description").alias("_d"), F.col("skills").alias("_s"), F.col("url").alias("_u"), "_hit"),
-        "userId", "left")
-        .withColumn("description", F.when(F.col("_hit"), F.col("_d")).otherwise(F.col("description")))
-        .withColumn("skills", F.when(F.col("_hit"), F.col("_s")).otherwise(F.col("skills")))
-        .withColumn("url", F.when(F.col("_hit"), F.col("_u")).otherwise(F.col("url"))))
     studios = latest_per_key(ok.where(F.col("_studios").isNotNull()), "_first", ["_studios"])
-    new_profiles = (new_profiles.join(studios, new_profiles["profileId"] == studios["_first"], "left")
-                    .withColumn("locations", F.when(F.col("_first").isNotNull(), F.col("_studios"))
-                                .otherwise(F.col("locations"))))
+    # One change set by profile, so that the profiles are read and joined once.
+    own = named_in(profiles.select("profileId", "userId"), text.select("userId"))
+    changes = own.join(text, "userId").join(studios, F.col("profileId") == F.col("_first"), "left").select(
+        F.col("profileId").alias("_id"), *[F.col(c).alias(f"_{c}") for c in ("description", "skills", "url")], "_studios",
+        F.col("_first").isNotNull().alias("_moved"))
+    new_profiles = profiles.join(broadcast_if_small(changes), F.col("profileId") == F.col("_id"), "left").withColumns({
+        **{c: F.when(F.col("_id").isNotNull(), F.col(f"_{c}")).otherwise(F.col(c)) for c in ("description", "skills", "url")},
+        "locations": F.when(F.col("_moved"), F.col("_studios")).otherwise(F.col("locations"))})
     new_profiles = new_profiles.select(*profiles.columns)
     wanted = ok.select("request_id", F.posexplode("_new_skills").alias("_pos", "skillName"))
     numbered = allocate_ids(wanted, max_id(skills, "skillId"), name="skillId", then=[F.col("_pos").asc()])

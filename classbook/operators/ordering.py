@@ -67,3 +67,28 @@ def allocate_ids(requests: DataFrame, base: int, name: str = "new_id", by: str =
     out = ranked.join(offsets, [*group, "_bucket"])
     return out.withColumn(name, (F.lit(base) + F.col("_offset") + F.col("_in")).cast("long")).drop(
         "_bucket", "_offset", "_in")
+
+
+def allocate_child_ids(rows: DataFrame, base: int, name: str, parent: str = "request_id", child: str = "locationId",
+                       width: int = 1 << 20) -> DataFrame:
+    """New keys ``base + rank`` for rows ranked by ``parent``, then by ``child`` (NULL first), without gaps.
+
+    One parent may have very many rows. Its rows are ranked inside ranges of ``width`` child values; the ranges before
+    them in the parent and the parents before it are added as counts. No window holds more rows than a range or than
+    ``width`` parents, unless a parent repeats a child.
+    """
+    first = Window.unboundedPreceding, -1
+    celled = rows.withColumn("_cell", F.coalesce(F.floor(F.col(child) / width), F.lit(-1 << 62)))
+    cells = celled.groupBy(parent, "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    in_parent = Window.partitionBy(parent).orderBy("_cell").rowsBetween(*first)
+    cells = cells.withColumn("_before", F.coalesce(F.sum("_n").over(in_parent), F.lit(0)))
+    parents = cells.groupBy(parent).agg(F.sum("_n").alias("_n")).withColumn("_bucket", F.floor(F.col(parent) / width))
+    buckets = parents.groupBy("_bucket").agg(F.sum("_n").alias("_n"))
+    earlier = buckets.select("_bucket", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(*first)), F.lit(0)).alias("_earlier"))
+    in_bucket = Window.partitionBy("_bucket").orderBy(parent).rowsBetween(*first)
+    offsets = parents.withColumn("_start", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0))).join(earlier, "_bucket").select(
+        parent, (F.col("_start") + F.col("_earlier")).alias("_start"))
+    ranked = celled.withColumn("_in", F.row_number().over(Window.partitionBy(parent, "_cell").orderBy(F.col(child).asc_nulls_first())))
+    out = ranked.join(cells.drop("_n"), [parent, "_cell"]).join(offsets, parent)
+    return out.withColumn(name, (F.lit(base) + F.col("_start") + F.col("_before") + F.col("_in")).cast("long")).drop(
+        "_cell", "_before", "_start", "_in")

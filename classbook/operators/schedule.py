@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions.calendar import as_timestamp, in_week
-from classbook.functions.clock import format_clock
+from classbook.functions.clock import DAY_SECONDS, format_clock
 from classbook.operators.lookups import created_by
 from classbook.schemas import ALL_LOCATIONS, DAY_NAMES
 
@@ -114,7 +114,9 @@ def next_class(class_types: DataFrame, entries: DataFrame, slots: DataFrame,
     day0 = F.lit(ts.date())
     as_of_col = F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     as_of_dow = (ts.date().weekday() + 1) % 7
-    e = entries.join(_active_classes(class_types).select("eventId", "eventName"), "eventId")
+    # One-offs of earlier days are dropped where the table is read; a start time of a day or more is odd but possible.
+    to_come = ((F.col("isRepeat") == F.lit(True)) | (F.col("selectedDate") >= day0) | (F.col("startTime") >= DAY_SECONDS))
+    e = entries.where(to_come).join(_active_classes(class_types).select("eventId", "eventName"), "eventId")
     ahead = F.pmod(F.col("day").cast("bigint") - F.lit(as_of_dow), F.lit(7)).cast("int")
     repeat_start = F.timestamp_seconds(
         F.unix_seconds(F.date_add(day0, ahead).cast("timestamp")) + F.col("startTime"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.text import fold
 from classbook.operators.catalog import members_by_last_name
-from classbook.operators.ordering import allocate_ids, with_position
+from classbook.operators.ordering import allocate_child_ids, allocate_ids, with_position
 from classbook.sources.tables import read_table
 
 
@@ -48,3 +48,11 @@ def test_command_line_parameters():
     assert _param("as_of=2025-06-18") == ("as_of", "2025-06-18")
     assert _param("account_id=7") == ("account_id", 7)
     assert _param("active=false") == ("active", False)
+
+
+def test_child_ids_follow_parent_and_child_without_gaps(spark):
+    rows = [(r, c) for r in (3, 40, 41, 900) for c in range(0, 60 * r % 977, 7)] + [(50, None), (40, -5)]
+    df = spark.createDataFrame(rows, "request_id BIGINT, locationId BIGINT")
+    got = sorted((r.n, r.request_id, r.locationId) for r in allocate_child_ids(df.repartition(5), 100, "n", width=16).collect())
+    ordered = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1]))
+    assert got == [(101 + i, *r) for i, r in enumerate(ordered)]
