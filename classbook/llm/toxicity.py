@@ -2,7 +2,8 @@
 
 A first transducer turns the words of a clause into marks: insult (with a weight), threat, target,
 negation and reported speech. A second one reads the marks from left to right and gives each
-insult or threat to a reading: aimed at someone, plain, negated or reported. Insults and
+insult or threat to a reading: aimed at someone, plain, negated or reported. One that is plain so far
+waits for the rest of its clause, since the target may follow ("kill you", but "kill time"). Insults and
 their weights are learned from labelled texts, as is how much each reading counts.
 """
 
@@ -33,6 +34,8 @@ MOVES = {("plain", TARGET): "aimed", ("plain", NEGATION): "negated", ("aimed", N
          ("plain", REPORT): "reported", ("aimed", REPORT): "reported", ("negated", REPORT): "reported"}
 CLAUSE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?;\n"])
 THREAT_WEIGHT = 2.0
+#: How much each reading counts without labels to learn it from, and the constant.
+UNLEARNED = [3.0, 0.5, 0.0, 0.0, -3.0]
 TRAINING_TEXTS = 20_000
 MAX_INSULTS = 2_000
 MIN_TEXTS = 5
@@ -61,14 +64,17 @@ class Grammar:
         clause = np.cumsum(CLAUSE_ENDS[texts.data])[words.starts[found]] if len(found) else found
         strong = np.unique(rows[marks <= THREAT])
         out = np.zeros((len(texts.offsets) - 1, len(READINGS)))
-        state, at = "plain", None
+        state, at, waiting = "plain", None, 0.0
         for k in np.flatnonzero(np.isin(rows, strong)):
             if at != (rows[k], clause[k]):
-                state, at = "plain", (rows[k], clause[k])
+                state, at, waiting = "plain", (rows[k], clause[k]), 0.0
             if marks[k] <= THREAT:
                 out[rows[k], READINGS.index(state)] += weights[k]
+                waiting += weights[k] if state == "plain" else 0.0
             else:
-                state = MOVES.get((state, marks[k]), state)
+                if waiting and marks[k] == TARGET:
+                    out[rows[k], :2] += (waiting, -waiting)
+                state, waiting = MOVES.get((state, marks[k]), state), 0.0
         return out
 
 
@@ -104,13 +110,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", id_co
 
     ``labels`` (id, toxic) are the ones to learn from; at most ``TRAINING_TEXTS`` of them, chosen by a hash
     of the id, are used, and equal texts count once. NULL and empty texts get the score of a text without insults.
-    Without labels every score is 0.5 or near it.
+    A text that is labelled both ways counts as toxic. Without labels the grammar's own threats decide, with fixed weights.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     chosen = (labels.where("toxic is not null").select(F.col(id_column).cast("long").alias("id"), F.col("toxic").cast("int").alias("toxic"))
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
     labelled = (texts.where("text is not null").join(F.broadcast(chosen), "id")
-                .dropDuplicates(["text"]).select("text", "toxic").checkpoint())
+                .groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint())
     grammar = Grammar(learn_insults(labelled))
 
     def read(column_types):
@@ -125,7 +131,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", id_co
 
     types = "id long, " + ", ".join(f"{r} double" for r in READINGS)
     rows = labelled.select(F.col("toxic").cast("long"), "text").mapInArrow(read(types), types).toPandas()
-    weights = fit(rows[READINGS].to_numpy(), rows["id"].to_numpy(float))
+    weights = fit(rows[READINGS].to_numpy(), rows["id"].to_numpy(float)) if len(rows) else UNLEARNED
     total = sum((F.log1p(r) * float(w) for r, w in zip(READINGS, weights)), F.lit(float(weights[-1])))
     return texts.mapInArrow(read(types), types).select(F.col("id").alias(id_column), (1 / (1 + F.exp(-total))).alias("score"), *READINGS)
 

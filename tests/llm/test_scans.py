@@ -145,6 +145,15 @@ def test_learned_insults_raise_the_score(spark):
     assert score_toxicity(documents(spark, new), labels.limit(0)).count() == 4
 
 
+def test_a_threat_is_read_with_its_whole_clause(spark):
+    """Made-up clauses; the weights need no labels."""
+    texts = ["I will kill you", "We kill time.", "You wait. We kill time", "He said kill you", "I would not hurt them", "burn you, burn him"]
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in score_toxicity(documents(spark, list(enumerate(texts))), labels).collect()}
+    assert [tuple(r[2:]) for _, r in sorted(rows.items())] == [(2, 0, 0, 0), (0, 2, 0, 0), (0, 2, 0, 0), (0, 0, 0, 2), (0, 0, 2, 0), (4, 0, 0, 0)]
+    assert [rows[i].score >= 0.3 for i in range(6)] == [True, False, False, False, False, True]
+
+
 @pytest.mark.parametrize("job", [scan_licenses, lambda d: identify(d, {})])
 def test_no_rows(spark, job):
     assert job(documents(spark, [(1, "a")]).limit(0)).count() == 0
