@@ -167,9 +167,8 @@ UPDATE_COLUMNS = USER_FIELDS + ["isActive", "resetPassword", "photoURL", "update
 def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, requests: DataFrame) -> ChangeResult:
     """Overwrite contact and status columns, replace the role set, give new instructors a blank profile.
 
-    The latest accepted request per user decides the columns and the role set;
-    a blank profile is added once when any accepted request lists Instructor and
-    the user has no profile.
+    The latest accepted request per user decides the columns and the role set, and
+    adds a blank profile if it lists Instructor and the user has no profile.
     """
     v = F.col("v")
     roles, roles_ok = P.id_list(v, "roleId")
@@ -184,11 +183,11 @@ def update_users(users: DataFrame, user_roles: DataFrame, profiles: DataFrame, r
         F.when(P.kind_of(P.field(v, "resetPassword")) == "BOOLEAN", P.as_bool(v, "resetPassword")).alias(
             "resetPassword"),
         photo.alias("photoURL"), F.lit("API User Update").alias("updatedBy"), F.col("_roles").alias("_roles"))
-    last = latest_per_key(edits, "userId", UPDATE_COLUMNS + ["_roles"])
+    last = latest_per_key(edits, "userId", UPDATE_COLUMNS + ["_roles", "request_id"])
     new_users = overwrite(users, "userId", last, UPDATE_COLUMNS)
     new_roles = replace_children(user_roles, last, last.select("userId", F.explode("_roles").alias("roleId")),
                                  "userId")
-    instructors = edits.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("request_id", "userId")
+    instructors = last.where(F.array_contains("_roles", int(Role.INSTRUCTOR))).select("request_id", "userId")
     new_profiles = insert(profiles, blank_profiles(instructors, profiles))
     return ChangeResult({"users": new_users, "user_roles": new_roles, "profiles": new_profiles}, outcomes(j),
                         edits={"users": Edits("userId", edits, UPDATE_COLUMNS)})

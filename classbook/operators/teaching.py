@@ -22,7 +22,7 @@ def with_dates(entries: DataFrame, first_day, last_day) -> DataFrame:
     whatever its weekday. An entry whose repeat flag is NULL never takes place.
     """
     first, last = as_date(first_day), as_date(last_day)
-    ahead = F.pmod(F.col("day") - F.lit((first.weekday() + 1) % 7), F.lit(7))
+    ahead = F.pmod(F.col("day").cast("bigint") - F.lit((first.weekday() + 1) % 7), F.lit(7)).cast("int")
     weekly = F.date_add(F.lit(first), ahead)
     dates = (F.when((F.col("isRepeat") == F.lit(True)) & F.col("day").between(0, 6) & (weekly <= F.lit(last)),
                     F.sequence(weekly, F.greatest(weekly, F.lit(last)), F.expr("INTERVAL 7 DAYS")))

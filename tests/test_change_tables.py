@@ -144,6 +144,7 @@ def test_update_users_tables(spark, data_root, scale):
             del want_roles[k]
         for r in ids:
             want_roles[(uid, r)] += 1
+        blank_for.discard(uid)
         if 5 in ids and uid not in has_profile:
             blank_for.add(uid)
     res = staff.update_users(users, roles, profiles, reqs(spark, d, "/user/update-user"))

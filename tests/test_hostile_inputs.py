@@ -11,6 +11,7 @@ import tempfile
 
 import pytest
 
+from classbook.operators.changes import upkeep
 from classbook.plans.change_jobs import ROUTES
 from classbook.plans.registry import jobs
 from classbook.schemas import TABLE_DDL
@@ -87,7 +88,10 @@ def hostile_dir(spark):
             reqs.append((n, T + dt.timedelta(seconds=n), route, "test", body))
     spark.createDataFrame(reqs, TABLE_DDL["api_requests"]).coalesce(1).write.parquet(
         os.path.join(folder, "api_requests.parquet"))
+    nightly = [(i, T, route, "test", body) for i, (route, body) in enumerate(
+        (route, body) for actions in upkeep.ROUTES.values() for route in actions.values() for body in hostile_bodies())]
     catalogues = {
+        "catalogue_requests": (nightly, TABLE_DDL["api_requests"]),
         "roles": ([(1, None, None, 1), (2, "", "x", -5), (3, "a", None, -5)],
                   "roleId BIGINT, roleName STRING, roleDescription STRING, roleOrderId INT"),
         "lookups": ([(1, "duration", None, None, None, None), (1, "duration", None, None, None, None), (2, "reservationCount", "", "", None, -1),
