@@ -84,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str
     Every word goes that lies in 13 consecutive words which also start in a document with a smaller id. NULL counts
     as empty; rows with the same id don't remove each other's words.
     """
-    return remove_repeats(docs, words_of, WINDOW, GRAM, first_documents, _without, text, id_column).withColumnRenamed("n_units", "n_words")
+    return remove_repeats(docs, words_of, WINDOW, GRAM, WINDOW, first_documents, _without, text, id_column).withColumnRenamed("n_units", "n_words")
 
 
 def remove_repeated_passages_job(spark, tables_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ grams wherever they stand. Blocks of documents tell which grams they have, grams
 or more come back, and only the stretches around those go to the shards, one shard per range
 of grams. There an index finds, for each window, the first document with it.
 
-Equal stretches of a block are sent once. Windows under a gram that many blocks have go to shards one by one, by a hash
-of the whole window: equal windows still meet, and no shard grows with the number of documents that share a passage.
+Equal stretches of a block are sent once. Windows under a gram that many blocks have are filed a second time, under a
+longer gram: equal windows still meet, neighbours mostly travel together, and what follows a common passage in each of its
+documents is spread over the shards. Hashes only propose that stretches are equal; their units are then compared.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from classbook.llm.arrays import Hasher, Texts, find_in, mix, text_slices
 
 BLOCK_BYTES = 4 << 20
-#: A gram that comes more often, at most twice from each block, has its windows dealt one by one.
+#: A gram that comes more often, at most twice from each block, has its windows filed under longer grams.
 MANY = 64
 
 
@@ -49,8 +50,10 @@ def file_windows(values: np.ndarray, bounds: np.ndarray, window: int, gram: int)
     bits = np.uint64(len(grams).bit_length())
     least = moving_minimum(grams >> bits << bits | np.arange(len(grams), dtype=np.uint64), window - gram + 1)
     last = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    cuts = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, bounds, last]))
-    cuts = cuts[cuts <= len(least)]
+    cut = np.zeros(len(values) + 1, bool)
+    cut[1:len(least)] = least[1:] != least[:-1]
+    cut[bounds] = cut[last] = True
+    cuts = np.flatnonzero(cut[:len(least) + 1])
     first, end = cuts[:-1], cuts[1:]
     row = np.searchsorted(bounds, first, "right") - 1
     inside = first < last[row]
@@ -64,18 +67,42 @@ def _stretch(values: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.arange(int(lengths.sum())) + np.repeat(first - begin, lengths)]
 
 
+def first_alike(values: np.ndarray, first: np.ndarray, lengths: np.ndarray, ids: np.ndarray, hasher: Hasher) -> np.ndarray:
+    """For each stretch the one with the same values that has the smallest id; hashes find it, the values decide."""
+    content = hasher.spans(first, first + lengths) + lengths.astype(np.uint64)
+    order = np.lexsort((ids, content))
+    _, lead, size = np.unique(content[order], return_index=True, return_counts=True)
+    alike = np.empty(len(first), np.int64)
+    alike[order] = np.repeat(order[lead], size)
+    others = np.flatnonzero(alike != np.arange(len(first)))
+    fits = lengths[others] == lengths[alike[others]]
+    # Bytes are compared eight at a time; the last eight of a stretch may overlap those before.
+    wide = 8 if values.dtype == np.uint8 and lengths.min(initial=8) >= 8 else 1
+    if wide == 8:
+        values = np.ndarray(max(len(values) - 7, 0), np.uint64, np.ascontiguousarray(values), strides=(1,))
+    one, other, last = (x[fits] for x in (first[others], first[alike[others]], lengths[others] - wide))
+    same = np.ones(len(one), bool)
+    for step in range(0, int(last.max(initial=-1)) + wide, wide):
+        place = np.minimum(step, last)
+        same &= values[one + place] == values[other + place]
+    fits[fits] = same
+    alike[others[~fits]] = others[~fits]
+    return alike
+
+
 def _array(x) -> np.ndarray:
     return np.frombuffer(x.as_py(), np.int64)
 
 
-def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, np.ndarray]], window: int, gram: int,
+def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, np.ndarray]], window: int, gram: int, long_gram: int,
                    first_documents: Callable, kept_text: Callable[[bytes, np.ndarray], bytes],
                    text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per document: id, n_units, n_removed, n_spans and kept_sha256 of what is left.
 
     A unit goes if it lies in a window that also starts in a document with a smaller id. ``units`` gives the
     values of texts, ``first_documents(values, lengths, windows, ids)`` the smallest id for every window of
-    a shard, and ``kept_text`` what is left of a text. NULL counts as empty.
+    a shard, and ``kept_text`` what is left of a text. NULL counts as empty. Windows are filed under grams of ``gram``
+    units, those of common grams under grams of ``long_gram`` units; with ``window`` units each is filed alone.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -130,19 +157,18 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
                 shard = grams % np.uint64(n_blocks)
                 gram_key = shard << np.uint64(32) | grams >> np.uint64(32)
                 hit = find_in(gram_key, shared) >= 0
-                first, end, row, shard, single = (x[hit] for x in (first, end, row, shard, find_in(gram_key, many) >= 0))
-                times = np.where(single, end - first, 1)
-                step = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
-                first, end, row, shard, single = (np.repeat(x, times) for x in (first, end, row, shard, single))
-                first = first + step
-                end = np.where(single, first + 1, end)
-                content = Hasher(values).spans(first, end + window - 1) + (end - first).astype(np.uint64)
-                shard = np.where(single, mix(content) % np.uint64(n_blocks), shard)
+                first, end, row, shard, common = (x[hit] for x in (first, end, row, shard, find_in(gram_key, many) >= 0))
+                if common.any():
+                    from_, to, _, grams = file_windows(values, bounds, window, long_gram)
+                    piece = np.where(common, np.searchsorted(to, first, "right"), 0)
+                    times = np.where(common, np.searchsorted(from_, end, "left") - piece, 1)
+                    piece = np.arange(int(times.sum())) + np.repeat(piece - (np.cumsum(times) - times), times)
+                    first, end, row, shard, common = (np.repeat(x, times) for x in (first, end, row, shard, common))
+                    first = np.where(common, np.maximum(first, from_[piece]), first)
+                    end = np.where(common, np.minimum(end, to[piece]), end)
+                    shard = np.where(common, mix(grams)[piece] % np.uint64(n_blocks), shard)
                 own = ids[part.first + row]
-                order = np.lexsort((own, content))
-                _, lead, size = np.unique(content[order], return_index=True, return_counts=True)
-                later = np.empty(len(own), bool)
-                later[order] = own[order] > np.repeat(own[order][lead], size)
+                later = own > own[first_alike(values, first, end - first + window - 1, own, Hasher(values))]
                 if later.any():
                     a, b, of = first[later], end[later], row[later]
                     new = np.append(True, (a[1:] != b[:-1]) | (of[1:] != of[:-1]))
@@ -175,12 +201,7 @@ def remove_repeats(docs: DataFrame, units: Callable[[Texts], tuple[np.ndarray, n
         # Equal stretches are looked up once, for the first document that has them.
         lengths = windows + window - 1
         places = np.concatenate([[0], np.cumsum(lengths)])
-        content = Hasher(values).spans(places[:-1], places[1:]) + lengths.astype(np.uint64)
-        order = np.lexsort((ids, content))
-        _, lead, which = np.unique(content[order], return_index=True, return_inverse=True)
-        lead = order[lead]
-        same = np.empty(len(ids), np.int64)
-        same[order] = which
+        lead, same = np.unique(first_alike(values, places[:-1], lengths, ids, Hasher(values)), return_inverse=True)
         owner = first_documents(_stretch(values, places[lead], lengths[lead]), lengths[lead], windows[lead], ids[lead])
         at = np.cumsum(windows[lead]) - windows[lead]
         repeated = _stretch(owner, at[same], windows) < np.repeat(ids, windows)

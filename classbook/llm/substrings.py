@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from classbook.llm.repeats import bytes_of, remove_repeats
 from classbook.llm.suffixes import common_prefixes, suffix_array
 
-WINDOW, GRAM = 50, 20
+WINDOW, GRAM, LONG_GRAM = 50, 20, 44
 SHARD_BYTES = 4 << 20
 
 
@@ -68,7 +68,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", id_column: str =
     Every byte goes that lies in a 50-byte string which also starts in a document with a smaller id. NULL counts
     as empty; rows with the same id don't remove each other's bytes.
     """
-    return remove_repeats(docs, bytes_of, WINDOW, GRAM, first_documents, _without, text, id_column).withColumnRenamed("n_units", "n_bytes")
+    return remove_repeats(docs, bytes_of, WINDOW, GRAM, LONG_GRAM, first_documents, _without, text, id_column).withColumnRenamed("n_units", "n_bytes")
 
 
 def remove_repeated_bytes_job(spark, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_no_shard_grows_with_the_documents_that_share_a_passage(spark, monkeypat
             raise ValueError(f"{len(lengths)} stretches in one shard")
         return passages.first_documents(values, lengths, windows, ids)
 
-    found = repeats.remove_repeats(documents(spark, rows), passages.words_of, 13, 5, bounded, passages._without)
+    found = repeats.remove_repeats(documents(spark, rows), passages.words_of, 13, 5, 13, bounded, passages._without)
     assert sorted(tuple(r) for r in found.collect()) == slowly(rows, lambda t: t.encode().split(), b" ".join, 13)
 
 
@@ -95,3 +95,19 @@ def test_suffixes_are_in_order():
 def test_no_documents(spark):
     none = documents(spark, [(1, "a")]).limit(0)
     assert remove_repeated_bytes(none).count() == remove_repeated_passages(none).count() == 0
+
+
+def test_equal_hashes_of_different_stretches():
+    """Stretches are merged for what they hold, even if all hashes were the same."""
+    class Blind(repeats.Hasher):
+        def spans(self, starts, ends):
+            return np.zeros(len(starts), np.uint64)
+
+    values = np.array([1, 2, 1, 2, 3, 1, 2, 9, 1, 2])
+    first, lengths, ids = np.array([0, 2, 3, 5, 6, 8]), np.full(6, 2), np.array([5, 4, 9, 7, 8, 6])
+    assert repeats.first_alike(values, first, lengths, ids, Blind(values)).tolist() == [1, 1, 2, 1, 4, 1]
+    assert repeats.first_alike(values, first, lengths, ids, repeats.Hasher(values)).tolist() == [1, 1, 2, 1, 4, 1]
+    text = np.frombuffer(b"0123456789a 0123456789b 0123456789a 0123456789", np.uint8)
+    first, lengths, ids = np.array([0, 12, 24, 36]), np.array([11, 11, 11, 10]), np.array([2, 3, 4, 1])
+    assert repeats.first_alike(text, first, lengths, ids, Blind(text)).tolist() == [0, 1, 0, 3]
+    assert repeats.first_alike(text, first, lengths, ids, repeats.Hasher(text)).tolist() == [0, 1, 0, 3]
