@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.text import js_trim
 from classbook.operators.components import components
+from classbook.operators.visits import visits_of
 from classbook.session import checkpoint_root
 
 NO_BIRTHDAY = dt.date(1900, 1, 1)
@@ -50,8 +51,7 @@ def studio_month_report(check_ins: DataFrame, locations: DataFrame, class_types:
     member, studio or date are left out. Visits are added up by member first: that counts members without a second
     pass over the visits, and it spreads a busy studio over many tasks.
     """
-    visits = check_ins.where("memberId IS NOT NULL AND locationId IS NOT NULL AND attendanceDate IS NOT NULL").select(
-        "memberId", "locationId", "eventId", F.to_date("attendanceDate").alias("day")).distinct()
+    visits = visits_of(check_ins)
     fees = class_types.where(F.col("isCostToAttend") == F.lit(True)).select("eventId", "costToAttend")
     by_member = visits.join(fees, "eventId", "left").groupBy("locationId", F.date_format("day", "yyyy-MM").alias("month"), "memberId").agg(
         F.count(F.lit(1)).alias("visits"), F.count_if(F.col("eventId").isNull()).alias("open"), F.sum("costToAttend").alias("fees"))

@@ -31,17 +31,26 @@ def with_dates(entries: DataFrame, first_day, last_day) -> DataFrame:
     return entries.where((F.col("isRepeat") == F.lit(True)) | once).withColumn("dates", dates).where("dates IS NOT NULL")
 
 
-def taught_classes(entries: DataFrame, class_types: DataFrame, slots: DataFrame, staff: DataFrame, profiles: DataFrame,
-                   first_day, last_day) -> DataFrame:
-    """One row per user and slot taught in the period: scheduleMainId, locationId, startTime, ``seconds`` long, ``dates``.
+def held_entries(entries: DataFrame, class_types: DataFrame, first_day, last_day) -> DataFrame:
+    """Entries of active class types in the period: scheduleMainId, eventId, startTime, ``seconds`` long, ``dates``.
 
-    Only the class type's own flag hides an entry. A user whose profiles are named several times for a slot counts once.
+    Only the class type's own flag hides an entry.
     """
     active = class_types.where(F.col("isActive") == F.lit(True)).select("eventId")
     held = with_dates(entries.where("startTime IS NOT NULL AND endTime IS NOT NULL"), first_day, last_day).join(
         active, "eventId", "left_semi")
     length = F.col("endTime").cast("bigint") - F.col("startTime")
-    held = held.select("scheduleMainId", "startTime", "dates", F.when(length < 0, length + DAY_SECONDS).otherwise(length).alias("seconds"))
+    return held.select("scheduleMainId", "eventId", "startTime", "dates",
+                       F.when(length < 0, length + DAY_SECONDS).otherwise(length).alias("seconds"))
+
+
+def taught_classes(entries: DataFrame, class_types: DataFrame, slots: DataFrame, staff: DataFrame, profiles: DataFrame,
+                   first_day, last_day) -> DataFrame:
+    """One row per user and slot taught in the period: scheduleMainId, locationId, startTime, ``seconds`` long, ``dates``.
+
+    A user whose profiles are named several times for a slot counts once.
+    """
+    held = held_entries(entries, class_types, first_day, last_day).drop("eventId")
     teachers = staff.select("scheduleLocationId", "profileId").join(profiles.select("profileId", "userId"), "profileId").select(
         "scheduleLocationId", "userId").distinct()
     return held.join(slots.select("scheduleMainId", "scheduleLocationId", "locationId"), "scheduleMainId").join(

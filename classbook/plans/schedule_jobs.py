@@ -9,6 +9,7 @@ from classbook.functions.calendar import week_of_year
 from classbook.functions.clock import format_clock
 from classbook.operators import schedule as sched
 from classbook.operators import teaching
+from classbook.operators.class_fill import class_fill_report
 from classbook.plans.weekly import publish_weekly_schedule
 from classbook.session import output_dir, prepare_session
 from classbook.sources.tables import read_table
@@ -85,6 +86,12 @@ def instructor_clashes_job(spark: SparkSession, tables_dir: str, first_day="2025
     return teaching.instructor_clashes(_taught(spark, tables_dir, first_day, last_day))
 
 
+def class_fill_report_job(spark: SparkSession, tables_dir: str, first_day="2025-06-01", last_day="2025-06-30") -> DataFrame:
+    """How full the classes of each type were at each studio in a period."""
+    names = ("schedule_entries", "class_types", "schedule_locations", "check_ins")
+    return class_fill_report(*[_t(spark, tables_dir, n) for n in names], first_day, last_day)
+
+
 def week_of_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Sunday-based week number of every entry's date."""
     e = _t(spark, tables_dir, "schedule_entries")

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["accounts", "locations", "users", "user_roles", "profiles", "class_types", "schedule_entries",
-          "schedule_locations", "schedule_staff", "members", "check_ins", "api_requests"]
+          "schedule_locations", "schedule_staff", "members", "check_ins", "api_requests", "lookups"]
 
 
 def duck(tables_dir):
