@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from classbook.operators.billing import bill_members, month_bounds
 from classbook.operators.class_fill import class_fill_report
 from classbook.operators.tenants import TABLES, export_tenants
@@ -53,3 +55,14 @@ def test_nothing_is_lost_between_tenants(spark, data_root, tmp_path):
         assert Counter(map(str, written.collect())) == Counter(map(str, tables[name].collect())), name
     own = spark.read.schema(tables["users"].schema).parquet(str(tmp_path / "out" / "users" / "tenant=1"))
     assert {r.accountId for r in own.collect()} == {1}
+
+
+def test_small_tables_of_many_tenants_are_written_by_several_tasks(spark, data_root, tmp_path):
+    tables = read_tables(spark, f"{data_root}/odd", TABLES)
+    tables["accounts"] = spark.range(40).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "accountId" else F.col("id").alias("accountId") for f in tables["accounts"].schema])
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    counts = export_tenants(tables, str(tmp_path / "out")).where("table_name = 'accounts'").collect()
+    assert sorted((r.accountId, r.row_count) for r in counts) == [(i, 1) for i in range(40)]
+    assert len({p.name[:10] for p in (tmp_path / "out" / "accounts").glob("tenant=*/part-*")}) > 4
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merged
