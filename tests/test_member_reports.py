@@ -3,6 +3,9 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from classbook.operators import visits
 from classbook.operators.components import components
 from classbook.operators.members import member_retention, merge_members, studio_month_report
 from classbook.sources.tables import read_table
@@ -81,3 +84,13 @@ def test_cohorts_include_members_who_never_came(spark):
 def test_groups_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (5, 5)], "a long, b long")
     assert {r.id: r.root for r in components(edges).collect()} == {**dict.fromkeys(range(61), 0), 99: 99, 100: 99}
+
+
+def test_tasks_that_compare_check_ins_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_ROWS", 100)
+    feed = spark.range(4000).selectExpr("id % 1000 AS memberId", "id % 7 AS locationId", "CAST(NULL AS BIGINT) AS eventId",
+                                        "TIMESTAMP '2025-06-01 12:00:00' AS attendanceDate")
+    found = visits.visits_of(feed.unionAll(feed))
+    assert found.count() == 4000
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 300
