@@ -65,22 +65,27 @@ class Encoder:
 
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
         """Encode new words, many at once with a mark between them that is one token."""
-        found: list[list[int]] = []
         plain = [w for w in words if b"\x02" not in w]
+        if len(plain) < len(words):
+            hashes = [h for h, w in zip(hashes, words) if b"\x02" not in w] + [h for h, w in zip(hashes, words) if b"\x02" in w]
         joined = [" \x02 ".join(w.decode("utf-8") for w in plain[i:i + 1000]) for i in range(0, len(plain), 1000)]
+        all_ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
         for coded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(coded.ids, np.uint32)
-            found += np.split(ids, np.flatnonzero(ids == self.gap[0]))
-        found = [x[1:] if len(x) and x[0] == self.gap[0] else x for x in found]
-        order = iter(found)
-        all_ids = [next(order) if b"\x02" not in w else np.array(self._plain(w.decode("utf-8")), np.uint32) for w in words]
-        n, new = len(self.places), np.concatenate([np.zeros(0, np.uint32), *all_ids])
+            marks = np.flatnonzero(ids == self.gap[0])
+            all_ids.append(np.delete(ids, marks))
+            lengths.append(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+        for w in words if len(plain) < len(words) else []:
+            if b"\x02" in w:
+                all_ids.append(np.array(self._plain(w.decode("utf-8")), np.uint32))
+                lengths.append(np.array([len(all_ids[-1])]))
+        n, new = len(self.places), np.concatenate(all_ids)
         while self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while n + len(words) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.ids[self.used:self.used + len(new)] = new
-        self.starts[n:n + len(words) + 1] = self.used + np.cumsum([0, *map(len, all_ids)])
+        self.starts[n:n + len(words) + 1] = self.used + np.cumsum(np.concatenate(lengths))
         self.used += len(new)
         self.places.update(zip(hashes, range(n, n + len(words))))
 
@@ -96,15 +101,16 @@ class Encoder:
         cut = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
         inner = cut[np.searchsorted(words.starts, cut, "left") == np.searchsorted(words.ends, cut, "left") + 1]
         starts, ends = np.sort(np.concatenate([words.starts, inner])), np.sort(np.concatenate([words.ends, inner]))
-        hashes, first, which = np.unique(Hasher(data).spans(starts, ends), return_index=True, return_inverse=True)
-        known = hashes.tolist()
-        places = [self.places.get(h, -1) for h in known]
-        new = [i for i, p in enumerate(places) if p < 0]
+        different = pa.array(Hasher(data).spans(starts, ends)).dictionary_encode()
+        known, which = different.dictionary.to_numpy().tolist(), different.indices.to_numpy()
+        places = list(map(self.places.get, known))
+        new = [i for i, p in enumerate(places) if p is None] if None in places else []
         if new:
             if len(self.places) + len(new) > _KNOWN_WORDS:
                 self._forget()
                 new = list(range(len(known)))
-            low = data.tobytes()
+            low, first = data.tobytes(), np.empty(len(known), np.int64)
+            first[which] = np.arange(len(which))  # any place of a word will do
             self._learn([known[i] for i in new], [low[starts[first[i]]:ends[first[i]]] for i in new])
             places = [self.places[h] for h in known]
         place = np.array(places, np.int64)[which]
@@ -112,10 +118,9 @@ class Encoder:
         bounds = np.searchsorted(starts, texts.offsets)
         before = np.concatenate([[0], np.cumsum(lengths)])
         offsets = before[bounds] + np.arange(len(bounds))  # one end id for each text before
-        out = np.full(int(offsets[-1]), self.end_id, np.uint32)
-        at = before[:-1] + np.searchsorted(bounds, np.arange(len(place)), "right") - 1
-        steps = np.arange(int(before[-1])) - np.repeat(before[:-1], lengths)
-        out[np.repeat(at, lengths) + steps] = self.ids[np.repeat(self.starts[place], lengths) + steps]
+        out, inside = np.full(int(offsets[-1]), self.end_id, np.uint32), np.ones(int(offsets[-1]), bool)
+        inside[offsets[1:] - 1] = False
+        out[inside] = self.ids[np.repeat(self.starts[place] - before[:-1], lengths) + np.arange(int(before[-1]))]
         return out, offsets
 
 
